@@ -146,9 +146,10 @@ def nullify_dangling(df: DataFrame, col: str, parent: DataFrame, parent_key: str
     keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
     joined = df.join(keys, F.col(col) == F.col("_pk"), "left")
     dangling = F.col(col).isNotNull() & F.col("_pk").isNull()
-    out = joined.withColumn(col, F.when(~dangling, F.col(col)))
+    out = joined.withColumn("_dangling_key", dangling)
+    out = out.withColumn(col, F.when(~F.col("_dangling_key"), F.col(col)))
     if flag_col:
-        out = out.withColumn(flag_col, dangling)
+        out = out.withColumn(flag_col, F.col("_dangling_key"))
     return out.select(*df.columns, *([flag_col] if flag_col else []))
 
 
