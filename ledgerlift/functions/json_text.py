@@ -9,11 +9,17 @@ functions reject both.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType
+
+# The UDF bodies travel with the plan, so Python workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _valid(text: str | None) -> bool | None:
@@ -35,12 +41,12 @@ def _compact(text: str | None) -> str | None:
         return None
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def _is_valid_json(values: pd.Series) -> pd.Series:
     return values.map(_valid, na_action="ignore").astype("boolean")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _compact_json(values: pd.Series) -> pd.Series:
     return values.map(_compact, na_action="ignore")
 

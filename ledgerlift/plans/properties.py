@@ -60,20 +60,23 @@ def party_invoice_discount(spark: SparkSession, root: str) -> DataFrame:
                             {"invoice_discount": value_decimal(F.col("value_text"))})
 
 
-PARTY_FIELDS = {
-    "account_receivable": value_record(F.col("value_text"), ACCOUNT),
-    "account_payable": value_record(F.col("value_text"), ACCOUNT),
-    "customer_payment_term": value_record(F.col("value_text"), PAYMENT_TERM),
-    "credit_limit_days": value_int(F.col("value_text")),
-    "supply_on_sale": value_bool(F.col("value_text")),
-}
+def party_fields() -> dict[str, F.Column]:
+    """Per-party fields moved into columns, with the typed value each one becomes."""
+    v = F.col("value_text")
+    return {
+        "account_receivable": value_record(v, ACCOUNT),
+        "account_payable": value_record(v, ACCOUNT),
+        "customer_payment_term": value_record(v, PAYMENT_TERM),
+        "credit_limit_days": value_int(v),
+        "supply_on_sale": value_bool(v),
+    }
 
 
 def properties_to_columns(spark: SparkSession, root: str) -> DataFrame:
     props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
     rows = props.withColumn("party", record_of(F.col("res"), PARTY)).filter(
         F.col("party").isNotNull())
-    return latest_per_field(rows, ["party", "company"], PARTY_FIELDS)
+    return latest_per_field(rows, ["party", "company"], party_fields())
 
 
 def missing_default_properties(spark: SparkSession, root: str) -> DataFrame:
@@ -102,20 +105,21 @@ def supply_on_sale_per_company(spark: SparkSession, root: str) -> DataFrame:
         "template", "company", F.lit("always").alias("supply_on_sale"))
 
 
-# Default properties moved into the company settings table, with the typed
-# value each one becomes.
-SETTING_FIELDS = {
-    "account_receivable": value_record(F.col("value_text"), ACCOUNT),
-    "account_payable": value_record(F.col("value_text"), ACCOUNT),
-    "account_revenue": value_record(F.col("value_text"), ACCOUNT),
-    "account_expense": value_record(F.col("value_text"), ACCOUNT),
-    "customer_payment_term": value_record(F.col("value_text"), PAYMENT_TERM),
-    "supplier_payment_term": value_record(F.col("value_text"), PAYMENT_TERM),
-    "sale_price_list": value_record(F.col("value_text"), PRICE_LIST),
-    "credit_limit_days": value_int(F.col("value_text")),
-    "supply_on_sale": value_bool(F.col("value_text")),
-    "invoice_discount": value_decimal(F.col("value_text")),
-}
+def setting_fields() -> dict[str, F.Column]:
+    """Default properties moved into the company settings table, with their typed values."""
+    v = F.col("value_text")
+    return {
+        "account_receivable": value_record(v, ACCOUNT),
+        "account_payable": value_record(v, ACCOUNT),
+        "account_revenue": value_record(v, ACCOUNT),
+        "account_expense": value_record(v, ACCOUNT),
+        "customer_payment_term": value_record(v, PAYMENT_TERM),
+        "supplier_payment_term": value_record(v, PAYMENT_TERM),
+        "sale_price_list": value_record(v, PRICE_LIST),
+        "credit_limit_days": value_int(v),
+        "supply_on_sale": value_bool(v),
+        "invoice_discount": value_decimal(v),
+    }
 ACCOUNT_FIELDS = ["account_receivable", "account_payable", "account_revenue", "account_expense"]
 
 
@@ -126,31 +130,32 @@ def company_settings(props: DataFrame, companies: DataFrame, accounts: DataFrame
     company); within a level the highest ``prop_id`` wins. Account ids that no
     longer exist are skipped so the next level applies.
     """
+    fields = setting_fields()
     defaults = props.filter(F.col("res").isNull())
     live = accounts.select(F.col("account_id").alias("_acc")).withColumn("_live", F.lit(True))
     parsed = defaults.select("prop_id", "company", "field_name",
                              *[F.when(F.col("field_name") == f, e).alias(f)
-                               for f, e in SETTING_FIELDS.items()])
+                               for f, e in fields.items()])
     for f in ACCOUNT_FIELDS:
         parsed = (parsed.join(live.withColumnRenamed("_acc", f"_a_{f}")
                               .withColumnRenamed("_live", f"_l_{f}"),
                               F.col(f) == F.col(f"_a_{f}"), "left")
                   .withColumn(f, F.when(F.col(f"_l_{f}").isNotNull(), F.col(f)))
                   .drop(f"_a_{f}", f"_l_{f}"))
-    usable = parsed.filter(F.coalesce(*[F.col(f).isNotNull() for f in SETTING_FIELDS]))
+    usable = parsed.filter(F.coalesce(*[F.col(f).isNotNull() for f in fields]))
     level = usable.groupBy("company").agg(*[
         F.max(F.when(F.col(f).isNotNull(), F.struct("prop_id", F.col(f).alias("v"))))["v"].alias(f)
-        for f in SETTING_FIELDS])
+        for f in fields])
     own = level.filter(F.col("company").isNotNull())
     shared = level.filter(F.col("company").isNull()).drop("company")
     comp = companies.select(F.col("company_id").alias("company"))
     out = comp.join(own, "company", "left")
-    shared_cols = shared.select(*[F.col(f).alias(f"_s_{f}") for f in SETTING_FIELDS])
+    shared_cols = shared.select(*[F.col(f).alias(f"_s_{f}") for f in fields])
     # The shared level has at most one row; it is attached with a join on a constant key.
     out = out.withColumn("_one", F.lit(1)).join(shared_cols.withColumn("_one", F.lit(1)),
                                                 "_one", "left").drop("_one")
     return out.select("company", *[F.coalesce(F.col(f), F.col(f"_s_{f}")).alias(f)
-                                   for f in SETTING_FIELDS]).withColumn(
+                                   for f in fields]).withColumn(
         "credit_limit_days", F.make_dt_interval(F.col("credit_limit_days")))
 
 
