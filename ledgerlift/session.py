@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -63,3 +64,8 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     base = base[len("file:"):] if base.startswith("file:") else base
     return os.path.join(base, name)
+
+
+def fingerprint(text: str) -> str:
+    """Short stable name for a path, used to keep per-input scratch folders apart."""
+    return hashlib.sha1(os.path.abspath(text).encode()).hexdigest()[:12]

@@ -1,0 +1,21 @@
+"""Broadcast hints behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides broadcast to every task: registry lookups, tenant lists and
+# similar tables whose size does not grow with the ledger. 200,000 narrow rows
+# stay well under the default 8 GB broadcast limit.
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side gets no hint,
+    so Spark plans a shuffle join (or AQE converts it at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

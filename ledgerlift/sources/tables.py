@@ -85,3 +85,24 @@ def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     """Union rows into a table; columns the new rows lack are NULL."""
     return df.unionByName(rows.select(*[c for c in rows.columns if c in df.columns]),
                           allowMissingColumns=True)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream a table: every Parquet file that appears in its folder is a new batch.
+
+    The schema comes from the files present now. A table stored as a single
+    file is streamed by filtering its parent folder on the file name.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
