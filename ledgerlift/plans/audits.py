@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.sources.tables import read_table
+from ledgerlift.sources.tables import read_table, read_tables
 
 # Tables counted per company value, and tables counted as a whole.
 COMPANY_TABLES = ["bank_owners", "ledger_accounts", "invoices", "move_lines", "properties"]
@@ -53,27 +55,33 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def dangling_keys(spark: SparkSession, root: str, child: str, col: str, parent: str, key: str
+def dangling_keys(tables: Mapping[str, DataFrame], child: str, col: str, parent: str, key: str
                   ) -> DataFrame:
     if child in COPIED_TABLES:
-        rows = spark.read.parquet(f"{root}/{child}.parquet").dropDuplicates().select(col)
+        rows = tables[child].dropDuplicates().select(col)
     else:
-        rows = read_table(spark, root, child, [col])
-    keys = read_table(spark, root, parent, [key]).select(F.col(key).alias(col)).distinct()
+        rows = tables[child].select(col)
+    keys = tables[parent].select(F.col(key).alias(col)).distinct()
     dangling = rows.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
     return dangling.agg(F.count(F.lit(1)).alias("n_dangling"),
                         F.count_distinct(col).alias("n_distinct_values")).select(
         F.lit(f"{child}.{col}").alias("edge"), "n_dangling", "n_distinct_values")
 
 
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    parts = [dangling_keys(spark, root, *edge) for edge in FOREIGN_KEYS]
+def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Dangling references per known edge, over tables given by name."""
+    parts = [dangling_keys(tables, *edge) for edge in FOREIGN_KEYS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    names = {n for edge in FOREIGN_KEYS for n in (edge[0], edge[2])}
+    return foreign_key_report(read_tables(spark, root, sorted(names)))
+
+
 def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key occurs more than once (every such row counts)."""
     non_null = df
@@ -83,10 +91,11 @@ def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("v")))
 
 
-def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    parties = read_table(spark, root, "parties", ["code", "name"])
-    accounts = read_table(spark, root, "ledger_accounts", ["company", "code"])
-    invoices = read_table(spark, root, "invoices", ["company", "invoice_type", "number"])
+def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NOT NULL, length and uniqueness violations of the new schema, over tables given by name."""
+    parties = tables["parties"].select("code", "name")
+    accounts = tables["ledger_accounts"].select("company", "code")
+    invoices = tables["invoices"].select("company", "invoice_type", "number")
     party_checks = parties.agg(
         F.count_if(F.col("name").isNull()).alias("parties.name not null"),
         F.count_if(F.char_length("name") > 1000).alias("parties.name max length 1000"))
@@ -111,6 +120,10 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return constraint_report(read_tables(spark, root, ["parties", "ledger_accounts", "invoices"]))
+
+
 def profile_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Exact row and NULL counts and an approximate distinct count per column.
 

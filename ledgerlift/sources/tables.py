@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,16 +52,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def snapshot_table(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    """Copy ``df`` to ``path`` unless a copy exists there; returns True if written.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """Path of the earliest finished write under ``folder`` (see :func:`write_once`)."""
+    pattern, fs = _fs(spark, os.path.join(folder, "attempt-*", "_SUCCESS"))
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    done = sorted(str(status.getPath().getParent().toString()) for status in found)
+    return done[0]
+
+
+def write_once(spark: SparkSession, df: DataFrame, folder: str) -> tuple[str, bool]:
+    """Write ``df`` under ``folder`` unless a finished copy is there; returns (path, written).
+
+    Every attempt writes to a new ``attempt-<time>-<id>`` sub-folder and is
+    finished once Spark's commit leaves ``_SUCCESS`` in it. A run that died
+    mid-write leaves an unfinished attempt that readers ignore; nothing is
+    overwritten or deleted, so a finished copy never changes.
+    """
+    done = finished_copy(spark, folder)
+    if done is not None:
+        return done, False
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = os.path.join(folder, f"attempt-{stamp}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(target)
+    return target, True
+
+
+def snapshot_table(spark: SparkSession, df: DataFrame, folder: str) -> tuple[str, bool]:
+    """Back ``df`` up under ``folder`` unless a backup exists; returns (backup path, written).
 
-    An existing copy is never rewritten, so a backup keeps the state from
-    before the first step even if the job is run again.
+    An existing backup is never rewritten, so it keeps the state from before
+    the first step even if the job runs again.
     """
-    if path_exists(spark, os.path.join(path, "_SUCCESS")):
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True
+    return write_once(spark, df, folder)
 
 
 def reload_table(df: DataFrame, target_columns: Iterable[str],
