@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.rows import is_true
+from ledgerlift.sources.broadcast import broadcast_if_small
 
 
 def _on(left_keys: Sequence[str], right_keys: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -161,8 +162,8 @@ def insert_missing(df: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 def expand_per_tenant(df: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per record and tenant.
 
-    The result is the product of both inputs by definition; the tenant table
-    is broadcast only when the caller knows it is small, otherwise Spark picks
-    the join strategy.
+    The result is the product of both inputs by definition (a per-company
+    setting for every record). The tenant side is broadcast only after its
+    size is checked; otherwise Spark picks the join strategy.
     """
-    return df.crossJoin(tenants)
+    return df.join(broadcast_if_small(tenants), how="cross")

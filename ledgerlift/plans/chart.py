@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
 from ledgerlift.operators.hierarchy import cycle_members, leaves, nested_set
+from ledgerlift.operators.joins import expand_per_tenant
 from ledgerlift.operators.rows import normalize_code
 from ledgerlift.sources.tables import read_table
 
@@ -134,10 +135,9 @@ def missing_templates(companies: DataFrame, accounts: DataFrame, templates: Data
 
     Every company needs every template, so the pairs are the product of
     companies with the template chart, whose size is fixed by the chart
-    modules and not by the data; that side is broadcast.
+    modules and not by the data; that side is broadcast after a size check.
     """
-    pairs = companies.select(F.col("company_id").alias("company")).crossJoin(
-        F.broadcast(templates))
+    pairs = expand_per_tenant(companies.select(F.col("company_id").alias("company")), templates)
     used = accounts.filter(F.col("template").isNotNull()).select(
         "company", F.col("template").alias("template_id")).distinct()
     return pairs.join(used, ["company", "template_id"], "left_anti")

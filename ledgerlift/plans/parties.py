@@ -12,7 +12,7 @@ from ledgerlift.functions.casefold import casefold
 from ledgerlift.functions.json_text import compact_json, is_valid_json
 from ledgerlift.functions.text import FORBIDDEN_CHARS, compact_code
 from ledgerlift.operators.rows import recode_values
-from ledgerlift.sources.tables import read_table
+from ledgerlift.sources.tables import read_table, reload_table
 
 BLANK = r"^\s*$"
 EXAMPLES = 20
@@ -171,3 +171,13 @@ WITH n AS (SELECT party_id, email, lower(trim(email)) AS norm FROM parties)
 SELECT arg_min(email, party_id) AS email, norm AS email_normalized, min(party_id) AS party
 FROM n WHERE norm IS NOT NULL AND norm <> '' GROUP BY norm
 """
+
+
+AGENT_COLUMNS = ["party", "agent", "company"]
+
+
+def refill_agents(links: DataFrame, company: int = 1) -> DataFrame:
+    """Rows that replace the party-agent table: every ``(party, agent)`` link, with the
+    company every link now belongs to. The caller overwrites the table with them."""
+    return reload_table(links, AGENT_COLUMNS, {"company": company}).withColumn(
+        "company", F.col("company").cast("bigint"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.references import parse_id, reference_id_text, reference_model
 from ledgerlift.operators.properties import (latest_per_field, record_of, value_bool,
                                              value_decimal, value_int, value_record)
+from ledgerlift.functions.ids import sequential_ids
+from ledgerlift.operators.joins import expand_per_tenant
 from ledgerlift.sources.tables import read_table
 
 PARTY = "party.party"
@@ -100,8 +102,8 @@ def supply_on_sale_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Every flagged product gets the setting in every company (the product of both sets)."""
     props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
     companies = read_table(spark, root, "companies", ["company_id"])
-    return flagged_products(props).crossJoin(
-        companies.select(F.col("company_id").alias("company"))).select(
+    return expand_per_tenant(flagged_products(props),
+                             companies.select(F.col("company_id").alias("company"))).select(
         "template", "company", F.lit("always").alias("supply_on_sale"))
 
 
@@ -202,11 +204,11 @@ def effective_accounts(parties: DataFrame, companies: DataFrame, props: DataFram
     own = rel.withColumn("party", record_of(F.col("res"), PARTY)).filter(
         F.col("party").isNotNull())
     active = parties.filter(F.col("active")).select(F.col("party_id").alias("party"))
-    pairs = active.crossJoin(lacking)
+    pairs = expand_per_tenant(active, lacking)
     specific = own.filter(F.col("company").isNotNull()).join(
         lacking.select("company"), "company", "left_semi")
-    shared_own = own.filter(F.col("company").isNull()).drop("company").crossJoin(
-        lacking.select("company"))
+    shared_own = expand_per_tenant(own.filter(F.col("company").isNull()).drop("company"),
+                                   lacking.select("company"))
     own_rows = specific.unionByName(shared_own)
     own_best = latest_per_field(own_rows, ["party", "company"], fields)
     out = pairs.join(own_best, ["party", "company"], "left").select(
@@ -327,3 +329,98 @@ eff AS (SELECT pr.party, pr.company,
 SELECT party, company, CASE WHEN r IS NULL AND p IS NULL THEN 'both' WHEN r IS NULL THEN 'receivable'
   ELSE 'payable' END AS missing FROM eff WHERE r IS NULL OR p IS NULL
 """
+
+
+# Accounting settings of product templates that move to an accounting category.
+CATEGORY_FIELDS = ["account_expense", "account_revenue"]
+TEMPLATE = "product.template"
+
+
+def template_accounting(props: DataFrame, tenants: DataFrame) -> DataFrame:
+    """``(template, company, account_expense, account_revenue)`` per template and tenant.
+
+    A field takes, in order: the template's row for the company, the
+    template's shared row (NULL company), the company's default (NULL ``res``),
+    the shared default. Within a level the highest ``prop_id`` wins and a blank
+    value falls through to the next level.
+    """
+    rows = props.filter(F.col("field_name").isin(CATEGORY_FIELDS)).select(
+        "prop_id", "company", "field_name",
+        record_of(F.col("res"), TEMPLATE).alias("template"),
+        F.col("res").isNull().alias("is_default"),
+        value_record(F.col("value_text"), ACCOUNT).alias("value"))
+    usable = rows.filter(F.col("value").isNotNull()
+                         & (F.col("template").isNotNull() | F.col("is_default")))
+    level = usable.groupBy("template", "company").agg(*[
+        F.max(F.when(F.col("field_name") == f, F.struct("prop_id", F.col("value").alias("v"))))
+        ["v"].alias(f) for f in CATEGORY_FIELDS])
+    templates = (rows.filter(F.col("template").isNotNull()).select("template").distinct())
+    pairs = expand_per_tenant(templates, tenants.select("company"))
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+    own = side(level.filter(F.col("template").isNotNull() & F.col("company").isNotNull()), "o_")
+    shared = side(level.filter(F.col("template").isNotNull() & F.col("company").isNull()), "s_")
+    default = side(level.filter(F.col("template").isNull() & F.col("company").isNotNull()), "d_")
+    base = side(level.filter(F.col("template").isNull() & F.col("company").isNull()), "b_")
+    out = (pairs
+           .join(own, (F.col("template") == F.col("o_template"))
+                 & (F.col("company") == F.col("o_company")), "left")
+           .join(shared, F.col("template") == F.col("s_template"), "left")
+           .join(default, F.col("company") == F.col("d_company"), "left")
+           .join(base, how="left"))
+    return out.select("template", "company", *[
+        F.coalesce(F.col(f"o_{f}"), F.col(f"s_{f}"), F.col(f"d_{f}"), F.col(f"b_{f}")).alias(f)
+        for f in CATEGORY_FIELDS])
+
+
+def factor_categories(assignments: DataFrame, keys: list[str],
+                      existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Find or create one category per distinct combination of ``keys``.
+
+    ``existing`` holds ``category_id`` and ``keys``. New combinations get ids
+    after the highest existing one, in key order. Returns ``(assignments with
+    category_id and created, categories)``; NULL key values match each other.
+    """
+    combos = assignments.select(*keys).distinct()
+    start = 1
+    if existing is not None:
+        start = existing.agg(F.coalesce(F.max("category_id"), F.lit(0))).first()[0] + 1
+        missing = combos.join(existing.select(*keys), [combos[k].eqNullSafe(existing[k])
+                                                        for k in keys], "left_anti")
+    else:
+        missing = combos
+    created = sequential_ids(missing, [F.col(k).asc_nulls_first() for k in keys], start=start,
+                             id_col="category_id").withColumn("created", F.lit(True))
+    categories = created if existing is None else created.unionByName(
+        existing.select("category_id", *keys).withColumn("created", F.lit(False)))
+    cat = categories.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "category_id", "created")
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+        cond = c if cond is None else cond & c
+    assigned = assignments.join(cat, cond, "left").drop(*[f"_c_{k}" for k in keys])
+    return assigned, categories
+
+
+def factor_product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each product template's accounting category per company, created where missing.
+
+    The template-level expense and revenue account properties move to the
+    category; the remaining property rows are :func:`without_moved_fields`.
+    """
+    props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
+    tenants = props.filter(F.col("company").isNotNull()).select("company").distinct()
+    assigned, _ = factor_categories(template_accounting(props, tenants),
+                                    ["company", *CATEGORY_FIELDS])
+    name = F.concat_ws(" | ", *[F.coalesce(F.col(f).cast("string"), F.lit("-"))
+                               for f in CATEGORY_FIELDS])
+    return assigned.select("template", "company", "category_id", name.alias("category_name"),
+                           *CATEGORY_FIELDS, "created")
+
+
+def without_moved_fields(props: DataFrame) -> DataFrame:
+    """Property rows left once template-level category fields moved to categories."""
+    moved = F.col("field_name").isin(CATEGORY_FIELDS) & record_of(F.col("res"), TEMPLATE).isNotNull()
+    return props.filter(~F.coalesce(moved, F.lit(False)))

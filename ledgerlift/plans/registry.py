@@ -134,21 +134,33 @@ def single_successors(registry: DataFrame) -> DataFrame:
 
 
 def read_xml_records(spark: SparkSession, path: str, model: str) -> DataFrame:
-    """Record ids of one model from module XML files (``<record model=.. id=..>``)."""
+    """Record ids of one model from module XML files (``<record model=.. id=..>``).
+
+    Files kept in ``module=<name>`` folders also give each id its module.
+    """
     records = (spark.read.format("xml").option("rowTag", "record")
                .option("attributePrefix", "_").load(path))
-    return records.filter(F.col("_model") == model).select(F.col("_id").alias("fs_id")).distinct()
+    keys = (["module"] if "module" in records.columns else [])
+    return (records.filter(F.col("_model") == model)
+            .select(*keys, F.col("_id").alias("fs_id")).distinct())
 
 
 def current_registry_entries(registry: DataFrame, xml_ids: DataFrame, model: str) -> DataFrame:
     """Registry rows of ``model`` with ``current`` telling whether the module files still
-    define them."""
-    ids = xml_ids.select("fs_id", F.lit(True).alias("current"))
-    return (registry.filter(F.col("model") == model).join(ids, "fs_id", "left")
+    define them (matched on module and id when the files name their module)."""
+    keys = ["module", "fs_id"] if "module" in xml_ids.columns else ["fs_id"]
+    ids = xml_ids.select(*keys).distinct().withColumn("current", F.lit(True))
+    return (registry.filter(F.col("model") == model).join(ids, keys, "left")
             .select("record_id", "module", "fs_id", "db_id",
                     F.coalesce("current", F.lit(False)).alias("current")))
 
 
+def registry_entries_from_xml(spark: SparkSession, registry: DataFrame, xml_path: str,
+                              model: str) -> DataFrame:
+    """Which registry entries of ``model`` the module XML files under ``xml_path`` still define."""
+    return current_registry_entries(registry, read_xml_records(spark, xml_path, model), model)
+
+
 TAX_TEMPLATE_TO_TAX_SQL = """
 SELECT t.module, t.fs_id, t.db_id AS template_id, min(x.db_id) AS tax_id
 FROM model_data t LEFT JOIN model_data x ON x.model = 'account.tax' AND x.module = t.module

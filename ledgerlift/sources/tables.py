@@ -68,7 +68,9 @@ def finished_copy(spark: SparkSession, folder: str) -> str | None:
     return done[0]
 
 
-def write_once(spark: SparkSession, df: DataFrame, folder: str) -> tuple[str, bool]:
+def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet",
+               options: Mapping[str, str] | None = None, partition_by: Iterable[str] = ()
+               ) -> tuple[str, bool]:
     """Write ``df`` under ``folder`` unless a finished copy is there; returns (path, written).
 
     Every attempt writes to a new ``attempt-<time>-<id>`` sub-folder and is
@@ -81,7 +83,11 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str) -> tuple[str, bo
         return done, False
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = os.path.join(folder, f"attempt-{stamp}-{uuid.uuid4().hex[:8]}")
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists").format(fmt).options(**dict(options or {}))
+    partition_by = list(partition_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
     return target, True
 
 
