@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.references import reference_id, reference_model
 from ledgerlift.operators.joins import nullify_dangling
+from ledgerlift.operators.lookups import relink_to_variant
 from ledgerlift.operators.rows import align_sign
 from ledgerlift.sources.tables import read_table
 
@@ -208,3 +209,28 @@ UNION ALL
 SELECT 'invoices', invoice_id, party FROM invoices
 WHERE party IS NOT NULL AND party NOT IN (SELECT party_id FROM parties)
 """
+
+
+def relink_view_postings(lines: DataFrame, accounts: DataFrame, old_kind: str = "view",
+                         new_kind: str = "other") -> DataFrame:
+    """Move lines posted to an account of ``old_kind`` moved to the same-named account of
+    ``new_kind`` in the same company, where there is one; ``relinked`` marks them."""
+    return relink_to_variant(lines, "account", accounts, "account_id", "name", "kind",
+                             old_kind, new_kind, scope=["company"])
+
+
+def relink_lines_to_variant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    lines = distinct_lines(read_table(spark, root, "move_lines", ["line_id", "company", "account"]))
+    accounts = read_table(spark, root, "ledger_accounts", ["account_id", "company", "name", "kind"])
+    return relink_view_postings(lines, accounts).select("line_id", "account", "relinked")
+
+
+RELINK_LINES_TO_VARIANT_ACCOUNTS_SQL = """
+WITH m AS (SELECT DISTINCT line_id, company, account FROM move_lines),
+old AS (SELECT account_id, name, company FROM ledger_accounts WHERE kind = 'view'),
+new AS (SELECT name, company, min(account_id) AS new_id FROM ledger_accounts
+        WHERE kind = 'other' GROUP BY name, company),
+map AS (SELECT account_id AS old_id, new_id FROM old JOIN new USING (name, company))
+SELECT line_id, coalesce(new_id, account) AS account, new_id IS NOT NULL AS relinked
+FROM m LEFT JOIN map ON map.old_id = m.account
+"""
