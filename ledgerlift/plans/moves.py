@@ -47,9 +47,9 @@ def dedup_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = distinct_lines(lines)
     conflicts = (distinct.groupBy("line_id").agg(F.count(F.lit(1)).alias("n_versions"))
                  .filter(F.col("n_versions") > 1))
-    removed = lines.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-        distinct.agg(F.count(F.lit(1)).alias("d"))).select(
-        (F.col("n") - F.col("d")).alias("copies_removed"))
+    removed = (lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
+                    .alias("copies_removed")))
     return conflicts, removed
 
 

@@ -35,8 +35,12 @@ def invalid_json_report(checked: DataFrame, key: str = "party_id") -> DataFrame:
     count = invalid.agg(F.count(F.lit(1)).alias("n_invalid"))
     examples = (invalid.select(key).orderBy(key).limit(EXAMPLES)
                 .agg(F.sort_array(F.collect_list(key)).alias("example_ids")))
-    return count.crossJoin(examples).select(
-        "n_invalid", F.coalesce("example_ids", F.array().cast("array<bigint>")).alias("example_ids"))
+    both = (count.select("n_invalid", F.lit(None).cast("array<bigint>").alias("example_ids"))
+            .unionByName(examples.select(F.lit(None).cast("bigint").alias("n_invalid"),
+                                         "example_ids")))
+    return both.agg(F.max("n_invalid").alias("n_invalid"),
+                    F.coalesce(F.max("example_ids"), F.array().cast("array<bigint>"))
+                    .alias("example_ids"))
 
 
 def invalid_extra_json(spark: SparkSession, root: str) -> DataFrame:

@@ -23,14 +23,20 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.text import FORBIDDEN_CHARS, compact_code
 from ledgerlift.operators.hierarchy import nested_set
 from ledgerlift.operators.joins import nullify_dangling, purge_orphans
-from ledgerlift.operators.rows import nullify_values, recode_values, rewrite_identifiers
+from ledgerlift.functions.json_text import compact_json
+from ledgerlift.operators.rows import (discount_formula, nullify_values, recode_values,
+                                      rewrite_identifiers)
 from ledgerlift.plans import audits
 from ledgerlift.plans.bank import account_survivors, repair_numbers, repoint_owners
-from ledgerlift.plans.chart import DEFAULT_PLACEHOLDER_PARTY, code_width, fill_party
-from ledgerlift.plans.invoices import (ORIGIN_SENTINEL_SUFFIXES, ORIGIN_SENTINELS, fill_caches,
-                                       flip_supplier_quantities, upgrade_line_schema)
-from ledgerlift.plans.moves import distinct_lines, fix_second_currency
-from ledgerlift.plans.parties import DEFAULT_LANG_MAPPING, PARTY_TEXT_COLUMNS, PRODUCT_TEXT_COLUMNS
+from ledgerlift.plans.chart import (DEFAULT_PLACEHOLDER_PARTY, code_width, fill_party,
+                                   new_chart_accounts)
+from ledgerlift.plans.invoices import (ORIGIN_SENTINEL_SUFFIXES, ORIGIN_SENTINELS,
+                                       cancelled_cascade, currency_table, fill_caches,
+                                       filled_per_company, flip_supplier_quantities,
+                                       upgrade_line_schema)
+from ledgerlift.plans.moves import dedup_report, distinct_lines, fix_second_currency
+from ledgerlift.plans.parties import (DEFAULT_LANG_MAPPING, PARTY_TEXT_COLUMNS, PRODUCT_TEXT_COLUMNS,
+                                     extra_checks)
 from ledgerlift.plans.products import missing_creation_versions
 from ledgerlift.plans.properties import PROPERTY_COLUMNS, dead_property_rules
 from ledgerlift.plans.registry import (DEFAULT_DROP_KEYS, DEFAULT_RULES, DEFAULT_SET_VALUES,
@@ -162,37 +168,96 @@ def _patch_registry(t: Mapping[str, DataFrame]) -> DataFrame:
         "fs_values": text, "fs_id": rewrite_identifiers(F.col("fs_id"), DEFAULT_RULES)})
 
 
+def _renumber_chart(t: Mapping[str, DataFrame]) -> DataFrame:
+    accounts = code_width(t["ledger_accounts"]).drop("old_code")
+    positions = nested_set(accounts.select("account_id", "parent"), "account_id", "parent")
+    return (accounts.drop("nleft", "nright")
+            .join(positions.select("account_id", "nleft", "nright"), "account_id", "left")
+            .select(*t["ledger_accounts"].columns))
+
+
+def _bank_number_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: numbers deleted by the merge and numbers retyped from iban to other."""
+    b = before.select("number_id", F.col("number_type").alias("_before"))
+    a = after.select("number_id", F.col("number_type").alias("_after"))
+    both = b.join(a, "number_id", "left")
+    return both.agg(
+        F.count_if(F.col("_after").isNull() & F.col("number_id").isNotNull()).alias("deleted"),
+        F.count_if((F.col("_before") == "iban") & (F.col("_after") == "other")).alias("retyped"))
+
+
 def _merge_bank_accounts(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    survivors = account_survivors(t["bank_numbers"])
-    return {"bank_numbers": repair_numbers(t["bank_numbers"], survivors),
-            "bank_owners": repoint_owners(t["bank_owners"], survivors)}
+    survivors = account_survivors(t["bank_numbers"]).checkpoint(eager=True)
+    owners = repoint_owners(t["bank_owners"], survivors)
+    numbers = dangling_numbers_removed(repair_numbers(t["bank_numbers"], survivors), owners)
+    return {"bank_numbers": numbers, "bank_owners": owners, "report_bank_survivors": survivors,
+            "report_bank_number_changes": _bank_number_changes(t["bank_numbers"], numbers)}
 
 
-def _upgrade_lines(t: Mapping[str, DataFrame]) -> DataFrame:
-    good, rejects = upgrade_line_schema(t["invoice_lines"])
-    bad = rejects.limit(1).count()
-    if bad:
-        raise ValueError("invoice lines hold values the new schema rejects; "
-                         "see invoice_lines_schema_upgrade")
-    return good
+def dangling_numbers_removed(numbers: DataFrame, owners: DataFrame) -> DataFrame:
+    """Bank numbers whose account still has an owner link."""
+    return numbers.join(owners.select("account").distinct(), "account", "left_semi")
 
 
-def _fill_invoice_caches(t: Mapping[str, DataFrame]) -> DataFrame:
-    return fill_caches(t["invoices"], t["invoice_lines"], t["model_data"]).drop("filled")
+def _convert_party_extra(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Blank extra text becomes NULL; the rest becomes compact JSON only if all of it is valid."""
+    checked = extra_checks(t["parties"]).checkpoint(eager=True)
+    all_valid = checked.agg(F.coalesce(F.bool_and(F.coalesce("valid", F.lit(True))),
+                                       F.lit(True))).first()[0]
+    extra = compact_json("extra") if all_valid else F.col("extra")
+    fixed = checked.select(F.col("party_id").alias("_pid"), extra.alias("_extra"))
+    parties = t["parties"]
+    return (parties.join(fixed, F.col("party_id") == F.col("_pid"), "left")
+            .withColumn("extra", F.col("_extra")).select(*parties.columns))
 
 
-def _renumber_chart(t: Mapping[str, DataFrame]) -> DataFrame:
-    accounts = code_width(t["ledger_accounts"]).drop("old_code")
-    positions = nested_set(accounts.select("account_id", "parent"), "account_id", "parent")
-    return (accounts.drop("nleft", "nright")
-            .join(positions.select("account_id", "nleft", "nright"), "account_id", "left")
-            .select(*t["ledger_accounts"].columns))
+def _dedup_moves(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    conflicts, removed = dedup_report(t["move_lines"])
+    return {"move_lines": distinct_lines(t["move_lines"]),
+            "report_move_line_conflicts": conflicts, "report_move_line_copies": removed}
+
+
+def _extract_currencies(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    table = currency_table([t["invoices"].select(F.col("currency_code").alias("code")),
+                            t["companies"].select(F.col("currency_code").alias("code"))])
+    invoices = (t["invoices"].join(table.withColumnRenamed("code", "currency_code"),
+                                   "currency_code", "left")
+                .select(*t["invoices"].columns, "currency"))
+    return {"currencies": table, "invoices": invoices}
+
+
+def _cascade_cancelled(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    dead = cancelled_cascade(t["invoices"], t["invoice_lines"], t["move_lines"])
+    keys = {"invoices": "invoice_id", "invoice_lines": "line_id", "move_lines": "line_id"}
+    out = {}
+    for name, key in keys.items():
+        gone = dead.filter(F.col("source") == name).select(F.col("row_id").alias(key))
+        out[name] = t[name].join(gone, key, "left_anti")
+    return out
+
+
+def _add_chart_accounts(t: Mapping[str, DataFrame]) -> DataFrame:
+    accounts = t["ledger_accounts"]
+    new = new_chart_accounts(t["companies"], accounts, t["account_templates"])
+    return accounts.unionByName(new.drop("parent_template"), allowMissingColumns=True)
+
 
+def _fill_caches_with_report(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    filled = fill_caches(t["invoices"], t["invoice_lines"], t["model_data"]).checkpoint(eager=True)
+    return {"invoices": filled.drop("filled"), "report_caches_filled": filled_per_company(filled)}
 
-def _purge_properties(t: Mapping[str, DataFrame]) -> DataFrame:
+
+def _upgrade_lines_with_rejects(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    good, rejects = upgrade_line_schema(t["invoice_lines"])
+    return {"invoice_lines": good, "report_line_rejects": rejects}
+
+
+def _purge_properties_with_report(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     dead = dead_property_rules(t["properties"].select(*PROPERTY_COLUMNS), t["parties"],
-                               t["product_history"], t["ledger_accounts"]).select("prop_id")
-    return t["properties"].join(dead, "prop_id", "left_anti")
+                               t["product_history"], t["ledger_accounts"]).checkpoint(eager=True)
+    return {"properties": t["properties"].join(dead.select("prop_id"), "prop_id", "left_anti"),
+            "report_properties_purged": dead.groupBy("rule").agg(
+                F.count(F.lit(1)).alias("n_deleted"))}
 
 
 def _clear_dead_parties(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -217,26 +282,46 @@ def sign_steps() -> list[Step]:
 
 
 def upgrade_steps(placeholder_party: int = DEFAULT_PLACEHOLDER_PARTY) -> list[Step]:
-    """The whole upgrade: before-steps on the old schema, the schema change, after-steps."""
+    """The whole upgrade: before-steps on the old schema, the schema change, after-steps.
+
+    Tables named ``report_*`` are side outputs: survivor maps, counts and rejects.
+    """
+    first, *rest = sign_steps()
     return [
-        *sign_steps(),
+        Step("dedup_move_lines", ("move_lines", "report_move_line_conflicts",
+                                  "report_move_line_copies"), _dedup_moves, "before"),
+        *rest,
         one_table("clean_parties", "parties", _clean_parties, "before"),
+        one_table("party_extra_json", "parties", _convert_party_extra, "before"),
         one_table("repair_product_history", "product_history", _repair_history, "before"),
         one_table("patch_registry", "model_data", _patch_registry, "before"),
-        Step("merge_bank_accounts", ("bank_numbers", "bank_owners"), _merge_bank_accounts,
+        Step("merge_bank_accounts", ("bank_numbers", "bank_owners", "report_bank_survivors",
+                                     "report_bank_number_changes"), _merge_bank_accounts,
              "before"),
-        one_table("invoice_line_schema", "invoice_lines", _upgrade_lines, "schema"),
-        one_table("fill_invoice_caches", "invoices", _fill_invoice_caches, "after"),
-        one_table("renumber_chart", "ledger_accounts", _renumber_chart, "after"),
+        one_table("discount_formula", "invoice_lines",
+                  lambda t: t["invoice_lines"].withColumn(
+                      "discount_formula", discount_formula(["discount1", "discount2",
+                                                            "discount3"])), "before"),
+        Step("invoice_line_schema", ("invoice_lines", "report_line_rejects"),
+             _upgrade_lines_with_rejects, "schema"),
+        Step("extract_currencies", ("currencies", "invoices"), _extract_currencies, "after"),
+        Step("fill_invoice_caches", ("invoices", "report_caches_filled"),
+             _fill_caches_with_report, "after"),
+        Step("cancelled_invoice_cascade", ("invoices", "invoice_lines", "move_lines"),
+             _cascade_cancelled, "after"),
         one_table("purge_orphan_lines", "invoice_lines",
                   lambda t: purge_orphans(t["invoice_lines"], t["invoices"],
                                           {"invoice": "invoice_id"}), "after"),
         Step("nullify_dangling_parties", ("invoices", "move_lines"), _clear_dead_parties,
              "after"),
+        one_table("insert_missing_chart_accounts", "ledger_accounts", _add_chart_accounts,
+                  "after"),
+        one_table("renumber_chart", "ledger_accounts", _renumber_chart, "after"),
         one_table("fill_required_party", "move_lines",
                   lambda t: fill_party(t["move_lines"], t["ledger_accounts"], placeholder_party)
                   .drop("filled"), "after"),
-        one_table("purge_dead_properties", "properties", _purge_properties, "after"),
+        Step("purge_dead_properties", ("properties", "report_properties_purged"),
+             _purge_properties_with_report, "after"),
     ]
 
 
@@ -245,7 +330,8 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str
     """Write every table to ``target/database/<table>`` once; returns the tables read back."""
     out, report = {}, []
     for name in sorted(tables):
-        path, written = write_once(spark, tables[name], f"{target}/database/{name}")
+        folder = "reports" if name.startswith("report_") else "database"
+        path, written = write_once(spark, tables[name], f"{target}/{folder}/{name}")
         out[name] = spark.read.parquet(path)
         report.append(_count(out[name]).select(
             F.lit("publish").alias("phase"), F.lit(None).cast("int").alias("step_order"),

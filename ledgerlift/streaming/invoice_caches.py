@@ -115,24 +115,28 @@ def _merge_invoice(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
         untaxed_cache = tax_cache = total_cache = None
         untaxed_cents, bases, version = 0, {}, 0
     for pdf in chunks:
-        heads = pdf[pdf["kind"] == "h"]
-        if len(heads):
-            h = heads.iloc[-1]
-            header_seen = True
-            doc_state = h["doc_state"]
-            company = None if pd.isna(h["company"]) else int(h["company"])
-            untaxed_cache, tax_cache, total_cache = (
-                None if v is None or pd.isna(v) else str(v)
-                for v in (h["untaxed_cache"], h["tax_cache"], h["total_cache"]))
-        untaxed_cents += int(pdf.loc[pdf["kind"] == "u", "cents"].sum())
-        taxed = pdf[pdf["kind"] == "t"]
-        if len(taxed):
-            for tax, group in taxed.groupby("tax"):
-                rate = group["rate"].dropna()
-                entry = bases.setdefault(str(int(tax)), [0, None])
-                entry[0] += int(group["cents"].sum())
-                if len(rate):
-                    entry[1] = str(rate.iloc[0])
+        # Plain lists: an invoice brings a few dozen rows, where per-call pandas
+        # overhead would dominate; a very large invoice still costs one pass.
+        kinds = pdf["kind"].tolist()
+        cents = pdf["cents"].tolist()
+        taxes = pdf["tax"].tolist()
+        rates = pdf["rate"].tolist()
+        for i, kind in enumerate(kinds):
+            if kind == "u":
+                untaxed_cents += int(cents[i])
+            elif kind == "t":
+                entry = bases.setdefault(str(int(taxes[i])), [0, None])
+                entry[0] += int(cents[i])
+                if rates[i] is not None and not pd.isna(rates[i]):
+                    entry[1] = str(rates[i])
+            else:
+                h = pdf.iloc[i]
+                header_seen = True
+                doc_state = h["doc_state"]
+                company = None if pd.isna(h["company"]) else int(h["company"])
+                untaxed_cache, tax_cache, total_cache = (
+                    None if v is None or pd.isna(v) else str(v)
+                    for v in (h["untaxed_cache"], h["tax_cache"], h["total_cache"]))
     version += 1
     state.update((header_seen, doc_state, company, untaxed_cache, tax_cache, total_cache,
                   untaxed_cents, json.dumps(bases), version))

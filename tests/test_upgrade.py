@@ -58,10 +58,16 @@ def test_full_upgrade_publishes_and_checks(spark):
     report = upgrade.run_upgrade(spark, root, target).cache()
     phases = {r["phase"] for r in report.collect()}
     assert {"before", "schema", "after", "publish", "check"} <= phases
-    published = report.filter(F.col("phase") == "publish").select("table_name").collect()
-    assert {r[0] for r in published} == set(upgrade.DATABASE_TABLES)
+    published = {r[0] for r in report.filter(F.col("phase") == "publish")
+                 .select("table_name").collect()}
+    assert published >= set(upgrade.DATABASE_TABLES) | {"currencies", "report_bank_survivors",
+                                                        "report_caches_filled"}
     dangling = report.filter((F.col("step") == "foreign_key")
                              & (F.col("table_name") == "invoice_lines.invoice")).first()
     assert dangling["n_rows"] == 0
+    invoices = spark.read.parquet(upgrade.finished_copy(spark, f"{target}/database/invoices"))
+    assert invoices.filter(F.col("state") == "cancelled").count() == 0
+    assert invoices.filter(F.col("state").isin("posted", "paid")
+                           & F.col("untaxed_amount_cache").isNull()).count() == 0
     again = upgrade.run_upgrade(spark, root, target)
     assert {r["status"] for r in again.filter(F.col("phase") != "check").collect()} == {"skipped"}
