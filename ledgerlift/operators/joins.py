@@ -167,3 +167,77 @@ def expand_per_tenant(df: DataFrame, tenants: DataFrame) -> DataFrame:
     size is checked; otherwise Spark picks the join strategy.
     """
     return df.join(broadcast_if_small(tenants), how="cross")
+
+
+def resolve_external_ids(df: DataFrame, registry: DataFrame, module_col: str, name_col: str,
+                         out_col: str, model: str | None = None) -> DataFrame:
+    """Set ``out_col`` to the id registered for ``(module, name)`` in the registry
+    (``module, fs_id, model, db_id``); NULL when nothing is registered. Several
+    registrations of one name resolve to the lowest id, so rows never multiply."""
+    reg = registry if model is None else registry.filter(F.col("model") == model)
+    ids = reg.groupBy(F.col("module").alias("_m"), F.col("fs_id").alias("_f")).agg(
+        F.min("db_id").alias("_id"))
+    cols = [c for c in df.columns if c != out_col]
+    return (df.join(ids, (F.col(module_col) == F.col("_m")) & (F.col(name_col) == F.col("_f")),
+                    "left")
+            .select(*cols, F.col("_id").alias(out_col)))
+
+
+def copy_attributes(df: DataFrame, pairs: DataFrame, id_col: str, cols: Sequence[str],
+                    old: str = "old_id", new: str = "new_id") -> DataFrame:
+    """Rows named as successors in ``pairs`` take ``cols`` from their predecessor row.
+
+    Nothing changes when the predecessor or the successor row is missing. A
+    successor with several predecessors takes the lowest predecessor id.
+    """
+    values = df.select(F.col(id_col).alias("_old"), *[F.col(c).alias(f"_v_{c}") for c in cols])
+    src = (pairs.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+           .join(values, "_old")
+           .groupBy("_new").agg(F.min(F.struct("_old", *[f"_v_{c}" for c in cols])).alias("_s")))
+    joined = df.join(src, F.col(id_col) == F.col("_new"), "left")
+    hit = F.col("_s").isNotNull()
+    return joined.withColumns({c: F.when(hit, F.col(f"_s._v_{c}")).otherwise(F.col(c))
+                               for c in cols}).select(*df.columns)
+
+
+def cascade_delete(tables: Mapping[str, DataFrame], keys: Mapping[str, str], root: str,
+                   where: Column, edges: Sequence[tuple[str, str, str]],
+                   protected: DataFrame | None = None
+                   ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete ``root`` rows matching ``where`` and, along ``edges``, every row that
+    depends on a deleted row; ``protected`` root ids (one column) are spared.
+
+    ``keys`` names each table's key column; an edge ``(child, column, parent)``
+    says ``child.column`` holds a key of ``parent``. Deletions spread until a
+    pass over the edges finds nothing new, so chains of any depth are covered.
+    Returns ``(remaining tables, deleted rows as (source, row_id))``.
+    """
+    start = tables[root].filter(is_true(where)).select(F.col(keys[root]).alias("row_id"))
+    if protected is not None:
+        start = start.join(protected.toDF("row_id"), "row_id", "left_anti")
+    dead = {root: start.distinct().checkpoint(eager=True)}
+    sizes = {root: dead[root].count()}
+    for _ in range(len(edges) + 1):
+        grew = False
+        for child, column, parent in edges:
+            if parent not in dead:
+                continue
+            hit = (tables[child].join(dead[parent].withColumnRenamed("row_id", column), column,
+                                      "left_semi")
+                   .select(F.col(keys[child]).alias("row_id")))
+            merged = hit if child not in dead else dead[child].unionByName(hit)
+            merged = merged.distinct().checkpoint(eager=True)
+            n = merged.count()
+            if child not in dead or n > sizes[child]:
+                grew = True
+            dead[child], sizes[child] = merged, n
+        if not grew:
+            break
+    remaining = {name: (df.join(dead[name].withColumnRenamed("row_id", keys[name]), keys[name],
+                                "left_anti") if name in dead else df)
+                 for name, df in tables.items()}
+    deleted = None
+    for name, ids in dead.items():
+        part = ids.select(F.lit(name).alias("source"), "row_id")
+        deleted = part if deleted is None else deleted.unionByName(part)
+    return remaining, deleted

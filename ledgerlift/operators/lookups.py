@@ -196,3 +196,18 @@ def link_with_fallback(rows: DataFrame, by_name: DataFrame, by_pair: DataFrame,
                         make_reference(pair_model, "_pair_id"))
     return joined.select(*rows.columns, origin.alias("origin"),
                          F.col("_name_id").alias("project"))
+
+
+def split_links(links: DataFrame, owner_col: str, target_col: str, mapping: DataFrame,
+                old: str = "old", new: str = "new") -> DataFrame:
+    """``(owner, target)`` links after replacing every mapped target by all its successors.
+
+    Unmapped links stay; a successor link the owner already has is not added
+    twice, and the result holds each link once.
+    """
+    m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new")).distinct()
+    pairs = links.select(owner_col, target_col)
+    moved = (pairs.join(m, F.col(target_col) == F.col("_old"))
+             .select(owner_col, F.col("_new").alias(target_col)))
+    kept = pairs.join(m.select("_old").distinct(), F.col(target_col) == F.col("_old"), "left_anti")
+    return kept.unionByName(moved).distinct()

@@ -384,3 +384,21 @@ terms AS (SELECT line_id, list_transform(list_filter(d, lambda x: x IS NOT NULL
 SELECT line_id, CASE WHEN len(terms) = 0 THEN NULL ELSE array_to_string(terms, '+') END
 FROM terms
 """
+
+
+def line_tax_links(lines: DataFrame) -> DataFrame:
+    """``(line, tax)``: the line-tax link table behind each line's tax list."""
+    return lines.select(F.col("line_id").alias("line"),
+                        F.explode(F.array_distinct("taxes")).alias("tax")).filter(
+        F.col("tax").isNotNull())
+
+
+def invoice_line_tax_links(spark: SparkSession, root: str) -> DataFrame:
+    """Line-tax links after each compound or suffixed tax is replaced by every tax its
+    name resolves to, so a line taxed by ``a+b`` is linked to both ``a`` and ``b``."""
+    from ledgerlift.operators.lookups import split_links
+    from ledgerlift.plans.registry import successor_mapping
+    registry = read_table(spark, root, "model_data", ["module", "fs_id", "model", "db_id"])
+    lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
+    return split_links(line_tax_links(lines), "line", "tax", successor_mapping(registry),
+                       old="old_tax", new="new_tax")

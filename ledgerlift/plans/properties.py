@@ -424,3 +424,17 @@ def without_moved_fields(props: DataFrame) -> DataFrame:
     """Property rows left once template-level category fields moved to categories."""
     moved = F.col("field_name").isin(CATEGORY_FIELDS) & record_of(F.col("res"), TEMPLATE).isNotNull()
     return props.filter(~F.coalesce(moved, F.lit(False)))
+
+
+def products_missing_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Product templates that, in some company, have no effective expense or revenue
+    account: neither their own property nor the company's or the shared default."""
+    props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
+    tenants = props.filter(F.col("company").isNotNull()).select("company").distinct()
+    accounting = template_accounting(props, tenants)
+    missing = (F.when(F.col("account_expense").isNull() & F.col("account_revenue").isNull(),
+                      F.lit("both"))
+               .when(F.col("account_expense").isNull(), F.lit("expense"))
+               .when(F.col("account_revenue").isNull(), F.lit("revenue")))
+    return accounting.select("template", "company", missing.alias("missing")).filter(
+        F.col("missing").isNotNull())
