@@ -49,31 +49,34 @@ def demote_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def connected_components(edges: DataFrame, node: str, via: str,
-                         checkpoint_every: int = 2, max_iterations: int = 200) -> DataFrame:
+                         max_iterations: int = 200) -> DataFrame:
     """Group nodes that share a ``via`` value, transitively.
 
     Returns ``(node, component)`` where the component is the lowest node id of
     the group. Labels are propagated node -> via -> node with grouped minima,
     and each round also jumps to the label of the label, so chains collapse in
-    a logarithmic number of rounds. Labels are checkpointed to cut lineage.
+    a logarithmic number of rounds. Every round's labels are checkpointed,
+    which cuts the lineage and lets a lost executor recompute one round only.
+    Labels never grow, so the round changed nothing exactly when the sum of
+    labels stayed the same: one aggregate over the checkpoint, no join.
     """
     links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
+    links = links.checkpoint(eager=True)
     labels = links.select("n").distinct().withColumn("c", F.col("n"))
-    for i in range(max_iterations):
+    total = labels.agg(F.sum(F.col("c").cast("decimal(38,0)"))).first()[0]
+    for _ in range(max_iterations):
         via_min = links.join(labels, "n").groupBy("v").agg(F.min("c").alias("vc"))
         proposed = (links.join(via_min, "v").groupBy("n").agg(F.min("vc").alias("pc")))
         stepped = labels.join(proposed, "n", "left").select(
             "n", F.least("c", F.coalesce("pc", "c")).alias("c"))
         jump = stepped.select(F.col("n").alias("jn"), F.col("c").alias("jc"))
         new = stepped.join(jump, F.col("c") == F.col("jn"), "left").select(
-            "n", F.least("c", F.coalesce("jc", "c")).alias("c"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("c", "old"), "n").filter(
-            F.col("c") != F.col("old")).limit(1).count()
+            "n", F.least("c", F.coalesce("jc", "c")).alias("c")).checkpoint(eager=True)
+        new_total = new.agg(F.sum(F.col("c").cast("decimal(38,0)"))).first()[0]
         labels = new
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError("components did not converge")
     return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
