@@ -46,9 +46,13 @@ def update_from(df: DataFrame, source: DataFrame, on: Mapping[str, str],
     """
     src_keys = list(on.values())
     needed = {v for v in assignments.values() if isinstance(v, str)}
+    # Order expressions are evaluated before the projection, so they may use any
+    # source column, not only the assigned ones.
+    ranks = [o.alias(f"_rank{i}") for i, o in enumerate(order or [])]
     src = source.select(*src_keys, *[c for c in source.columns
-                                     if c in needed and c not in src_keys])
-    src = one_per_key(src, src_keys, order)
+                                     if c in needed and c not in src_keys], *ranks)
+    src = one_per_key(src, src_keys, [F.col(f"_rank{i}") for i in range(len(ranks))] or None)
+    src = src.drop(*[f"_rank{i}" for i in range(len(ranks))])
     src = src.select(*[F.col(c).alias(f"src_{c}") for c in src.columns],
                      F.lit(True).alias("_matched"))
     cond = None

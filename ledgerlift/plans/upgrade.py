@@ -266,7 +266,9 @@ def _clear_dead_parties(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def sign_steps() -> list[Step]:
-    """Clean-up of move and invoice lines, including a sign flip that must run only once."""
+    """Clean-up of move and invoice lines, including two sign changes that must run only
+    once: the supplier quantity flip, and the second-currency fix, which flips amounts
+    of zero-balance lines every time it runs."""
     return [
         one_table("dedup_move_lines", "move_lines", lambda t: distinct_lines(t["move_lines"]),
                   "before"),
@@ -274,7 +276,8 @@ def sign_steps() -> list[Step]:
                   lambda t: flip_supplier_quantities(t["invoice_lines"], t["invoices"])
                   .drop("flipped"), "before", repeat_safe=False),
         one_table("second_currency_sign", "move_lines",
-                  lambda t: fix_second_currency(t["move_lines"]).drop("flipped"), "before"),
+                  lambda t: fix_second_currency(t["move_lines"]).drop("flipped"), "before",
+                  repeat_safe=False),
         one_table("nullify_origin_sentinels", "invoice_lines",
                   lambda t: nullify_values(t["invoice_lines"], ["origin"], ORIGIN_SENTINELS,
                                            ORIGIN_SENTINEL_SUFFIXES), "before"),
