@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.ids import sequential_ids
 
 
-def root_paths(df: DataFrame, id_col: str, parent_col: str, checkpoint_every: int = 8,
-               max_depth: int = 10_000) -> DataFrame:
+def root_paths(df: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000
+               ) -> DataFrame:
     """``(id, path, depth)`` for every row reachable from a root (NULL parent).
 
     ``path`` lists the ids from the root down to the row. The forest is walked
     one level per round with an equi-join of the frontier against the child
     rows; rows on or under a cycle, or under a missing parent, are never reached.
+    Each level is checkpointed as soon as it is computed, so the emptiness test
+    and the next round read it instead of recomputing every level above it.
     """
     nodes = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     frontier = nodes.filter(F.col("parent").isNull()).select(
-        "id", F.array("id").alias("path"), F.lit(0).alias("depth"))
+        "id", F.array("id").alias("path"), F.lit(0).alias("depth")).checkpoint(eager=True)
     levels = [frontier]
     children = nodes.filter(F.col("parent").isNotNull())
     for depth in range(1, max_depth + 1):
         nxt = (children.join(frontier.select(F.col("id").alias("parent"), "path"), "parent")
                .select("id", F.concat("path", F.array("id")).alias("path"),
-                       F.lit(depth).alias("depth")))
-        if depth % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        if nxt.limit(1).count() == 0:
+                       F.lit(depth).alias("depth"))).checkpoint(eager=True)
+        if nxt.isEmpty():
             break
         levels.append(nxt)
         frontier = nxt
@@ -64,15 +64,15 @@ def cycle_members(df: DataFrame, id_col: str, parent_col: str, max_rounds: int =
     """Ids on a parent cycle: rows with no child are pruned until none is left to prune.
 
     Every row of a tree (or of a branch hanging under a cycle) is eventually a
-    leaf and pruned; rows on a cycle always keep a child and remain.
+    leaf and pruned; rows on a cycle always keep a child and remain. Each round
+    is checkpointed, so its count and the next round read it directly.
     """
-    live = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
+    live = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")) \
+        .checkpoint(eager=True)
     size = live.count()
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         named = live.select(F.col("parent").alias("id")).filter(F.col("id").isNotNull()).distinct()
-        nxt = live.join(named, "id", "left_semi")
-        if (i + 1) % 8 == 0:
-            nxt = nxt.checkpoint(eager=True)
+        nxt = live.join(named, "id", "left_semi").checkpoint(eager=True)
         n = nxt.count()
         live = nxt
         if n == size:

@@ -12,6 +12,7 @@ target folder, so the source stays the untouched copy of the old database.
 from __future__ import annotations
 
 import datetime
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ from ledgerlift.plans.properties import PROPERTY_COLUMNS, dead_property_rules
 from ledgerlift.plans.registry import (DEFAULT_DROP_KEYS, DEFAULT_RULES, DEFAULT_SET_VALUES,
                                        patch_pairs)
 from ledgerlift.session import fingerprint, scratch_dir
-from ledgerlift.sources.tables import finished_copy, read_table, read_tables, write_once
+from ledgerlift.sources.tables import hadoop_fs, finished_copy, read_table, read_tables, write_once
 
 # Tables copied to the backup location before any step changes them.
 SNAPSHOT_TABLES = ("invoices", "invoice_lines", "move_lines", "properties", "ledger_accounts")
@@ -53,7 +54,7 @@ DATABASE_TABLES = ("companies", "parties", "bank_numbers", "bank_owners", "ledge
                    "model_data", "product_history")
 
 REPORT_SCHEMA = ("phase string, step_order int, step string, table_name string, status string, "
-                 "n_rows bigint")
+                 "n_rows bigint, seconds double")
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -124,17 +125,19 @@ def run_steps(spark: SparkSession, tables: Mapping[str, DataFrame], steps: Seque
         folder = f"{target}/steps/{order:03d}-{step.name}"
         done = {t: finished_copy(spark, f"{folder}/{t}") for t in step.tables}
         status = "skipped" if all(done.values()) else "ran"
+        began = time.perf_counter()
         if status == "ran":
             changed = step.change(current)
             for t in step.tables:
                 if done[t] is None:
                     done[t], _ = write_once(spark, changed[t], f"{folder}/{t}")
+        seconds = round(time.perf_counter() - began, 3)
         for t in step.tables:
             current[t] = spark.read.parquet(done[t])
             report.append(_count(current[t]).select(
                 F.lit(step.phase).alias("phase"), F.lit(order).alias("step_order"),
                 F.lit(step.name).alias("step"), F.lit(t).alias("table_name"),
-                F.lit(status).alias("status"), "n_rows"))
+                F.lit(status).alias("status"), "n_rows", F.lit(seconds).alias("seconds")))
     empty = spark.createDataFrame([], REPORT_SCHEMA)
     return current, _union([empty, *report])
 
@@ -284,77 +287,153 @@ def sign_steps() -> list[Step]:
     ]
 
 
+def fused(name: str, tables: tuple[str, ...],
+          *changes: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]],
+          phase: str = "after", repeat_safe: bool = True) -> Step:
+    """One step made of several changes applied in order, each seeing the previous ones.
+
+    Fusing changes of the same tables writes each table once instead of once per
+    change; the step still finishes as a whole, so an unsafe change inside it
+    runs exactly once.
+    """
+    def change(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        current, out = dict(t), {}
+        for fn in changes:
+            result = fn(current)
+            current.update(result)
+            out.update(result)
+        return out
+    return Step(name, tables, change, phase, repeat_safe)
+
+
+def _only(table: str, fn: Callable[[Mapping[str, DataFrame]], DataFrame]
+          ) -> Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]:
+    return lambda t: {table: fn(t)}
+
+
+def _second_currency(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"move_lines": fix_second_currency(t["move_lines"]).drop("flipped")}
+
+
+def _invoice_line_cleanup(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    lines = flip_supplier_quantities(t["invoice_lines"], t["invoices"]).drop("flipped")
+    lines = nullify_values(lines, ["origin"], ORIGIN_SENTINELS, ORIGIN_SENTINEL_SUFFIXES)
+    return {"invoice_lines": lines.withColumn(
+        "discount_formula", discount_formula(["discount1", "discount2", "discount3"]))}
+
+
+def _remove_cancelled_and_dangling(placeholder_party: int):
+    def change(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        out = _cascade_cancelled(t)
+        current = {**t, **out}
+        out["invoice_lines"] = purge_orphans(out["invoice_lines"], out["invoices"],
+                                             {"invoice": "invoice_id"})
+        current.update(out)
+        out.update(_clear_dead_parties(current))
+        out["move_lines"] = fill_party(out["move_lines"], t["ledger_accounts"],
+                                       placeholder_party).drop("filled")
+        return out
+    return change
+
+
 def upgrade_steps(placeholder_party: int = DEFAULT_PLACEHOLDER_PARTY) -> list[Step]:
     """The whole upgrade: before-steps on the old schema, the schema change, after-steps.
 
-    Tables named ``report_*`` are side outputs: survivor maps, counts and rejects.
+    Changes of the same tables are fused into one step, so the large line tables
+    are written three times in all. Tables named ``report_*`` are side outputs:
+    survivor maps, counts and rejects.
     """
-    first, *rest = sign_steps()
     return [
-        Step("dedup_move_lines", ("move_lines", "report_move_line_conflicts",
-                                  "report_move_line_copies"), _dedup_moves, "before"),
-        *rest,
-        one_table("clean_parties", "parties", _clean_parties, "before"),
-        one_table("party_extra_json", "parties", _convert_party_extra, "before"),
+        fused("move_lines_cleanup", ("move_lines", "report_move_line_conflicts",
+                                     "report_move_line_copies"),
+              _dedup_moves, _second_currency, phase="before", repeat_safe=False),
+        fused("invoice_lines_cleanup", ("invoice_lines",), _invoice_line_cleanup,
+              phase="before", repeat_safe=False),
+        fused("parties_cleanup", ("parties",), _only("parties", _clean_parties),
+              _only("parties", _convert_party_extra), phase="before"),
         one_table("repair_product_history", "product_history", _repair_history, "before"),
         one_table("patch_registry", "model_data", _patch_registry, "before"),
         Step("merge_bank_accounts", ("bank_numbers", "bank_owners", "report_bank_survivors",
                                      "report_bank_number_changes"), _merge_bank_accounts,
              "before"),
-        one_table("discount_formula", "invoice_lines",
-                  lambda t: t["invoice_lines"].withColumn(
-                      "discount_formula", discount_formula(["discount1", "discount2",
-                                                            "discount3"])), "before"),
         Step("invoice_line_schema", ("invoice_lines", "report_line_rejects"),
              _upgrade_lines_with_rejects, "schema"),
-        Step("extract_currencies", ("currencies", "invoices"), _extract_currencies, "after"),
-        Step("fill_invoice_caches", ("invoices", "report_caches_filled"),
-             _fill_caches_with_report, "after"),
-        Step("cancelled_invoice_cascade", ("invoices", "invoice_lines", "move_lines"),
-             _cascade_cancelled, "after"),
-        one_table("purge_orphan_lines", "invoice_lines",
-                  lambda t: purge_orphans(t["invoice_lines"], t["invoices"],
-                                          {"invoice": "invoice_id"}), "after"),
-        Step("nullify_dangling_parties", ("invoices", "move_lines"), _clear_dead_parties,
-             "after"),
-        one_table("insert_missing_chart_accounts", "ledger_accounts", _add_chart_accounts,
-                  "after"),
-        one_table("renumber_chart", "ledger_accounts", _renumber_chart, "after"),
-        one_table("fill_required_party", "move_lines",
-                  lambda t: fill_party(t["move_lines"], t["ledger_accounts"], placeholder_party)
-                  .drop("filled"), "after"),
+        fused("invoice_currencies_and_caches",
+              ("currencies", "invoices", "report_caches_filled"),
+              _extract_currencies, _fill_caches_with_report, phase="after"),
+        fused("chart_accounts", ("ledger_accounts",),
+              _only("ledger_accounts", _add_chart_accounts),
+              _only("ledger_accounts", _renumber_chart), phase="after"),
+        Step("remove_cancelled_and_dangling", ("invoices", "invoice_lines", "move_lines"),
+             _remove_cancelled_and_dangling(placeholder_party), "after"),
         Step("purge_dead_properties", ("properties", "report_properties_purged"),
              _purge_properties_with_report, "after"),
     ]
 
 
+def step_outputs(spark: SparkSession, target: str) -> dict[str, str]:
+    """Latest finished location of every table the steps under ``target`` wrote."""
+    pattern, fs = hadoop_fs(spark, f"{target}/steps/*/*/attempt-*/_SUCCESS")
+    latest: dict[str, tuple[str, str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        table = attempt.getParent().getName()
+        step = attempt.getParent().getParent().getName()
+        key = (step, attempt.getName())
+        if table not in latest or key > latest[table][0]:
+            latest[table] = (key, attempt.toString())
+    return {table: path for table, (_, path) in latest.items()}
+
+
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str
             ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Write every table to ``target/database/<table>`` once; returns the tables read back."""
-    out, report = {}, []
+    """Make ``target`` hold the whole new database; returns its tables.
+
+    Tables a step wrote already live under ``target`` and stay where they
+    are; only tables no step changed are copied, once. The manifest
+    ``target/manifest`` lists every table with its location, so readers
+    open the new database with :func:`open_database` without a second copy
+    of the large tables.
+    """
+    written = step_outputs(spark, target)
+    rows, out, report = [], {}, []
     for name in sorted(tables):
-        folder = "reports" if name.startswith("report_") else "database"
-        path, written = write_once(spark, tables[name], f"{target}/{folder}/{name}")
+        if name in written:
+            path, status = written[name], "in place"
+        else:
+            path, copied = write_once(spark, tables[name], f"{target}/copied/{name}")
+            status = "copied" if copied else "skipped"
+        rows.append((name, path))
         out[name] = spark.read.parquet(path)
         report.append(_count(out[name]).select(
             F.lit("publish").alias("phase"), F.lit(None).cast("int").alias("step_order"),
             F.lit("publish").alias("step"), F.lit(name).alias("table_name"),
-            F.lit("ran" if written else "skipped").alias("status"), "n_rows"))
+            F.lit(status).alias("status"), "n_rows", F.lit(None).cast("double").alias("seconds")))
+    manifest = spark.createDataFrame(rows, "table_name string, path string")
+    write_once(spark, manifest.coalesce(1), f"{target}/manifest")
     return out, _union(report)
 
 
+def open_database(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of an upgraded database, by name, from its manifest."""
+    manifest = spark.read.parquet(finished_copy(spark, f"{target}/manifest"))
+    return {r["table_name"]: spark.read.parquet(r["path"]) for r in manifest.collect()}
+
+
 def check_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Post-upgrade checks as report rows: dangling keys per edge and constraint violations."""
     fks = audits.foreign_key_report(tables).select(
         F.lit("check").alias("phase"), F.lit(None).cast("int").alias("step_order"),
         F.lit("foreign_key").alias("step"), F.col("edge").alias("table_name"),
         F.when(F.col("n_dangling") == 0, "ok").otherwise("violations").alias("status"),
-        F.col("n_dangling").cast("bigint").alias("n_rows"))
+        F.col("n_dangling").cast("bigint").alias("n_rows"),
+        F.lit(None).cast("double").alias("seconds"))
     rules = audits.constraint_report(tables).select(
         F.lit("check").alias("phase"), F.lit(None).cast("int").alias("step_order"),
         F.lit("constraint").alias("step"), F.col("rule").alias("table_name"),
         F.when(F.col("n_violations") == 0, "ok").otherwise("violations").alias("status"),
-        F.col("n_violations").cast("bigint").alias("n_rows"))
+        F.col("n_violations").cast("bigint").alias("n_rows"),
+        F.lit(None).cast("double").alias("seconds"))
     return fks.unionByName(rules)
 
 

@@ -52,7 +52,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """``(Hadoop path, its file system)`` for listing and globbing output folders."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +61,7 @@ def _fs(spark: SparkSession, path: str):
 
 def finished_copy(spark: SparkSession, folder: str) -> str | None:
     """Path of the earliest finished write under ``folder`` (see :func:`write_once`)."""
-    pattern, fs = _fs(spark, os.path.join(folder, "attempt-*", "_SUCCESS"))
+    pattern, fs = hadoop_fs(spark, os.path.join(folder, "attempt-*", "_SUCCESS"))
     found = fs.globStatus(pattern)
     if not found:
         return None

@@ -65,9 +65,13 @@ def test_full_upgrade_publishes_and_checks(spark):
     dangling = report.filter((F.col("step") == "foreign_key")
                              & (F.col("table_name") == "invoice_lines.invoice")).first()
     assert dangling["n_rows"] == 0
-    invoices = spark.read.parquet(upgrade.finished_copy(spark, f"{target}/database/invoices"))
+    database = upgrade.open_database(spark, target)
+    assert set(database) >= set(upgrade.DATABASE_TABLES)
+    invoices = database["invoices"]
     assert invoices.filter(F.col("state") == "cancelled").count() == 0
     assert invoices.filter(F.col("state").isin("posted", "paid")
                            & F.col("untaxed_amount_cache").isNull()).count() == 0
     again = upgrade.run_upgrade(spark, root, target)
-    assert {r["status"] for r in again.filter(F.col("phase") != "check").collect()} == {"skipped"}
+    # Nothing is recomputed or copied again: steps are skipped, tables stay in place.
+    statuses = {r["status"] for r in again.filter(F.col("phase") != "check").collect()}
+    assert statuses <= {"skipped", "in place"}
