@@ -35,7 +35,7 @@ from ledgerlift.plans.invoices import (ORIGIN_SENTINEL_SUFFIXES, ORIGIN_SENTINEL
                                        cancelled_cascade, currency_table, fill_caches,
                                        filled_per_company, flip_supplier_quantities,
                                        upgrade_line_schema)
-from ledgerlift.plans.moves import dedup_report, distinct_lines, fix_second_currency
+from ledgerlift.plans.moves import distinct_lines, fix_second_currency
 from ledgerlift.plans.parties import (DEFAULT_LANG_MAPPING, PARTY_TEXT_COLUMNS, PRODUCT_TEXT_COLUMNS,
                                      extra_checks)
 from ledgerlift.plans.products import missing_creation_versions
@@ -215,8 +215,19 @@ def _convert_party_extra(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _dedup_moves(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    conflicts, removed = dedup_report(t["move_lines"])
-    return {"move_lines": distinct_lines(t["move_lines"]),
+    """Distinct move lines and both dedup reports from one grouped pass over the table.
+
+    Rows are counted per distinct row once and checkpointed; the clean table,
+    the conflicting line ids and the number of removed copies all read that.
+    """
+    lines = t["move_lines"]
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")) \
+        .checkpoint(eager=True)
+    conflicts = (counted.groupBy("line_id").agg(F.count(F.lit(1)).alias("n_versions"))
+                 .filter(F.col("n_versions") > 1))
+    removed = counted.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
+                          .alias("copies_removed"))
+    return {"move_lines": counted.drop("_copies"),
             "report_move_line_conflicts": conflicts, "report_move_line_copies": removed}
 
 
@@ -230,7 +241,8 @@ def _extract_currencies(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _cascade_cancelled(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    dead = cancelled_cascade(t["invoices"], t["invoice_lines"], t["move_lines"])
+    dead = cancelled_cascade(t["invoices"], t["invoice_lines"], t["move_lines"]) \
+        .checkpoint(eager=True)
     keys = {"invoices": "invoice_id", "invoice_lines": "line_id", "move_lines": "line_id"}
     out = {}
     for name, key in keys.items():
