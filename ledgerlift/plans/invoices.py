@@ -151,14 +151,43 @@ def invoice_line_tax_replace(spark: SparkSession, root: str,
                              mapping: Mapping[int, int] | None = None) -> DataFrame:
     """Replace taxes by successors; by default the successor of each compound tax of the
     registry is its first part that resolves to a tax."""
+    lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
     if mapping is None:
         from ledgerlift.plans.registry import single_successors
         registry = read_table(spark, root, "model_data")
-        mapping = {r["old_tax"]: r["new_tax"] for r in single_successors(registry).collect()}
-    lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
+        pairs = single_successors(registry).limit(MAX_LITERAL_MAPPING + 1).collect()
+        if len(pairs) > MAX_LITERAL_MAPPING:
+            return replace_members_by_join(lines, "line_id", "taxes", single_successors(registry))
+        mapping = {r["old_tax"]: r["new_tax"] for r in pairs}
     return replace_members(lines, "taxes", mapping).select("line_id", "taxes", "changed")
 
 
+# Largest old-to-new mapping inlined into the plan as a literal map; a larger one
+# is joined instead.
+MAX_LITERAL_MAPPING = 10_000
+
+
+def replace_members_by_join(df: DataFrame, key: str, col: str, mapping: DataFrame
+                            ) -> DataFrame:
+    """``replace_members`` for a mapping ``(old_tax, new_tax)`` too large to inline.
+
+    Members are exploded with their position, mapped through a join, then put
+    back in order per row; only rows holding a mapped member change.
+    """
+    m = mapping.select(F.col("old_tax").alias("_old"), F.col("new_tax").alias("_new"))
+    members = df.select(key, F.posexplode(col).alias("_pos", "_m"))
+    mapped = members.join(m, F.col("_m") == F.col("_old"), "left")
+    rebuilt = mapped.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_new", "_m").alias("v"))))
+        .alias("_items"),
+        F.max(F.col("_new").isNotNull()).alias("_hit"))
+    out = df.join(rebuilt, key, "left")
+    changed = F.coalesce(F.col("_hit"), F.lit(False))
+    swapped = F.array_distinct(F.transform("_items", lambda e: e["v"]))
+    return out.select(key, F.when(changed, swapped).otherwise(F.col(col)).alias(col),
+                      changed.alias("changed"))
+
+
 def duplicate_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
     invoices = read_table(spark, root, "invoices",
                           ["invoice_id", "company", "invoice_type", "number"])

@@ -106,3 +106,17 @@ def test_two_level_tree_and_fallback_links(spark):
     assert [(r[0], r[4], r[5]) for r in got] == [
         (1, "project.work,20", 20), (2, "contract.line,30", None),
         (3, "contract.line,32", None), (4, None, None)]
+
+
+def test_replace_members_by_join_matches_literal_map(spark):
+    from ledgerlift.plans.invoices import replace_members, replace_members_by_join
+    lines = spark.createDataFrame([(1, [5, 7, 5]), (2, [7, 9, 8]), (3, []), (4, [1, 9]),
+                                   (5, None)], "line_id bigint, taxes array<bigint>")
+    mapping = {7: 9, 5: 6}
+    pairs = spark.createDataFrame(list(mapping.items()), "old_tax bigint, new_tax bigint")
+    literal = sorted(tuple(r) for r in replace_members(lines, "taxes", mapping)
+                     .select("line_id", "taxes", "changed").collect())
+    joined = sorted(tuple(r) for r in replace_members_by_join(lines, "line_id", "taxes", pairs)
+                    .collect())
+    assert joined == literal
+    assert literal[1] == (2, [9, 8], True)
