@@ -32,7 +32,7 @@ FOREIGN_KEYS = [
 ]
 
 # Tables whose exact copies of rows count once.
-COPIED_TABLES = {"move_lines"}
+COPIED_TABLES = {"move_lines": "line_id"}
 
 PROFILED_TABLES = ["invoice_lines", "move_lines", "invoices", "parties"]
 # Relative standard deviation of the distinct-count sketch; well inside 5 %.
@@ -58,7 +58,9 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def dangling_keys(tables: Mapping[str, DataFrame], child: str, col: str, parent: str, key: str
                   ) -> DataFrame:
     if child in COPIED_TABLES:
-        rows = tables[child].dropDuplicates().select(col)
+        # Copies share their line id, so one row per (id, column value) counts each once.
+        ident = COPIED_TABLES[child]
+        rows = tables[child].select(ident, col).distinct().select(col)
     else:
         rows = tables[child].select(col)
     keys = tables[parent].select(F.col(key).alias(col)).distinct()

@@ -54,7 +54,10 @@ def dedup_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unbalanced_moves(spark: SparkSession, root: str) -> DataFrame:
-    lines = distinct_lines(read_table(spark, root, "move_lines"))
+    # Copies are equal in every column, so deduplicating the needed columns with
+    # the line id removes the same rows while shuffling only those columns.
+    lines = distinct_lines(read_table(spark, root, "move_lines",
+                                      ["line_id", "move", "company", "debit", "credit"]))
     per_move = lines.groupBy("move").agg(
         F.min(F.struct("line_id", "company"))["company"].alias("company"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -65,7 +68,9 @@ def unbalanced_moves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
-    lines = distinct_lines(read_table(spark, root, "move_lines").filter(F.col("state") == "posted"))
+    lines = distinct_lines(read_table(spark, root, "move_lines",
+                                      ["line_id", "company", "account", "debit", "credit"],
+                                      where=F.col("state") == "posted"))
     accounts = read_table(spark, root, "ledger_accounts", ["account_id", "code"])
     sums = lines.groupBy("company", "account").agg(
         F.count(F.lit(1)).alias("n_lines"),

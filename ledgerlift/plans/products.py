@@ -59,7 +59,8 @@ def import_identifiers(codes: DataFrame, existing: DataFrame) -> DataFrame:
 
     The type is mapped through the aliases, else lower-cased; unknown or NULL
     types become NULL. Pairs already present (NULL type equal to NULL) and
-    blank numbers are skipped; repeats in the source are inserted once.
+    blank numbers are skipped; repeats in the source are inserted once, for the
+    lowest product id.
     """
     alias = F.create_map(*[F.lit(x) for kv in IDENTIFIER_TYPE_ALIASES.items() for x in kv])
     lowered = F.lower("barcode")
@@ -67,7 +68,9 @@ def import_identifiers(codes: DataFrame, existing: DataFrame) -> DataFrame:
                       F.when(lowered.isin(IDENTIFIER_TYPES), lowered))
     rows = (codes.filter(F.col("number").isNotNull() & (F.trim("number") != ""))
             .select("product", kind.alias("type"), F.col("number").alias("code")))
-    first = rows.dropDuplicates(["type", "code"])
+    # A pair repeated in the source is inserted once, for its lowest product id.
+    first = rows.groupBy("type", "code").agg(F.min("product").alias("product")).select(
+        "product", "type", "code")
     cond = (first["type"].eqNullSafe(existing["type"])) & (first["code"] == existing["code"])
     return first.join(existing, cond, "left_anti")
 

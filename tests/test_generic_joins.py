@@ -86,3 +86,14 @@ def test_products_missing_accounts_against_python(spark, folder):
                           "expense" if e is None else "revenue"))
     got = {tuple(r) for r in properties.products_missing_accounts(spark, root).collect()}
     assert got == expected
+
+
+def test_import_identifiers_keeps_lowest_product_of_a_repeat(spark):
+    from ledgerlift.plans.products import import_identifiers
+    codes = spark.createDataFrame([
+        (5, "EAN13", "123"), (3, "EAN13", "123"), (4, "isbn", "9"), (6, None, "7"),
+        (7, "Weird", "7"), (8, "EAN13", " "), (9, "UPC-A", "55")],
+        "product bigint, barcode string, number string")
+    existing = spark.createDataFrame([("upc", "55")], "type string, code string")
+    got = sorted((tuple(r) for r in import_identifiers(codes, existing).collect()), key=str)
+    assert got == sorted([(3, "ean", "123"), (4, "isbn", "9"), (6, None, "7")], key=str)
