@@ -60,3 +60,40 @@ def test_stream_in_any_order_equals_batch(spark, folder):
     # A restart with nothing new adds nothing and counts nothing twice.
     run()
     assert _rows(current_caches(spark, sink)) == expected
+
+
+def test_stop_in_the_middle_and_resume(spark):
+    import time
+    root = data_root("sf0.01")
+    invoices = read_table(spark, root, "invoices")
+    lines = read_table(spark, root, "invoice_lines")
+    registry = read_table(spark, root, "model_data")
+    expected = _rows(fill_caches(invoices, lines, registry))
+    work = tempfile.mkdtemp(prefix="cache-stream-stop-")
+    inv_in, lines_in = os.path.join(work, "invoices"), os.path.join(work, "lines")
+    os.makedirs(inv_in)
+    os.makedirs(lines_in)
+    for i in range(4):
+        part = F.abs(F.hash("line_id")) % 4 == i
+        _drop_file(lines.filter(part), lines_in, f"l{i}.parquet")
+        _drop_file(invoices.filter(F.abs(F.hash("invoice_id")) % 4 == i), inv_in, f"i{i}.parquet")
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+
+    def start(trigger):
+        return start_cache_stream(
+            spark.readStream.schema(invoices.schema).option("maxFilesPerTrigger", 1).parquet(inv_in),
+            spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(lines_in),
+            registry, sink, ckpt, trigger)
+
+    # One file per micro-batch; stop as soon as the first batch is committed.
+    q = start({"processingTime": "1 second"})
+    deadline = time.time() + 120
+    while not q.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    assert q.recentProgress, "no batch finished before the stop"
+    partial = _rows(current_caches(spark, sink))
+    assert partial != expected
+    q = start({"availableNow": True})
+    q.awaitTermination()
+    assert _rows(current_caches(spark, sink)) == expected
