@@ -438,3 +438,70 @@ def products_missing_accounts(spark: SparkSession, root: str) -> DataFrame:
                .when(F.col("account_revenue").isNull(), F.lit("revenue")))
     return accounting.select("template", "company", missing.alias("missing")).filter(
         F.col("missing").isNotNull())
+
+
+_TEMPLATE_ACCOUNTING_SQL = """
+WITH p AS (
+  SELECT prop_id, company, field_name, res, value_text,
+    CASE WHEN position(',' IN res) > 0 THEN split_part(res, ',', 1) END AS res_model,
+    CASE WHEN position(',' IN res) > 0 THEN substr(res, position(',' IN res) + 1) END AS res_id,
+    CASE WHEN position(',' IN value_text) > 0 THEN split_part(value_text, ',', 1) END AS val_model,
+    CASE WHEN position(',' IN value_text) > 0
+         THEN substr(value_text, position(',' IN value_text) + 1) END AS val_id
+  FROM properties),
+r AS (
+  SELECT prop_id, company, field_name, res IS NULL AS is_default,
+    CASE WHEN res_model = 'product.template' AND regexp_full_match(res_id, '[+-]?[0-9]+')
+         THEN TRY_CAST(res_id AS BIGINT) END AS template,
+    CASE WHEN val_model = 'account.account' AND regexp_full_match(val_id, '[+-]?[0-9]+')
+         THEN TRY_CAST(val_id AS BIGINT) END AS value
+  FROM p WHERE field_name IN ('account_expense', 'account_revenue')),
+lvl AS (
+  SELECT template, company, field_name, arg_max(value, prop_id) AS value FROM r
+  WHERE value IS NOT NULL AND (template IS NOT NULL OR is_default)
+  GROUP BY template, company, field_name),
+templates AS (SELECT DISTINCT template FROM r WHERE template IS NOT NULL),
+tenants AS (SELECT DISTINCT company FROM properties WHERE company IS NOT NULL),
+pairs AS (SELECT template, company FROM templates, tenants),
+acc AS (
+  SELECT p.template, p.company,
+    coalesce((SELECT value FROM lvl WHERE lvl.template = p.template AND lvl.company = p.company
+                AND field_name = 'account_expense'),
+             (SELECT value FROM lvl WHERE lvl.template = p.template AND lvl.company IS NULL
+                AND field_name = 'account_expense'),
+             (SELECT value FROM lvl WHERE lvl.template IS NULL AND lvl.company = p.company
+                AND field_name = 'account_expense'),
+             (SELECT value FROM lvl WHERE lvl.template IS NULL AND lvl.company IS NULL
+                AND field_name = 'account_expense')) AS account_expense,
+    coalesce((SELECT value FROM lvl WHERE lvl.template = p.template AND lvl.company = p.company
+                AND field_name = 'account_revenue'),
+             (SELECT value FROM lvl WHERE lvl.template = p.template AND lvl.company IS NULL
+                AND field_name = 'account_revenue'),
+             (SELECT value FROM lvl WHERE lvl.template IS NULL AND lvl.company = p.company
+                AND field_name = 'account_revenue'),
+             (SELECT value FROM lvl WHERE lvl.template IS NULL AND lvl.company IS NULL
+                AND field_name = 'account_revenue')) AS account_revenue
+  FROM pairs p)
+"""
+
+PRODUCTS_MISSING_ACCOUNTS_SQL = _TEMPLATE_ACCOUNTING_SQL + """
+SELECT template, company,
+  CASE WHEN account_expense IS NULL AND account_revenue IS NULL THEN 'both'
+       WHEN account_expense IS NULL THEN 'expense' ELSE 'revenue' END AS missing
+FROM acc WHERE account_expense IS NULL OR account_revenue IS NULL
+"""
+
+FACTOR_PRODUCT_CATEGORIES_SQL = _TEMPLATE_ACCOUNTING_SQL + """
+, cats AS (
+  SELECT company, account_expense, account_revenue,
+    row_number() OVER (ORDER BY company NULLS FIRST, account_expense NULLS FIRST,
+                       account_revenue NULLS FIRST) AS category_id
+  FROM (SELECT DISTINCT company, account_expense, account_revenue FROM acc))
+SELECT a.template, a.company, c.category_id,
+  coalesce(CAST(a.account_expense AS VARCHAR), '-') || ' | '
+    || coalesce(CAST(a.account_revenue AS VARCHAR), '-') AS category_name,
+  a.account_expense, a.account_revenue, true AS created
+FROM acc a JOIN cats c ON c.company = a.company
+  AND c.account_expense IS NOT DISTINCT FROM a.account_expense
+  AND c.account_revenue IS NOT DISTINCT FROM a.account_revenue
+"""
