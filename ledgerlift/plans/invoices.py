@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
 from ledgerlift.operators.joins import inherit_from_parent, orphan_rows
+from ledgerlift.operators.lookups import split_links
 from ledgerlift.operators.rows import discount_formula, nullify_values
 from ledgerlift.operators.schema import add_columns, cast_columns, drop_columns, rename_columns
+from ledgerlift.plans.registry import (TAX_SUCCESSORS_CTE_SQL, single_successors,
+                                       successor_mapping)
 from ledgerlift.sources.tables import read_table
 
 CACHE_COLUMNS = ["untaxed_amount_cache", "tax_amount_cache", "total_amount_cache"]
@@ -153,7 +156,6 @@ def invoice_line_tax_replace(spark: SparkSession, root: str,
     registry is its first part that resolves to a tax."""
     lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
     if mapping is None:
-        from ledgerlift.plans.registry import single_successors
         registry = read_table(spark, root, "model_data")
         pairs = single_successors(registry).limit(MAX_LITERAL_MAPPING + 1).collect()
         if len(pairs) > MAX_LITERAL_MAPPING:
@@ -425,9 +427,31 @@ def line_tax_links(lines: DataFrame) -> DataFrame:
 def invoice_line_tax_links(spark: SparkSession, root: str) -> DataFrame:
     """Line-tax links after each compound or suffixed tax is replaced by every tax its
     name resolves to, so a line taxed by ``a+b`` is linked to both ``a`` and ``b``."""
-    from ledgerlift.operators.lookups import split_links
-    from ledgerlift.plans.registry import successor_mapping
     registry = read_table(spark, root, "model_data", ["module", "fs_id", "model", "db_id"])
     lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
     return split_links(line_tax_links(lines), "line", "tax", successor_mapping(registry),
                        old="old_tax", new="new_tax")
+
+
+INVOICE_LINE_TAX_LINKS_SQL = TAX_SUCCESSORS_CTE_SQL + """
+, links AS (SELECT DISTINCT line, tax FROM (
+    SELECT line_id AS line, unnest(taxes) AS tax FROM invoice_lines) WHERE tax IS NOT NULL)
+SELECT line, tax FROM links WHERE tax NOT IN (SELECT old_tax FROM successors)
+UNION
+SELECT l.line, s.new_tax FROM links l JOIN successors s ON s.old_tax = l.tax
+"""
+
+INVOICE_LINE_TAX_REPLACE_SQL = TAX_SUCCESSORS_CTE_SQL + """
+, single AS (SELECT old_tax, arg_min(new_tax, position) AS new_tax FROM successors
+             GROUP BY old_tax),
+e AS (SELECT line_id, unnest(range(len(taxes))) AS pos, unnest(taxes) AS t FROM invoice_lines),
+m AS (SELECT e.line_id, e.pos, coalesce(s.new_tax, e.t) AS v, s.new_tax IS NOT NULL AS hit
+      FROM e LEFT JOIN single s ON s.old_tax = e.t),
+firsts AS (SELECT line_id, v, min(pos) AS pos FROM m GROUP BY line_id, v),
+agg AS (SELECT line_id, list(v ORDER BY pos) AS swapped FROM firsts GROUP BY line_id),
+hits AS (SELECT line_id, bool_or(hit) AS changed FROM m GROUP BY line_id)
+SELECT l.line_id,
+  CASE WHEN coalesce(h.changed, false) THEN a.swapped ELSE l.taxes END AS taxes,
+  coalesce(h.changed, false) AS changed
+FROM invoice_lines l LEFT JOIN agg a USING (line_id) LEFT JOIN hits h USING (line_id)
+"""

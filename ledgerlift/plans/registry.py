@@ -175,3 +175,31 @@ b AS (SELECT *, CASE WHEN v1 LIKE '%_child' THEN replace(v1, '_child', '') ELSE
 c AS (SELECT *, CASE WHEN v2 LIKE 'vat_%' THEN replace(v2, 'vat_', 'tax_') ELSE v2 END AS v3 FROM b)
 SELECT record_id, v3 AS fs_id, v3 <> orig AS changed FROM c
 """
+
+
+# Common table expressions ending in ``successors``: the tax successor mapping in SQL.
+TAX_SUCCESSORS_CTE_SQL = """
+WITH taxes AS (SELECT module, fs_id, db_id AS tax FROM model_data WHERE model = 'account.tax'),
+old AS (SELECT * FROM taxes
+        WHERE contains(fs_id, '+') OR ends_with(fs_id, '_child') OR ends_with(fs_id, '_ded')),
+parts AS (
+  SELECT tax AS old_tax, fs_id AS old_fs_id, module AS old_module,
+    unnest(range(len(string_split(fs_id, '+')))) AS position,
+    unnest(string_split(fs_id, '+')) AS raw_part
+  FROM old),
+s1 AS (SELECT *, CASE WHEN ends_with(raw_part, '_child')
+                      THEN left(raw_part, length(raw_part) - 6) ELSE raw_part END AS p1
+       FROM parts),
+s2 AS (SELECT *, CASE WHEN ends_with(p1, '_ded') THEN left(p1, length(p1) - 4) ELSE p1 END
+         AS part FROM s1),
+resolved AS (
+  SELECT old_tax, old_fs_id, position, part,
+    arg_min(c.tax, (c.module <> s2.old_module, c.tax)) AS new_tax
+  FROM s2 JOIN taxes c ON c.fs_id = s2.part
+  GROUP BY old_tax, old_fs_id, position, part),
+successors AS (SELECT * FROM resolved WHERE new_tax <> old_tax)
+"""
+
+TAX_SUCCESSOR_MAPPING_SQL = TAX_SUCCESSORS_CTE_SQL + """
+SELECT old_tax, old_fs_id, position, part, new_tax FROM successors
+"""
