@@ -81,8 +81,8 @@ def import_product_identifiers(spark: SparkSession, root: str) -> DataFrame:
     current = current_versions(read_table(spark, root, "product_history"))
     codes = current.select(
         "product",
-        F.when(F.col("code").rlike(r"^[0-9]{13}$"), F.lit("EAN13"))
-        .when(F.col("code").rlike(r"^[0-9]{12}$"), F.lit("UPC-A"))
+        F.when(F.col("code").rlike(r"^[0-9]{13}\z"), F.lit("EAN13"))
+        .when(F.col("code").rlike(r"^[0-9]{12}\z"), F.lit("UPC-A"))
         .otherwise(F.lit("other")).alias("barcode"),
         F.col("code").alias("number"))
     existing = spark.createDataFrame([], "product bigint, type string, code string")
@@ -106,3 +106,18 @@ SELECT (SELECT max(hist_id) FROM product_history) + row_number() OVER (ORDER BY
   hist_id AS source_hist_id
 FROM first WHERE rn = 1
 """
+
+IMPORT_PRODUCT_IDENTIFIERS_SQL = """
+WITH cur AS (
+  SELECT product, code FROM (
+    SELECT *, row_number() OVER (PARTITION BY product ORDER BY coalesce(write_date, create_date) DESC,
+      write_date IS NOT NULL DESC, hist_id DESC) AS rn
+    FROM product_history) WHERE rn = 1),
+codes AS (
+  SELECT product,
+    CASE WHEN regexp_full_match(code, '[0-9]{13}') THEN 'ean'
+         WHEN regexp_full_match(code, '[0-9]{12}') THEN 'upc' ELSE 'other' END AS type,
+    code
+  FROM cur WHERE code IS NOT NULL AND trim(code) <> '')
+SELECT min(product) AS product, type, code FROM codes GROUP BY type, code
+"""
