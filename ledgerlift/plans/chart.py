@@ -398,3 +398,35 @@ FROM companies c CROSS JOIN account_templates t
 WHERE NOT EXISTS (SELECT 1 FROM ledger_accounts a WHERE a.company = c.company_id
                   AND a.template = t.template_id)
 """
+
+CHART_SYNC_FROM_TEMPLATE_SQL = """
+WITH t AS (SELECT template_id AS template, code AS t_code, name AS t_name, kind AS t_kind,
+             account_type AS t_type FROM account_templates),
+linked AS (
+  SELECT a.company, a.account_id, a.template, a.code, a.name, a.kind, a.account_type,
+    t.t_code, t.t_name, t.t_kind, t.t_type,
+    CASE WHEN NOT a.active OR a.end_date IS NOT NULL THEN 'override'
+         WHEN a.code IS NOT DISTINCT FROM t.t_code AND a.name IS NOT DISTINCT FROM t.t_name
+              AND a.kind IS NOT DISTINCT FROM t.t_kind
+              AND a.account_type IS NOT DISTINCT FROM t.t_type THEN 'keep'
+         ELSE 'update' END AS action
+  FROM ledger_accounts a JOIN t ON t.template = a.template),
+missing AS (
+  SELECT c.company_id AS company, tt.template_id AS template, tt.code, tt.name, tt.kind,
+    tt.account_type
+  FROM companies c CROSS JOIN account_templates tt
+  WHERE NOT EXISTS (SELECT 1 FROM ledger_accounts a WHERE a.company = c.company_id
+                    AND a.template = tt.template_id))
+SELECT company, account_id, template, action,
+  CASE WHEN action = 'update' THEN t_code ELSE code END AS code,
+  CASE WHEN action = 'update' THEN t_name ELSE name END AS name,
+  CASE WHEN action = 'update' THEN t_kind ELSE kind END AS kind,
+  CASE WHEN action = 'update' THEN t_type ELSE account_type END AS account_type
+FROM linked
+UNION ALL
+SELECT company,
+  (SELECT coalesce(max(account_id), 0) FROM ledger_accounts)
+    + row_number() OVER (ORDER BY company, template) AS account_id,
+  template, 'insert' AS action, code, name, kind, account_type
+FROM missing
+"""
