@@ -144,7 +144,10 @@ def company_settings(props: DataFrame, companies: DataFrame, accounts: DataFrame
                               F.col(f) == F.col(f"_a_{f}"), "left")
                   .withColumn(f, F.when(F.col(f"_l_{f}").isNotNull(), F.col(f)))
                   .drop(f"_a_{f}", f"_l_{f}"))
-    usable = parsed.filter(F.coalesce(*[F.col(f).isNotNull() for f in fields]))
+    any_value = F.lit(False)
+    for f in fields:
+        any_value = any_value | F.col(f).isNotNull()
+    usable = parsed.filter(any_value)
     level = usable.groupBy("company").agg(*[
         F.max(F.when(F.col(f).isNotNull(), F.struct("prop_id", F.col(f).alias("v"))))["v"].alias(f)
         for f in fields])
@@ -505,3 +508,74 @@ FROM acc a JOIN cats c ON c.company = a.company
   AND c.account_expense IS NOT DISTINCT FROM a.account_expense
   AND c.account_revenue IS NOT DISTINCT FROM a.account_revenue
 """
+
+
+_COMPANY_SETTINGS_SQL = """
+WITH p AS (
+  SELECT prop_id, company, field_name, value_text,
+    CASE WHEN position(',' IN value_text) > 0 THEN split_part(value_text, ',', 1) END AS vm,
+    CASE WHEN position(',' IN value_text) > 0
+         THEN substr(value_text, position(',' IN value_text) + 1) END AS vid
+  FROM properties WHERE res IS NULL),
+v AS (
+  SELECT prop_id, company, field_name,
+    CASE WHEN regexp_full_match(vid, '[+-]?[0-9]+') THEN TRY_CAST(vid AS BIGINT) END AS num,
+    vm, vid, value_text FROM p),
+live AS (SELECT DISTINCT account_id FROM ledger_accounts),
+f AS (
+  SELECT prop_id, company,
+    CASE WHEN field_name = 'account_receivable' AND vm = 'account.account'
+         AND num IN (SELECT account_id FROM live) THEN num END AS account_receivable,
+    CASE WHEN field_name = 'account_payable' AND vm = 'account.account'
+         AND num IN (SELECT account_id FROM live) THEN num END AS account_payable,
+    CASE WHEN field_name = 'account_revenue' AND vm = 'account.account'
+         AND num IN (SELECT account_id FROM live) THEN num END AS account_revenue,
+    CASE WHEN field_name = 'account_expense' AND vm = 'account.account'
+         AND num IN (SELECT account_id FROM live) THEN num END AS account_expense,
+    CASE WHEN field_name = 'customer_payment_term' AND vm = 'account.invoice.payment_term'
+         THEN num END AS customer_payment_term,
+    CASE WHEN field_name = 'supplier_payment_term' AND vm = 'account.invoice.payment_term'
+         THEN num END AS supplier_payment_term,
+    CASE WHEN field_name = 'sale_price_list' AND vm = 'product.price_list'
+         THEN num END AS sale_price_list,
+    CASE WHEN field_name = 'credit_limit_days' AND vm = '' AND vid <> '' THEN num END
+      AS credit_limit_days,
+    CASE WHEN field_name = 'supply_on_sale' AND vm = '' AND vid IN ('True', 'true') THEN true
+         WHEN field_name = 'supply_on_sale' AND vm = '' AND vid IN ('False', 'false') THEN false
+         END AS supply_on_sale,
+    CASE WHEN field_name = 'invoice_discount' AND value_text IS NOT NULL AND value_text <> ','
+         THEN TRY_CAST(replace(value_text, ',', '') AS DECIMAL(9,4)) END AS invoice_discount
+  FROM v),
+lvl AS (
+  SELECT company,
+    arg_max(account_receivable, prop_id) FILTER (WHERE account_receivable IS NOT NULL) AS ar,
+    arg_max(account_payable, prop_id) FILTER (WHERE account_payable IS NOT NULL) AS ap,
+    arg_max(account_revenue, prop_id) FILTER (WHERE account_revenue IS NOT NULL) AS arv,
+    arg_max(account_expense, prop_id) FILTER (WHERE account_expense IS NOT NULL) AS ae,
+    arg_max(customer_payment_term, prop_id) FILTER (WHERE customer_payment_term IS NOT NULL) AS cpt,
+    arg_max(supplier_payment_term, prop_id) FILTER (WHERE supplier_payment_term IS NOT NULL) AS spt,
+    arg_max(sale_price_list, prop_id) FILTER (WHERE sale_price_list IS NOT NULL) AS spl,
+    arg_max(credit_limit_days, prop_id) FILTER (WHERE credit_limit_days IS NOT NULL) AS cld,
+    arg_max(supply_on_sale, prop_id) FILTER (WHERE supply_on_sale IS NOT NULL) AS sos,
+    arg_max(invoice_discount, prop_id) FILTER (WHERE invoice_discount IS NOT NULL) AS idc
+  FROM f GROUP BY company),
+own AS (SELECT * FROM lvl WHERE company IS NOT NULL),
+shared AS (SELECT * FROM lvl WHERE company IS NULL),
+settings AS (
+  SELECT c.company_id AS company,
+    coalesce(o.ar, s.ar) AS account_receivable, coalesce(o.ap, s.ap) AS account_payable,
+    coalesce(o.arv, s.arv) AS account_revenue, coalesce(o.ae, s.ae) AS account_expense,
+    coalesce(o.cpt, s.cpt) AS customer_payment_term,
+    coalesce(o.spt, s.spt) AS supplier_payment_term, coalesce(o.spl, s.spl) AS sale_price_list,
+    to_days(CAST(coalesce(o.cld, s.cld) AS INTEGER)) AS credit_limit_days,
+    coalesce(o.sos, s.sos) AS supply_on_sale, coalesce(o.idc, s.idc) AS invoice_discount
+  FROM companies c LEFT JOIN own o ON o.company = c.company_id LEFT JOIN shared s ON true)
+"""
+
+COMPANY_DEFAULT_SETTINGS_SQL = _COMPANY_SETTINGS_SQL + "SELECT * FROM settings"
+
+PAYMENT_METHOD_FROM_PROPERTIES_SQL = _COMPANY_SETTINGS_SQL + """
+SELECT company, 'Cash' AS name, account_receivable AS debit_account,
+  account_payable AS credit_account
+FROM settings WHERE account_receivable IS NOT NULL AND account_payable IS NOT NULL
+"""
