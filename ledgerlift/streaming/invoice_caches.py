@@ -37,7 +37,7 @@ from ledgerlift.plans.invoices import (CACHE_COLUMNS, INVOICE_AMOUNT_CACHE_SQL,
                                       tax_rates)
 from ledgerlift.session import fingerprint, scratch_dir
 from ledgerlift.sources.broadcast import broadcast_if_small
-from ledgerlift.sources.tables import read_table, read_table_stream
+from ledgerlift.sources.tables import read_table, read_table_stream, write_once
 
 # The state function travels with the plan, so Python workers need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,3 +201,13 @@ def invoice_cache_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # The stream's final state is the batch result: the same statement states both.
 INVOICE_CACHE_STREAM_SQL = INVOICE_AMOUNT_CACHE_SQL
+
+
+def snapshot_caches(spark: SparkSession, sink_path: str, folder: str) -> str:
+    """Write the current caches (latest version per invoice) once under ``folder``.
+
+    The sink keeps every version a micro-batch wrote; readers of a long-running
+    stream can read this compact copy instead of reducing all versions again.
+    """
+    path, _ = write_once(spark, current_caches(spark, sink_path), folder)
+    return path

@@ -10,7 +10,8 @@ from compare import normalize
 from conftest import data_root
 from ledgerlift.plans.invoices import CACHE_COLUMNS, fill_caches
 from ledgerlift.sources.tables import read_table
-from ledgerlift.streaming.invoice_caches import current_caches, start_cache_stream
+from ledgerlift.streaming.invoice_caches import (current_caches, snapshot_caches,
+                                                 start_cache_stream)
 
 
 def _rows(df):
@@ -60,6 +61,8 @@ def test_stream_in_any_order_equals_batch(spark, folder):
     # A restart with nothing new adds nothing and counts nothing twice.
     run()
     assert _rows(current_caches(spark, sink)) == expected
+    compact = snapshot_caches(spark, sink, os.path.join(work, "compact"))
+    assert _rows(spark.read.parquet(compact)) == expected
 
 
 def test_stop_in_the_middle_and_resume(spark):
