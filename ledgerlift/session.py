@@ -38,24 +38,29 @@ def build_session(master: str | None = None, app_name: str = "ledgerlift",
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     """Return the checkpoint folder, naming a local one only when the cluster set none.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is; a private folder is only chosen for local runs such as tests.
+    as is; a private folder is only chosen for local runs such as tests. With
+    ``required`` false a cluster without the setting is left alone (jobs that
+    never checkpoint still run) and None is returned.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
+    existing = sc.getCheckpointDir()
+    if existing:
+        return current or existing
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        sc.setCheckpointDir(current)
         return current
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if not sc.master.startswith("local"):
+        if required:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        return None
     path = tempfile.mkdtemp(prefix="ledgerlift-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.session import ensure_checkpoint_dir
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -23,6 +25,8 @@ def read_table(spark: SparkSession, root: str, name: str,
     Both are applied right after the scan so Catalyst pushes them into the
     Parquet reader (``ReadSchema`` and ``PushedFilters`` in the plan).
     """
+    # Jobs that cut lineage need a checkpoint folder; make sure the session has one.
+    ensure_checkpoint_dir(spark, required=False)
     df = spark.read.parquet(table_path(root, name))
     if where is not None:
         df = df.filter(where)
