@@ -324,9 +324,9 @@ totals AS (SELECT u.invoice, CAST(u.untaxed AS DECIMAL(18,2)) AS untaxed,
 
 INVOICE_AMOUNT_CACHE_SQL = _AMOUNTS_SQL + """
 SELECT i.invoice_id,
-  CASE WHEN todo THEN coalesce(t.untaxed, 0) ELSE untaxed_amount_cache END,
-  CASE WHEN todo THEN coalesce(t.tax, 0) ELSE tax_amount_cache END,
-  CASE WHEN todo THEN coalesce(t.total, 0) ELSE total_amount_cache END
+  CASE WHEN todo THEN coalesce(t.untaxed, 0) ELSE untaxed_amount_cache END AS untaxed_amount_cache,
+  CASE WHEN todo THEN coalesce(t.tax, 0) ELSE tax_amount_cache END AS tax_amount_cache,
+  CASE WHEN todo THEN coalesce(t.total, 0) ELSE total_amount_cache END AS total_amount_cache
 FROM (SELECT *, state IN ('posted', 'paid') AND untaxed_amount_cache IS NULL AS todo FROM invoices) i
 LEFT JOIN totals t ON t.invoice = i.invoice_id
 """
@@ -358,8 +358,8 @@ SELECT line_id, coalesce(gross_unit_price, unit_price) AS base_price FROM invoic
 """
 
 INVOICE_LINE_PRICE_ROUND_SQL = """
-SELECT line_id, CAST(round(unit_price, 4) AS DECIMAL(18,4)),
-  CAST(round(gross_unit_price, 4) AS DECIMAL(18,4)) FROM invoice_lines
+SELECT line_id, CAST(round(unit_price, 4) AS DECIMAL(18,4)) AS unit_price,
+  CAST(round(gross_unit_price, 4) AS DECIMAL(18,4)) AS gross_unit_price FROM invoice_lines
 """
 
 DUPLICATE_INVOICE_NUMBERS_SQL = """
@@ -368,7 +368,7 @@ FROM invoices WHERE number IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
 CREDIT_NOTE_SIGN_FLIP_SQL = """
-SELECT l.line_id, CASE WHEN i.invoice_id IS NOT NULL THEN -l.quantity ELSE l.quantity END,
+SELECT l.line_id, CASE WHEN i.invoice_id IS NOT NULL THEN -l.quantity ELSE l.quantity END AS quantity,
   i.invoice_id IS NOT NULL AS flipped
 FROM invoice_lines l LEFT JOIN (SELECT invoice_id FROM invoices WHERE invoice_type = 'in') i
   ON i.invoice_id = l.invoice
@@ -413,6 +413,7 @@ terms AS (SELECT line_id, list_transform(list_filter(d, lambda x: x IS NOT NULL
             THEN rtrim(rtrim(CAST(x * 100 AS VARCHAR), '0'), '.')
             ELSE CAST(x * 100 AS VARCHAR) END) AS terms FROM t)
 SELECT line_id, CASE WHEN len(terms) = 0 THEN NULL ELSE array_to_string(terms, '+') END
+  AS discount_formula
 FROM terms
 """
 

@@ -153,7 +153,7 @@ def nullify_dangling_parties(spark: SparkSession, root: str) -> DataFrame:
 SECOND_CURRENCY_SIGN_FIX_SQL = """
 SELECT line_id, debit, credit,
   CASE WHEN amount_second_currency IS NOT NULL AND sign(amount_second_currency) <> sign(debit - credit)
-       THEN -amount_second_currency ELSE amount_second_currency END,
+       THEN -amount_second_currency ELSE amount_second_currency END AS amount_second_currency,
   coalesce(amount_second_currency IS NOT NULL AND sign(amount_second_currency) <> sign(debit - credit)
            AND amount_second_currency <> 0, false) AS flipped
 FROM move_lines
@@ -169,8 +169,9 @@ FROM (SELECT DISTINCT * FROM move_lines) GROUP BY move HAVING sum(debit) <> sum(
 """
 
 ACCOUNT_BALANCES_SQL = """
-SELECT m.company, m.account, a.code, count(*) AS n_lines, CAST(sum(debit) AS DECIMAL(28,2)),
-  CAST(sum(credit) AS DECIMAL(28,2)), CAST(sum(debit) - sum(credit) AS DECIMAL(28,2))
+SELECT m.company, m.account, a.code, count(*) AS n_lines, CAST(sum(debit) AS DECIMAL(28,2)) AS debit,
+  CAST(sum(credit) AS DECIMAL(28,2)) AS credit,
+  CAST(sum(debit) - sum(credit) AS DECIMAL(28,2)) AS balance
 FROM (SELECT DISTINCT * FROM move_lines WHERE state = 'posted') m
 LEFT JOIN ledger_accounts a ON a.account_id = m.account GROUP BY m.company, m.account, a.code
 """

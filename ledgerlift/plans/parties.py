@@ -167,6 +167,7 @@ WITH n AS (SELECT party_id, tax_identifier, upper(replace(tax_identifier, ' ', '
            FROM parties)
 SELECT party_id, tax_identifier, normalized,
   coalesce(count(*) OVER (PARTITION BY normalized) > 1 AND normalized IS NOT NULL, false)
+    AS collides
 FROM n
 """
 

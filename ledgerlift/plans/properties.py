@@ -256,7 +256,8 @@ WITH p AS (SELECT *, CASE WHEN split_part(res, ',', 1) = 'party.party'
     AND regexp_matches(substr(res, strpos(res, ',') + 1), '^[+-]?[0-9]+$')
     THEN TRY_CAST(substr(res, strpos(res, ',') + 1) AS BIGINT) END AS party
   FROM properties WHERE field_name = 'invoice_discount' AND strpos(res, ',') > 0)
-SELECT party, company, TRY_CAST(replace(arg_max(value_text, prop_id), ',', '') AS DECIMAL(9,4))
+SELECT party, company,
+  TRY_CAST(replace(arg_max(value_text, prop_id), ',', '') AS DECIMAL(9,4)) AS invoice_discount
 FROM p WHERE party IS NOT NULL GROUP BY party, company
 """
 

@@ -45,7 +45,7 @@ def duckdb_rows(root: str, sql: str):
 def assert_same(df, root: str, sql: str):
     cols, expected = duckdb_rows(root, sql)
     got = [tuple(r) for r in df.collect()]
-    assert len(cols) == len(df.columns), (cols, df.columns)
+    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
     g, e = normalize(got), normalize(expected)
     if g != e:
         missing = [r for r in e if r not in set(g)][:5]
