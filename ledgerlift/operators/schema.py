@@ -67,9 +67,13 @@ def text_to_json(df: DataFrame, col: str, valid: Column, parsed: Column
                  ) -> tuple[DataFrame, bool]:
     """Convert ``col`` only if every non-NULL value is valid; returns ``(df, converted)``.
 
+    A column that is absent or no longer text (already converted) is left alone.
+
     ``valid`` and ``parsed`` are expressions over the column; the check is one
     distributed aggregate, and only its single boolean reaches the driver.
     """
+    if col not in df.columns or df.schema[col].dataType.simpleString() != "string":
+        return df, False
     all_valid = df.agg(F.coalesce(F.bool_and(F.coalesce(valid, F.lit(True))),
                                   F.lit(True)).alias("ok")).first()["ok"]
     if not all_valid:

@@ -99,6 +99,24 @@ def web_users(parties: DataFrame, existing: DataFrame | None = None) -> DataFram
         F.col("w.email").alias("email"), "email_normalized", F.col("w.party_id").alias("party"))
 
 
+def import_legacy_users(legacy: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Users to create from a legacy shop's accounts ``(email, password, salt, party)``.
+
+    E-mails are normalised; blanks and e-mails already taken are skipped; a
+    repeated e-mail is imported once, for the lowest party. The stored hash and
+    salt become one ``sha1$<hash>$<salt>`` password text.
+    """
+    rows = legacy.select(normalized_email(F.col("email")).alias("norm"), "party",
+                         F.concat_ws("$", F.lit("sha1"), "password", "salt").alias("password"))
+    rows = rows.filter(F.col("norm").isNotNull() & (F.col("norm") != ""))
+    if existing is not None:
+        taken = existing.select(normalized_email(F.col("email")).alias("norm"))
+        rows = rows.join(taken, "norm", "left_anti")
+    return rows.groupBy(F.col("norm").alias("email")).agg(
+        F.min(F.struct("party", "password")).alias("u")).select(
+        "email", F.col("u.party").alias("party"), F.col("u.password").alias("password"))
+
+
 def web_users_from_parties(spark: SparkSession, root: str,
                            existing_emails: Iterable[str] = ()) -> DataFrame:
     parties = read_table(spark, root, "parties", ["party_id", "email"])

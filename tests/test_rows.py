@@ -86,3 +86,23 @@ def test_schema_operators(spark):
     assert converted
     _, refused = text_to_json(df, "qty", valid, F.col("qty"))
     assert not refused
+
+
+def test_strip_every_text_column_and_skip_converted_json(spark):
+    from ledgerlift.operators.rows import strip_control_chars
+    df = spark.createDataFrame([(1, "a\tb", "c\nd")], "id bigint, x string, y string")
+    assert strip_control_chars(df).first()[1:] == ("ab", "cd")
+    converted = spark.createDataFrame([(1, [1, 2])], "id bigint, v array<int>")
+    assert text_to_json(converted, "v", F.lit(True), F.col("v")) == (converted, False)
+
+
+def test_import_legacy_users(spark):
+    from ledgerlift.plans.parties import import_legacy_users
+    # Made-up accounts and hashes for the test.
+    legacy = spark.createDataFrame([
+        (" Ann@Mail.com ", "h1", "s1", 7), ("ann@mail.com", "h2", "s2", 3),
+        ("", "h3", "s3", 4), (None, "h4", "s4", 5), ("bob@mail.com", "h5", "s5", 6),
+        ("eve@mail.com", "h6", None, 8)], "email string, password string, salt string, party bigint")
+    existing = spark.createDataFrame([("BOB@mail.com",)], "email string")
+    got = sorted(tuple(r) for r in import_legacy_users(legacy, existing).collect())
+    assert got == [("ann@mail.com", 3, "sha1$h2$s2"), ("eve@mail.com", 8, "sha1$h6")]
