@@ -2,36 +2,28 @@
 
 The batch job (``plans.invoices.fill_caches``) computes the caches from the
 complete tables. Here headers and lines arrive in any order and late lines
-must still count, so the job keeps, per invoice, the additive parts of the
-computation in Spark's state store:
+must still count, so the stream keeps, in Spark's state store, the additive
+parts of the computation per invoice:
 
 * the untaxed sum of line amounts, in integer cents;
-* the tax base per distinct tax, in integer cents, with the tax's rate.
-
-The non-additive parts (rounding each tax, choosing which invoices are filled)
-are recomputed from that state whenever an invoice is touched, so the result
-never depends on arrival order. Each micro-batch appends the new version of
-every touched invoice to a Parquet file sink; the sink and the state store
-share one checkpoint, which gives exactly-once output after a restart. The
-current caches are the latest version per invoice.
-
-Per-line work (amounts, tax explosion, rate lookup) runs in the JVM before the
-state operator; Python only merges small per-invoice summaries.
+* the tax base per distinct tax, in integer cents, with the tax's rate;
+* the header (state, company and stored caches).
+
+These are running sums of a built-in streaming aggregation, so every
+micro-batch is combined map-side before its shuffle: an invoice with a third of
+all lines never reaches one task as raw rows. Each micro-batch appends the
+updated sums, tagged with the batch id, to a Parquet folder. A batch replayed
+after a failure writes the same rows again under the same id, which readers
+treat as one. The non-additive parts (rounding each tax, choosing which
+invoices are filled) are applied when the caches are read, from the latest
+sums, so the result never depends on arrival order.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlift.plans.invoices import (CACHE_COLUMNS, INVOICE_AMOUNT_CACHE_SQL, MONEY, line_amount,
                                       tax_rates)
@@ -39,20 +31,11 @@ from ledgerlift.session import fingerprint, scratch_dir
 from ledgerlift.sources.broadcast import broadcast_if_small
 from ledgerlift.sources.tables import read_table, read_table_stream, write_once
 
-# The state function travels with the plan, so Python workers need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Invoice states whose empty caches are filled.
 FILLED_STATES = ("posted", "paid")
-
-STATE_SCHEMA = ("header_seen boolean, doc_state string, company bigint, untaxed_cache string, "
-                "tax_cache string, total_cache string, untaxed_cents bigint, bases string, "
-                "version bigint")
-OUTPUT_SCHEMA = ("invoice_id bigint, company bigint, version bigint, "
-                 "untaxed_amount_cache decimal(18,2), tax_amount_cache decimal(18,2), "
-                 "total_amount_cache decimal(18,2), filled boolean")
-
-_CENT = Decimal("0.01")
+# Decimal types of the batch computation, so both round the same values.
+BASE = "decimal(34,2)"
+RATE = "decimal(20,8)"
 
 
 def header_contributions(invoices: DataFrame) -> DataFrame:
@@ -86,72 +69,20 @@ def line_contributions(lines: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("k.tax").alias("tax"), F.col("rate").cast("decimal(20,8)").alias("rate"), "cents")
 
 
-def _dec(text: str | None) -> Decimal | None:
-    return None if text is None else Decimal(text)
-
-
-def _money(cents: int) -> Decimal:
-    return (Decimal(cents) / 100).quantize(_CENT)
-
-
-def _tax_amount(base_cents: int, rate: str | None) -> Decimal:
-    """base x rate rounded half away from zero to cents; an unknown rate counts as 0."""
-    if rate is None:
-        return Decimal("0.00")
-    with localcontext(Context(prec=80)):
-        return (Decimal(base_cents) / 100 * Decimal(rate)).quantize(_CENT, rounding=ROUND_HALF_UP)
-
-
-def _merge_invoice(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """Fold one invoice's new rows into its state and emit its current caches."""
-    (invoice_id,) = key
-    if state.exists:
-        (header_seen, doc_state, company, untaxed_cache, tax_cache, total_cache,
-         untaxed_cents, bases_json, version) = state.get
-        bases = json.loads(bases_json)
-    else:
-        header_seen, doc_state, company = False, None, None
-        untaxed_cache = tax_cache = total_cache = None
-        untaxed_cents, bases, version = 0, {}, 0
-    for pdf in chunks:
-        # Plain lists: an invoice brings a few dozen rows, where per-call pandas
-        # overhead would dominate; a very large invoice still costs one pass.
-        kinds = pdf["kind"].tolist()
-        cents = pdf["cents"].tolist()
-        taxes = pdf["tax"].tolist()
-        rates = pdf["rate"].tolist()
-        for i, kind in enumerate(kinds):
-            if kind == "u":
-                untaxed_cents += int(cents[i])
-            elif kind == "t":
-                entry = bases.setdefault(str(int(taxes[i])), [0, None])
-                entry[0] += int(cents[i])
-                if rates[i] is not None and not pd.isna(rates[i]):
-                    entry[1] = str(rates[i])
-            else:
-                h = pdf.iloc[i]
-                header_seen = True
-                doc_state = h["doc_state"]
-                company = None if pd.isna(h["company"]) else int(h["company"])
-                untaxed_cache, tax_cache, total_cache = (
-                    None if v is None or pd.isna(v) else str(v)
-                    for v in (h["untaxed_cache"], h["tax_cache"], h["total_cache"]))
-    version += 1
-    state.update((header_seen, doc_state, company, untaxed_cache, tax_cache, total_cache,
-                  untaxed_cents, json.dumps(bases), version))
-    if not header_seen:
-        return
-    filled = doc_state in FILLED_STATES and untaxed_cache is None
-    if filled:
-        untaxed = _money(untaxed_cents)
-        tax = sum((_tax_amount(c, r) for c, r in bases.values()), Decimal("0.00"))
-        values = (untaxed, tax, untaxed + tax)
-    else:
-        values = (_dec(untaxed_cache), _dec(tax_cache), _dec(total_cache))
-    yield pd.DataFrame({"invoice_id": [invoice_id], "company": [company], "version": [version],
-                        "untaxed_amount_cache": [values[0]], "tax_amount_cache": [values[1]],
-                        "total_amount_cache": [values[2]], "filled": [filled]})
+def running_sums(facts: DataFrame) -> DataFrame:
+    """Per ``(invoice, kind, tax)``: summed cents, the tax rate and the header fields."""
+    return facts.groupBy("invoice_id", "kind", "tax").agg(
+        F.sum("cents").alias("cents"),
+        F.max("rate").alias("rate"),
+        F.max(F.struct("doc_state", "company", "untaxed_cache", "tax_cache", "total_cache"))
+        .alias("header"))
+
+
+def _append_batch(sink_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(sink_path))
+    return write
 
 
 def start_cache_stream(invoices: DataFrame, lines: DataFrame, registry: DataFrame,
@@ -161,26 +92,59 @@ def start_cache_stream(invoices: DataFrame, lines: DataFrame, registry: DataFram
 
     ``invoices`` and ``lines`` are streaming DataFrames with the columns of the
     ``invoices`` and ``invoice_lines`` tables; ``registry`` is the static
-    ``model_data`` table holding tax rates. Versions of touched invoices are
-    appended to ``sink_path``; read the current caches with :func:`current_caches`.
+    ``model_data`` table holding tax rates. Updated sums are appended to
+    ``sink_path``; read the current caches with :func:`current_caches`.
     """
     rates = tax_rates(registry)
     facts = header_contributions(invoices).unionByName(line_contributions(lines, rates))
-    merged = facts.groupBy("invoice_id").applyInPandasWithState(
-        _merge_invoice, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (merged.writeStream.format("parquet").outputMode("append")
-              .option("path", sink_path).option("checkpointLocation", checkpoint_path))
+    writer = (running_sums(facts).writeStream.outputMode("update")
+              .foreachBatch(_append_batch(sink_path))
+              .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def current_caches(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Latest version of every invoice written by the stream: invoice id, company, caches."""
-    versions = spark.read.parquet(sink_path)
-    latest = versions.groupBy("invoice_id").agg(F.max_by(
-        F.struct("company", *CACHE_COLUMNS, "filled"), "version").alias("v"))
-    return latest.select("invoice_id", "v.company", *[F.col(f"v.{c}").alias(c)
-                                                      for c in CACHE_COLUMNS], "v.filled")
+    """Every invoice's caches from the latest sums the stream wrote.
+
+    Posted or paid invoices with an empty stored cache get the computed
+    amounts (0 without lines); others keep their stored caches. Columns:
+    invoice id, company, the three caches and ``filled``.
+    """
+    sums = spark.read.parquet(sink_path)
+    latest = sums.groupBy("invoice_id", "kind", "tax").agg(
+        F.max_by(F.struct("cents", "rate", "header"), "batch_id").alias("v"))
+    headers = latest.filter(F.col("kind") == "h").select("invoice_id", "v.header.*")
+    untaxed = latest.filter(F.col("kind") == "u").select(
+        "invoice_id", (F.col("v.cents").cast("decimal(38,0)") / 100).cast(BASE).alias("untaxed"))
+    base = (F.col("v.cents").cast("decimal(38,0)") / 100).cast(BASE)
+    taxed = (latest.filter(F.col("kind") == "t")
+             .select("invoice_id",
+                     F.round(base * F.coalesce(F.col("v.rate").cast(RATE), F.lit(0)), 2)
+                     .alias("tax"))
+             .groupBy("invoice_id").agg(F.sum("tax").alias("tax")))
+    joined = headers.join(untaxed, "invoice_id", "left").join(taxed, "invoice_id", "left")
+    zero = F.lit(0).cast(MONEY)
+    u = F.coalesce(F.col("untaxed").cast(MONEY), zero)
+    t = F.coalesce(F.col("tax").cast(MONEY), zero)
+    filled = F.col("doc_state").isin(*FILLED_STATES) & F.col("untaxed_cache").isNull()
+    return joined.select(
+        "invoice_id", "company",
+        F.when(filled, u).otherwise(F.col("untaxed_cache")).alias("untaxed_amount_cache"),
+        F.when(filled, t).otherwise(F.col("tax_cache")).alias("tax_amount_cache"),
+        F.when(filled, (u + t).cast(MONEY)).otherwise(F.col("total_cache"))
+        .alias("total_amount_cache"),
+        filled.alias("filled"))
+
+
+def snapshot_caches(spark: SparkSession, sink_path: str, folder: str) -> str:
+    """Write the current caches (latest sums per invoice, reduced) once under ``folder``.
+
+    The sink keeps every update a micro-batch wrote; readers of a long-running
+    stream can read this compact copy instead of reducing all updates again.
+    """
+    path, _ = write_once(spark, current_caches(spark, sink_path), folder)
+    return path
 
 
 def invoice_cache_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +153,7 @@ def invoice_cache_stream(spark: SparkSession, root: str) -> DataFrame:
     Progress lives under the session's checkpoint folder, so a second run
     resumes, finds nothing new and returns the same caches.
     """
-    base = scratch_dir(spark, f"invoice_cache_stream/v1-{fingerprint(root)}")
+    base = scratch_dir(spark, f"invoice_cache_stream/v2-{fingerprint(root)}")
     query = start_cache_stream(
         read_table_stream(spark, root, "invoices"),
         read_table_stream(spark, root, "invoice_lines"),
@@ -201,13 +165,3 @@ def invoice_cache_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # The stream's final state is the batch result: the same statement states both.
 INVOICE_CACHE_STREAM_SQL = INVOICE_AMOUNT_CACHE_SQL
-
-
-def snapshot_caches(spark: SparkSession, sink_path: str, folder: str) -> str:
-    """Write the current caches (latest version per invoice) once under ``folder``.
-
-    The sink keeps every version a micro-batch wrote; readers of a long-running
-    stream can read this compact copy instead of reducing all versions again.
-    """
-    path, _ = write_once(spark, current_caches(spark, sink_path), folder)
-    return path
