@@ -100,3 +100,26 @@ def test_stop_in_the_middle_and_resume(spark):
     q = start({"availableNow": True})
     q.awaitTermination()
     assert _rows(current_caches(spark, sink)) == expected
+
+
+def test_replayed_batch_counts_once(spark):
+    """A micro-batch written twice (a replay after a crash) reads as written once."""
+    root = data_root("odd")
+    invoices = read_table(spark, root, "invoices")
+    lines = read_table(spark, root, "invoice_lines")
+    registry = read_table(spark, root, "model_data")
+    work = tempfile.mkdtemp(prefix="cache-stream-replay-")
+    inv_in, lines_in = os.path.join(work, "invoices"), os.path.join(work, "lines")
+    os.makedirs(inv_in)
+    os.makedirs(lines_in)
+    _drop_file(invoices, inv_in, "i.parquet")
+    _drop_file(lines, lines_in, "l.parquet")
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    q = start_cache_stream(spark.readStream.schema(invoices.schema).parquet(inv_in),
+                           spark.readStream.schema(lines.schema).parquet(lines_in),
+                           registry, sink, ckpt)
+    q.awaitTermination()
+    once = _rows(current_caches(spark, sink))
+    spark.read.parquet(sink).write.mode("append").parquet(sink)
+    assert _rows(current_caches(spark, sink)) == once
+    assert once == _rows(fill_caches(invoices, lines, registry))
