@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
 from ledgerlift.operators.dedup import connected_components
