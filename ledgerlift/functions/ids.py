@@ -44,29 +44,3 @@ def sequential_ids(df: DataFrame, order: Sequence[Column | str], start: int | Co
                 .withColumn(id_col, (start_col + F.coalesce(F.col("_offset"), F.lit(0))
                                      + F.col("_local") - 1).cast("bigint")))
     return numbered.drop("_part", "_local", "_offset")
-
-
-def grouped_exclusive_sum(df: DataFrame, group: Sequence[str], order: str, value: str,
-                          out_col: str, bucket_width: int = 1 << 16) -> DataFrame:
-    """Add the sum of ``value`` over earlier rows of the same group (by integer ``order``).
-
-    ``order`` must be a unique integer within the group. Rows are first summed
-    inside buckets of ``bucket_width`` consecutive order values, so a group
-    holding a large share of all rows is spread over many tasks; only the
-    bucket totals (one row per bucket) are ranked per group.
-    """
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).alias("_bucket")
-    with_bucket = df.withColumn("_bucket", bucket)
-    keys = list(group) + ["_bucket"]
-    inside = F.sum(value).over(
-        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    totals = with_bucket.groupBy(*keys).agg(F.sum(value).alias("_bucket_sum"))
-    before = totals.select(
-        *keys,
-        F.sum("_bucket_sum").over(
-            Window.partitionBy(*group).orderBy("_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    out = (with_bucket.withColumn("_inside", inside)
-           .join(before, keys, "left")
-           .withColumn(out_col, F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0))))
-    return out.drop("_bucket", "_inside", "_before")

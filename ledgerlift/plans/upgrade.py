@@ -43,7 +43,8 @@ from ledgerlift.plans.properties import PROPERTY_COLUMNS, dead_property_rules
 from ledgerlift.plans.registry import (DEFAULT_DROP_KEYS, DEFAULT_RULES, DEFAULT_SET_VALUES,
                                        patch_pairs)
 from ledgerlift.session import fingerprint, scratch_dir
-from ledgerlift.sources.tables import hadoop_fs, finished_copy, read_table, read_tables, write_once
+from ledgerlift.sources.tables import (finished_copy, hadoop_fs, read_table, read_tables,
+                                       write_once)
 
 # Tables copied to the backup location before any step changes them.
 SNAPSHOT_TABLES = ("invoices", "invoice_lines", "move_lines", "properties", "ledger_accounts")

@@ -48,14 +48,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
                            properties=dict(properties or {}))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """``(Hadoop path, its file system)`` for listing and globbing output folders."""
     jvm = spark.sparkContext._jvm
