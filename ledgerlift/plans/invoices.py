@@ -14,6 +14,7 @@ from ledgerlift.operators.rows import discount_formula, nullify_values
 from ledgerlift.operators.schema import add_columns, cast_columns, drop_columns, rename_columns
 from ledgerlift.plans.registry import (TAX_SUCCESSORS_CTE_SQL, single_successors,
                                        successor_mapping)
+from ledgerlift.sources.broadcast import broadcast_if_small
 from ledgerlift.sources.tables import read_table
 
 CACHE_COLUMNS = ["untaxed_amount_cache", "tax_amount_cache", "total_amount_cache"]
@@ -37,21 +38,31 @@ def line_amount(quantity: Column, unit_price: Column) -> Column:
 
 
 def computed_totals(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """``(invoice, untaxed, tax, total)`` computed from the lines and tax rates."""
-    amounts = lines.select("invoice", "taxes",
-                           line_amount(F.col("quantity"), F.col("unit_price")).alias("amount"))
-    untaxed = amounts.groupBy("invoice").agg(F.sum("amount").alias("untaxed"))
-    bases = (amounts.select("invoice", "amount",
-                            F.explode(F.array_distinct("taxes")).alias("tax"))
-             .groupBy("invoice", "tax").agg(F.sum("amount").alias("base")))
-    taxed = (bases.join(tax_rates(registry), "tax", "left")
-             .select("invoice", F.round(F.col("base") * F.coalesce("rate", F.lit(0)), 2)
-                     .alias("tax_amount"))
-             .groupBy("invoice").agg(F.sum("tax_amount").alias("tax")))
-    return (untaxed.join(taxed, "invoice", "left")
-            .select("invoice", F.col("untaxed").cast(MONEY).alias("untaxed"),
-                    F.coalesce("tax", F.lit(0)).cast(MONEY).alias("tax"),
-                    (F.col("untaxed") + F.coalesce("tax", F.lit(0))).cast(MONEY).alias("total")))
+    """``(invoice, untaxed, tax, total)`` computed from the lines and tax rates.
+
+    The line table is read once: every line contributes its amount to an
+    untaxed row and to one row per distinct tax it lists, and one grouped sum
+    (combined map-side) gives both the untaxed totals and the tax bases.
+    """
+    amount = line_amount(F.col("quantity"), F.col("unit_price"))
+    parts = F.concat(
+        F.array(F.struct(F.lit(True).alias("untaxed"), F.lit(None).cast("bigint").alias("tax"))),
+        F.transform(F.array_distinct("taxes"),
+                    lambda t: F.struct(F.lit(False).alias("untaxed"), t.alias("tax"))))
+    sums = (lines.select("invoice", amount.alias("amount"), F.explode(parts).alias("p"))
+            .groupBy("invoice", F.col("p.untaxed").alias("untaxed_part"),
+                     F.col("p.tax").alias("tax"))
+            .agg(F.sum("amount").alias("amount")))
+    rated = sums.join(broadcast_if_small(tax_rates(registry)), "tax", "left")
+    # One chain from the scan to the totals (no branches), so the lines are read once.
+    totals = rated.groupBy("invoice").agg(
+        F.sum(F.when(F.col("untaxed_part"), F.col("amount"))).alias("untaxed"),
+        F.sum(F.when(~F.col("untaxed_part"),
+                     F.round(F.col("amount") * F.coalesce("rate", F.lit(0)), 2))).alias("tax"))
+    return totals.select(
+        "invoice", F.col("untaxed").cast(MONEY).alias("untaxed"),
+        F.coalesce("tax", F.lit(0)).cast(MONEY).alias("tax"),
+        (F.col("untaxed") + F.coalesce("tax", F.lit(0))).cast(MONEY).alias("total"))
 
 
 def fill_caches(invoices: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
