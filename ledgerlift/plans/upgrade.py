@@ -455,12 +455,18 @@ def run_upgrade(spark: SparkSession, root: str, target: str,
     """Upgrade the extract at ``root`` into ``target``: steps, publish, checks; the report.
 
     Calling again with the same ``target`` resumes: finished steps and
-    published tables are read, not recomputed.
+    published tables are read, not recomputed. The report of every call is
+    also written under ``target/run_reports``.
     """
     tables = read_tables(spark, root, DATABASE_TABLES)
     current, step_report = run_steps(spark, tables, steps or upgrade_steps(), target)
     published, publish_report = publish(spark, current, target)
-    return _union([step_report, publish_report, check_report(published)])
+    report = _union([step_report, publish_report, check_report(published)])
+    # Each call keeps its own report next to the database it describes.
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{target}/run_reports/{stamp}-{uuid.uuid4().hex[:8]}"
+    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_folder(spark: SparkSession, kind: str, root: str) -> str:
