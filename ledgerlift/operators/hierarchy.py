@@ -18,7 +18,10 @@ def root_paths(df: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_
     Each level is checkpointed as soon as it is computed, so the emptiness test
     and the next round read it instead of recomputing every level above it.
     """
-    nodes = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
+    # The edges are materialised once: every level joins them again, and their
+    # lineage (often the output of earlier joins) should not be recomputed per level.
+    nodes = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")) \
+        .checkpoint(eager=True)
     frontier = nodes.filter(F.col("parent").isNull()).select(
         "id", F.array("id").alias("path"), F.lit(0).alias("depth")).checkpoint(eager=True)
     levels = [frontier]

@@ -192,8 +192,10 @@ def _bank_number_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _merge_bank_accounts(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     survivors = account_survivors(t["bank_numbers"]).checkpoint(eager=True)
-    owners = repoint_owners(t["bank_owners"], survivors)
-    numbers = dangling_numbers_removed(repair_numbers(t["bank_numbers"], survivors), owners)
+    # Both results feed two outputs each; materialise them once.
+    owners = repoint_owners(t["bank_owners"], survivors).checkpoint(eager=True)
+    numbers = dangling_numbers_removed(repair_numbers(t["bank_numbers"], survivors),
+                                       owners).checkpoint(eager=True)
     return {"bank_numbers": numbers, "bank_owners": owners, "report_bank_survivors": survivors,
             "report_bank_number_changes": _bank_number_changes(t["bank_numbers"], numbers)}
 
@@ -255,7 +257,9 @@ def _cascade_cancelled(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def _add_chart_accounts(t: Mapping[str, DataFrame]) -> DataFrame:
     accounts = t["ledger_accounts"]
     new = new_chart_accounts(t["companies"], accounts, t["account_templates"])
-    return accounts.unionByName(new.drop("parent_template"), allowMissingColumns=True)
+    # The renumbering reads the grown chart several times; materialise it once.
+    return accounts.unionByName(new.drop("parent_template"),
+                                allowMissingColumns=True).checkpoint(eager=True)
 
 
 def _fill_caches_with_report(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
