@@ -1,0 +1,2 @@
+"""Reading and writing tables: batch and streaming reads, write-once copies and
+size-checked broadcast hints."""

@@ -1,0 +1 @@
+"""Jobs that keep results current while rows arrive as streams."""
