@@ -85,7 +85,8 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parq
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    return target, True
+    # The copy is always the earliest finished attempt, named as readers see it.
+    return finished_copy(spark, folder) or target, True
 
 
 def snapshot_table(spark: SparkSession, df: DataFrame, folder: str) -> tuple[str, bool]:
