@@ -29,7 +29,7 @@ from ledgerlift.session import ensure_checkpoint_dir
 from ledgerlift.sources.tables import read_table
 
 LENGTH = 200
-ANCHOR = 64
+ANCHOR = 48
 BLOCK = 1 << 20
 SHARD_BYTES = 2 << 20
 SHARD_SEGMENTS = 8192
@@ -307,10 +307,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     elsewhere too, for ``docs`` with ``doc``, ``print`` (a hash of the text) and ``text``."""
     spark = docs.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/segments-{uuid.uuid4().hex}"
-    _segments(docs, length, anchor).write.parquet(f"{folder}/all")
+    _segments(docs, length, anchor).write.option("compression", "zstd").parquet(f"{folder}/all")
     segments = spark.read.parquet(f"{folder}/all")
     again = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    segments.join(again, "anchor").write.parquet(f"{folder}/shared")
+    segments.join(again, "anchor").write.option("compression", "zstd").parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     kinds = shared.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE, "first", "last")).alias("one")).checkpoint(eager=True)
