@@ -40,6 +40,19 @@ def _byte_letters() -> dict[str, int]:
     return {**{chr(b): b for b in printable}, **{chr(256 + k): b for k, b in enumerate(rest)}}
 
 
+def read_vocabulary(path: str) -> tuple[list[tuple[int, int, int]], dict[int, bytes], dict[str, int]]:
+    """Merges (left, right and merged id), the bytes of every id, and special tokens of a
+    byte-level BPE vocabulary in the JSON form of the tokenizers library."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, letter = spec["model"], _byte_letters()
+    vocab = model["vocab"]
+    pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    return ([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs],
+            {i: bytes(letter[c] for c in t) for t, i in vocab.items() if t not in specials}, specials)
+
+
 class TokenAutomaton:
     """Encoder and decoder of one vocabulary, built from its merges."""
 
@@ -76,15 +89,8 @@ class TokenAutomaton:
 
     @classmethod
     def from_file(cls, path: str) -> TokenAutomaton:
-        """Read a byte-level BPE vocabulary in the JSON form of the tokenizers library."""
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model, letter = spec["model"], _byte_letters()
-        vocab = model["vocab"]
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
-        specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        labels = {i: bytes(letter[c] for c in t) for t, i in vocab.items() if t not in specials}
+        """Compile the vocabulary file at ``path`` (see :func:`read_vocabulary`)."""
+        merges, labels, specials = read_vocabulary(path)
         automaton = cls(merges, labels, specials)
         labels.update((i, t.encode()) for t, i in specials.items())
         return automaton

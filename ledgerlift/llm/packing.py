@@ -12,20 +12,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.bpe import automaton, default_vocabulary
+from ledgerlift.llm.bpe import WORDS, default_vocabulary, read_vocabulary
 from ledgerlift.sources.tables import read_table
 
 WAITING = 256
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+@lru_cache(maxsize=1)
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
+    """Encoder of a byte-level vocabulary file, once per Python worker. Ids follow the
+    order of the merges, so they serve as ranks."""
+    _, labels, specials = read_vocabulary(vocabulary)
+    return tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, special_tokens=specials,
+                             mergeable_ranks={label: token for token, label in labels.items()})
+
+
 @dataclass(frozen=True)
 class Limits:
     """Room of one sequence. Defaults suit plain documents, where every token bears loss."""
@@ -142,9 +153,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
     start = F.coalesce(F.col(loss_from), F.lit(0)) if loss_from else F.lit(0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, packer = automaton(vocabulary), Packer(limits)
+        coder, packer = _encoding(vocabulary), Packer(limits)
         sequence = TaskContext.get().partitionId() << 40
-        end = np.array([end_id], "<u4")
 
         def rows(sequences: Iterator[list[Piece]]) -> Iterator[tuple]:
             nonlocal sequence
@@ -165,7 +175,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
         for batch in batches:
             found = []
             for doc_id, text, first in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                found += rows(packer.add(doc_id, np.concatenate([coder.encode(text), end]), first))
+                found += rows(packer.add(doc_id, np.array([*coder.encode(text or "", allowed_special="all"), end_id], "<u4"), first))
                 if len(found) >= 4096:
                     yield batch_of(found)
                     found = []
