@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An id part counts as an integer when it is an optional sign and digits, with
 # no surrounding space; anything else ('None', '', ' 5') is junk.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

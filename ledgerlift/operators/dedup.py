@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.components import component_labels
+
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], where: Column | None = None,
                    count_col: str = "n_rows") -> DataFrame:
@@ -48,38 +50,18 @@ def demote_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
                                for c, v in assignments.items()}).select(*df.columns)
 
 
-def connected_components(edges: DataFrame, node: str, via: str,
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Group nodes that share a ``via`` value, transitively.
 
-    Returns ``(node, component)`` where the component is the lowest node id of
-    the group. Labels are propagated node -> via -> node with grouped minima,
-    and each round also jumps to the label of the label, so chains collapse in
-    a logarithmic number of rounds. Every round's labels are checkpointed,
-    which cuts the lineage and lets a lost executor recompute one round only.
-    Labels never grow, so the round changed nothing exactly when the sum of
-    labels stayed the same: one aggregate over the checkpoint, no join.
+    Returns ``(node, component)`` where the component is the lowest node id of the
+    group. Every node is linked to the lowest node of each value it has, so a value
+    shared by many nodes gives one link each.
     """
     links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("c", F.col("n"))
-    total = labels.agg(F.sum(F.col("c").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_iterations):
-        via_min = links.join(labels, "n").groupBy("v").agg(F.min("c").alias("vc"))
-        proposed = (links.join(via_min, "v").groupBy("n").agg(F.min("vc").alias("pc")))
-        stepped = labels.join(proposed, "n", "left").select(
-            "n", F.least("c", F.coalesce("pc", "c")).alias("c"))
-        jump = stepped.select(F.col("n").alias("jn"), F.col("c").alias("jc"))
-        new = stepped.join(jump, F.col("c") == F.col("jn"), "left").select(
-            "n", F.least("c", F.coalesce("jc", "c")).alias("c")).checkpoint(eager=True)
-        new_total = new.agg(F.sum(F.col("c").cast("decimal(38,0)"))).first()[0]
-        labels = new
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    lowest = links.filter(F.col("v").isNotNull()).groupBy("v").agg(F.min("n").alias("low"))
+    labels = component_labels(links.join(lowest, "v"), "n", "low")
+    return links.select("n").distinct().join(labels, F.col("n") == F.col("node"), "left").select(
+        F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
 
 
 def survivor_map(rows: DataFrame, key: str, entity: str, order: Sequence[Column]
@@ -104,11 +86,12 @@ def survivor_map(rows: DataFrame, key: str, entity: str, order: Sequence[Column]
 def remap_keys(df: DataFrame, cols: Sequence[str], mapping: DataFrame, old: str, new: str,
                scope: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Replace old ids by new ones in ``cols``; ``scope`` adds (df column, mapping column)
-    pairs that must also match, such as the company."""
+    pairs that must also match, such as the company. An old id listed more than once takes
+    the lowest new one."""
     out = df
     for col in cols:
-        m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new"),
-                           *[F.col(mc).alias(f"_s_{dc}") for dc, mc in scope])
+        scoped = [F.col(mc).alias(f"_s_{dc}") for dc, mc in scope]
+        m = mapping.groupBy(F.col(old).alias("_old"), *scoped).agg(F.min(new).alias("_new"))
         cond = F.col(col) == F.col("_old")
         for dc, _ in scope:
             cond = cond & F.col(dc).eqNullSafe(F.col(f"_s_{dc}"))

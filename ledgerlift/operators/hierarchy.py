@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
 
 
-def root_paths(df: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000
-               ) -> DataFrame:
+def root_paths(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """``(id, path, depth)`` for every row reachable from a root (NULL parent).
 
     ``path`` lists the ids from the root down to the row. The forest is walked
@@ -26,7 +27,7 @@ def root_paths(df: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_
         "id", F.array("id").alias("path"), F.lit(0).alias("depth")).checkpoint(eager=True)
     levels = [frontier]
     children = nodes.filter(F.col("parent").isNotNull())
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         nxt = (children.join(frontier.select(F.col("id").alias("parent"), "path"), "parent")
                .select("id", F.concat("path", F.array("id")).alias("path"),
                        F.lit(depth).alias("depth"))).checkpoint(eager=True)
@@ -62,8 +63,7 @@ def nested_set(df: DataFrame, id_col: str = "id", parent_col: str = "parent") ->
     return out
 
 
-def cycle_members(df: DataFrame, id_col: str, parent_col: str, max_rounds: int = 100_000
-                  ) -> DataFrame:
+def cycle_members(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Ids on a parent cycle: rows with no child are pruned until none is left to prune.
 
     Every row of a tree (or of a branch hanging under a cycle) is eventually a
@@ -73,7 +73,7 @@ def cycle_members(df: DataFrame, id_col: str, parent_col: str, max_rounds: int =
     live = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")) \
         .checkpoint(eager=True)
     size = live.count()
-    for _ in range(max_rounds):
+    while True:
         named = live.select(F.col("parent").alias("id")).filter(F.col("id").isNotNull()).distinct()
         nxt = live.join(named, "id", "left_semi").checkpoint(eager=True)
         n = nxt.count()

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.rows import is_true
-from ledgerlift.sources.broadcast import broadcast_if_small
 
 
 def _on(left_keys: Sequence[str], right_keys: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -41,11 +40,14 @@ def update_from(df: DataFrame, source: DataFrame, on: Mapping[str, str],
     """UPDATE df FROM source: matched rows take values from ``source``; others stay.
 
     ``on`` maps df columns to source columns. ``assignments`` maps a df column
-    to a source column name or an expression over ``src.<col>``. Several
+    to a source column name or an expression over the source columns, which are named
+    ``src_<col>`` there. Several
     matches are reduced to the first by ``order`` (lowest source row otherwise).
     """
     src_keys = list(on.values())
     needed = {v for v in assignments.values() if isinstance(v, str)}
+    if any(not isinstance(v, str) for v in assignments.values()):
+        needed = set(source.columns)
     # Order expressions are evaluated before the projection, so they may use any
     # source column, not only the assigned ones.
     ranks = [o.alias(f"_rank{i}") for i, o in enumerate(order or [])]
@@ -167,10 +169,9 @@ def expand_per_tenant(df: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per record and tenant.
 
     The result is the product of both inputs by definition (a per-company
-    setting for every record). The tenant side is broadcast only after its
-    size is checked; otherwise Spark picks the join strategy.
+    setting for every record). Spark broadcasts a side that is under its size limit.
     """
-    return df.join(broadcast_if_small(tenants), how="cross")
+    return df.join(tenants, how="cross")
 
 
 def resolve_external_ids(df: DataFrame, registry: DataFrame, module_col: str, name_col: str,
@@ -221,7 +222,8 @@ def cascade_delete(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roo
         start = start.join(protected.toDF("row_id"), "row_id", "left_anti")
     dead = {root: start.distinct().checkpoint(eager=True)}
     sizes = {root: dead[root].count()}
-    for _ in range(len(edges) + 1):
+    grew = True
+    while grew:
         grew = False
         for child, column, parent in edges:
             if parent not in dead:
@@ -235,8 +237,6 @@ def cascade_delete(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roo
             if child not in dead or n > sizes[child]:
                 grew = True
             dead[child], sizes[child] = merged, n
-        if not grew:
-            break
     remaining = {name: (df.join(dead[name].withColumnRenamed("row_id", keys[name]), keys[name],
                                 "left_anti") if name in dead else df)
                  for name, df in tables.items()}

@@ -81,7 +81,7 @@ def template_key(width: int) -> F.Column:
     n = F.char_length(code)
     padded = F.when(F.instr(code, "%") > 0,
                     F.replace(code, F.lit("%"), F.repeat(F.lit("0"), F.lit(width) - n + 1))
-                    ).otherwise(F.rpad(code, width, "0"))
+                    ).when(n < width, F.rpad(code, width, "0")).otherwise(code)
     return F.when(F.col("kind") == "view", code).otherwise(padded)
 
 
@@ -325,7 +325,7 @@ FROM account_templates a LEFT JOIN cand c USING (template_id)
 ACCOUNT_TEMPLATE_LINKS_SQL = """
 WITH keys AS (SELECT CASE WHEN kind = 'view' THEN code
                           WHEN contains(code, '%') THEN replace(code, '%', repeat('0', 8 - length(code) + 1))
-                          ELSE rpad(code, 8, '0') END AS key, min(template_id) AS tid
+                          WHEN length(code) < 8 THEN rpad(code, 8, '0') ELSE code END AS key, min(template_id) AS tid
               FROM account_templates WHERE code IS NOT NULL GROUP BY 1),
 u AS (SELECT * FROM ledger_accounts WHERE template IS NULL),
 p1 AS (SELECT min(u.account_id) AS account_id, arg_min(k.tid, u.account_id) AS tid

@@ -14,7 +14,6 @@ from ledgerlift.operators.rows import discount_formula, nullify_values
 from ledgerlift.operators.schema import add_columns, cast_columns, drop_columns, rename_columns
 from ledgerlift.plans.registry import (TAX_SUCCESSORS_CTE_SQL, single_successors,
                                        successor_mapping)
-from ledgerlift.sources.broadcast import broadcast_if_small
 from ledgerlift.sources.tables import read_table
 
 CACHE_COLUMNS = ["untaxed_amount_cache", "tax_amount_cache", "total_amount_cache"]
@@ -25,7 +24,7 @@ PRICE = "decimal(18,4)"
 def tax_rates(registry: DataFrame) -> DataFrame:
     """``(tax, rate)`` from the ``"rate"`` pair of each ``account.tax`` registry record."""
     pairs = F.from_json("fs_values", "array<array<string>>")
-    rate = F.filter(pairs, lambda p: p[0] == "rate")[0][1]
+    rate = F.get(F.get(F.filter(pairs, lambda p: F.get(p, 0) == "rate"), 0), 1)
     taxes = registry.filter(F.col("model") == "account.tax").select(
         F.col("db_id").alias("tax"), rate.try_cast("decimal(20,8)").alias("rate"))
     return taxes.groupBy("tax").agg(F.max("rate").alias("rate"))
@@ -53,7 +52,7 @@ def computed_totals(lines: DataFrame, registry: DataFrame) -> DataFrame:
             .groupBy("invoice", F.col("p.untaxed").alias("untaxed_part"),
                      F.col("p.tax").alias("tax"))
             .agg(F.sum("amount").alias("amount")))
-    rated = sums.join(broadcast_if_small(tax_rates(registry)), "tax", "left")
+    rated = sums.join(tax_rates(registry), "tax", "left")
     # One chain from the scan to the totals (no branches), so the lines are read once.
     totals = rated.groupBy("invoice").agg(
         F.sum(F.when(F.col("untaxed_part"), F.col("amount"))).alias("untaxed"),
@@ -163,42 +162,30 @@ def replace_members(df: DataFrame, col: str, mapping: Mapping[int, int]) -> Data
 
 def invoice_line_tax_replace(spark: SparkSession, root: str,
                              mapping: Mapping[int, int] | None = None) -> DataFrame:
-    """Replace taxes by successors; by default the successor of each compound tax of the
-    registry is its first part that resolves to a tax."""
+    """Replace taxes by successors; by default taxes whose name has one part, by the tax
+    that the part names (a compound tax has several successors, see the tax links)."""
     lines = read_table(spark, root, "invoice_lines", ["line_id", "taxes"])
     if mapping is None:
         registry = read_table(spark, root, "model_data")
-        pairs = single_successors(registry).limit(MAX_LITERAL_MAPPING + 1).collect()
-        if len(pairs) > MAX_LITERAL_MAPPING:
-            return replace_members_by_join(lines, "line_id", "taxes", single_successors(registry))
-        mapping = {r["old_tax"]: r["new_tax"] for r in pairs}
+        return replace_members_by_join(lines, "line_id", "taxes", single_successors(registry))
     return replace_members(lines, "taxes", mapping).select("line_id", "taxes", "changed")
 
 
-# Largest old-to-new mapping inlined into the plan as a literal map; a larger one
-# is joined instead.
-MAX_LITERAL_MAPPING = 10_000
-
-
 def replace_members_by_join(df: DataFrame, key: str, col: str, mapping: DataFrame
                             ) -> DataFrame:
-    """``replace_members`` for a mapping ``(old_tax, new_tax)`` too large to inline.
+    """``replace_members`` for a mapping table ``(old_tax, new_tax)``.
 
-    Members are exploded with their position, mapped through a join, then put
-    back in order per row; only rows holding a mapped member change.
+    Only rows that hold a mapped member are regrouped: each gets a map from position to
+    new member, and its array is rewritten in place.
     """
     m = mapping.select(F.col("old_tax").alias("_old"), F.col("new_tax").alias("_new"))
-    members = df.select(key, F.posexplode(col).alias("_pos", "_m"))
-    mapped = members.join(m, F.col("_m") == F.col("_old"), "left")
-    rebuilt = mapped.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_new", "_m").alias("v"))))
-        .alias("_items"),
-        F.max(F.col("_new").isNotNull()).alias("_hit"))
-    out = df.join(rebuilt, key, "left")
-    changed = F.coalesce(F.col("_hit"), F.lit(False))
-    swapped = F.array_distinct(F.transform("_items", lambda e: e["v"]))
-    return out.select(key, F.when(changed, swapped).otherwise(F.col(col)).alias(col),
-                      changed.alias("changed"))
+    swaps = (df.select(key, F.posexplode(col).alias("_pos", "_m")).join(m, F.col("_m") == F.col("_old"))
+             .groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("_pos", "_new"))).alias("_swaps")))
+    changed = F.col("_swaps").isNotNull()
+    swapped = F.array_distinct(F.transform(
+        F.col(col), lambda x, i: F.coalesce(F.try_element_at("_swaps", i), x)))
+    return df.join(swaps, key, "left").select(
+        key, F.when(changed, swapped).otherwise(F.col(col)).alias(col), changed.alias("changed"))
 
 
 def duplicate_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -454,8 +441,7 @@ SELECT l.line, s.new_tax FROM links l JOIN successors s ON s.old_tax = l.tax
 """
 
 INVOICE_LINE_TAX_REPLACE_SQL = TAX_SUCCESSORS_CTE_SQL + """
-, single AS (SELECT old_tax, arg_min(new_tax, position) AS new_tax FROM successors
-             GROUP BY old_tax),
+, single AS (SELECT old_tax, new_tax FROM successors WHERE NOT contains(old_fs_id, '+')),
 e AS (SELECT line_id, unnest(range(len(taxes))) AS pos, unnest(taxes) AS t FROM invoice_lines),
 m AS (SELECT e.line_id, e.pos, coalesce(s.new_tax, e.t) AS v, s.new_tax IS NOT NULL AS hit
       FROM e LEFT JOIN single s ON s.old_tax = e.t),

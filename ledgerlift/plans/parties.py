@@ -14,7 +14,7 @@ from ledgerlift.functions.text import FORBIDDEN_CHARS, compact_code
 from ledgerlift.operators.rows import recode_values
 from ledgerlift.sources.tables import read_table, reload_table
 
-BLANK = r"^\s*$"
+BLANK = r"(?U)\A\s*\z"
 EXAMPLES = 20
 
 

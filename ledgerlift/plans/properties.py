@@ -192,7 +192,9 @@ def effective_accounts(parties: DataFrame, companies: DataFrame, props: DataFram
     """
     fields = {"account_receivable": value_record(F.col("value_text"), ACCOUNT),
               "account_payable": value_record(F.col("value_text"), ACCOUNT)}
-    rel = props.filter(F.col("field_name").isin(list(fields)))
+    # A newer row without an account does not hide an older one that has it.
+    rel = props.filter(F.col("field_name").isin(list(fields))
+                       & value_record(F.col("value_text"), ACCOUNT).isNotNull())
     defaults = latest_per_field(rel.filter(F.col("res").isNull()), ["company"], fields)
     own_d = defaults.filter(F.col("company").isNotNull())
     shared_d = defaults.filter(F.col("company").isNull()).select(

@@ -98,13 +98,8 @@ def strip_suffixes(part: Column, suffixes: Sequence[str] = tuple(TAX_PART_SUFFIX
     return out
 
 
-def successor_mapping(registry: DataFrame) -> DataFrame:
-    """``(old_tax, old_fs_id, position, part, new_tax)`` for compound or suffixed taxes.
-
-    A name such as ``vat_rec_21+vat_ex_21_child`` is split at '+', each part loses
-    an anchored suffix, and each part resolves to the tax registered under that
-    name, preferring the same module, then the lowest id.
-    """
+def _tax_parts(registry: DataFrame) -> DataFrame:
+    """Every part of the compound or suffixed tax names, with the tax it names if any."""
     taxes = registry.filter(F.col("model") == TAX).select(
         "module", "fs_id", F.col("db_id").alias("tax"))
     old = taxes.filter(F.col("fs_id").contains("+") | F.col("fs_id").endswith("_child")
@@ -115,11 +110,34 @@ def successor_mapping(registry: DataFrame) -> DataFrame:
     parts = parts.withColumn("part", strip_suffixes(F.col("raw_part")))
     cand = taxes.select(F.col("fs_id").alias("part"), F.col("module").alias("cand_module"),
                         F.col("tax").alias("cand_tax"))
-    resolved = (parts.join(cand, "part")
-                .groupBy("old_tax", "old_fs_id", "position", "part")
-                .agg(F.min(F.struct((F.col("cand_module") != F.col("old_module")).alias("o"),
-                                    F.col("cand_tax")))["cand_tax"].alias("new_tax")))
-    return resolved.filter(F.col("new_tax") != F.col("old_tax"))
+    return (parts.join(cand, "part", "left")
+            .groupBy("old_tax", "old_fs_id", "position", "part")
+            .agg(F.min(F.when(F.col("cand_tax").isNotNull(), F.struct(
+                (F.col("cand_module") != F.col("old_module")).alias("o"), F.col("cand_tax"))))["cand_tax"]
+                .alias("new_tax")))
+
+
+def successor_mapping(registry: DataFrame) -> DataFrame:
+    """``(old_tax, old_fs_id, position, part, new_tax)`` for compound or suffixed taxes.
+
+    A name such as ``vat_rec_21+vat_ex_21_child`` is split at '+', each part loses
+    an anchored suffix, and each part resolves to the tax registered under that
+    name, preferring the same module, then the lowest id. A tax is replaced only if
+    all its parts resolve; otherwise a part of what it charges would be lost.
+    """
+    parts = _tax_parts(registry)
+    partial = parts.filter(F.col("new_tax").isNull()).select("old_tax", "old_fs_id").distinct()
+    return parts.join(partial, ["old_tax", "old_fs_id"], "left_anti").filter(F.col("new_tax") != F.col("old_tax"))
+
+
+def unresolved_parts(registry: DataFrame) -> DataFrame:
+    """``(old_tax, old_fs_id, position, part)``: name parts that no registered tax has."""
+    return _tax_parts(registry).filter(F.col("new_tax").isNull()).drop("new_tax")
+
+
+def unresolved_tax_parts(spark: SparkSession, root: str) -> DataFrame:
+    """What keeps compound or suffixed taxes from being replaced."""
+    return unresolved_parts(read_table(spark, root, "model_data", ["module", "fs_id", "model", "db_id"]))
 
 
 def tax_successor_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -128,9 +146,9 @@ def tax_successor_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 
 def single_successors(registry: DataFrame) -> DataFrame:
-    """``(old_tax, new_tax)``: the successor of the first part that resolves."""
-    return (successor_mapping(registry).groupBy("old_tax")
-            .agg(F.min(F.struct("position", "new_tax"))["new_tax"].alias("new_tax")))
+    """``(old_tax, new_tax)`` for taxes whose name has a single part."""
+    return (successor_mapping(registry).filter(~F.col("old_fs_id").contains("+"))
+            .groupBy("old_tax").agg(F.min("new_tax").alias("new_tax")))
 
 
 def read_xml_records(spark: SparkSession, path: str, model: str) -> DataFrame:
@@ -195,9 +213,10 @@ s2 AS (SELECT *, CASE WHEN ends_with(p1, '_ded') THEN left(p1, length(p1) - 4) E
 resolved AS (
   SELECT old_tax, old_fs_id, position, part,
     arg_min(c.tax, (c.module <> s2.old_module, c.tax)) AS new_tax
-  FROM s2 JOIN taxes c ON c.fs_id = s2.part
+  FROM s2 LEFT JOIN taxes c ON c.fs_id = s2.part
   GROUP BY old_tax, old_fs_id, position, part),
-successors AS (SELECT * FROM resolved WHERE new_tax <> old_tax)
+successors AS (SELECT * FROM resolved r WHERE new_tax <> old_tax AND NOT EXISTS (
+  SELECT 1 FROM resolved o WHERE o.old_tax = r.old_tax AND o.old_fs_id = r.old_fs_id AND o.new_tax IS NULL))
 """
 
 TAX_SUCCESSOR_MAPPING_SQL = TAX_SUCCESSORS_CTE_SQL + """

@@ -1,2 +1 @@
-"""Reading and writing tables: batch and streaming reads, write-once copies and
-size-checked broadcast hints."""
+"""Reading and writing tables: batch and streaming reads, and write-once copies."""

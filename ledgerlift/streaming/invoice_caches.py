@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlift.plans.invoices import (CACHE_COLUMNS, INVOICE_AMOUNT_CACHE_SQL, MONEY, line_amount,
                                       tax_rates)
 from ledgerlift.session import fingerprint, scratch_dir
-from ledgerlift.sources.broadcast import broadcast_if_small
 from ledgerlift.sources.tables import read_table, read_table_stream, write_once
 
 # Invoice states whose empty caches are filled.
@@ -59,7 +58,7 @@ def line_contributions(lines: DataFrame, rates: DataFrame) -> DataFrame:
                     lambda t: F.struct(F.lit("t").alias("kind"), t.alias("tax"))))
     exploded = lines.select(F.col("invoice").alias("invoice_id"), cents.alias("cents"),
                             F.explode(kinds).alias("k"))
-    rated = exploded.join(broadcast_if_small(rates.withColumnRenamed("tax", "_rate_tax")),
+    rated = exploded.join(rates.withColumnRenamed("tax", "_rate_tax"),
                           F.col("k.tax") == F.col("_rate_tax"), "left")
     nothing = F.lit(None)
     return rated.select(

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 from conftest import data_root
-from ledgerlift.sources.broadcast import broadcast_if_small
 from ledgerlift.sources.tables import (finished_copy, read_table, read_table_stream, table_path,
                                        write_once)
 
@@ -45,15 +44,3 @@ def test_stream_of_a_single_file_table(spark):
     stream = read_table_stream(spark, root, "invoices")
     assert stream.isStreaming
     assert stream.schema == spark.read.parquet(table_path(root, "invoices")).schema
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=50), "id")
-    joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
-    hinted = joined_small._jdf.queryExecution().optimizedPlan().toString()
-    plain = joined_big._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in hinted.lower()
-    assert "strategy=broadcast" not in plain.lower()
-    assert joined_small.count() == 10 and joined_big.count() == 100
