@@ -133,7 +133,7 @@ def _in_order_with_next(docs: DataFrame) -> DataFrame:
                           & (F.col("tie") == F.col("head_tie")))
               .select("doc_id", "text", F.col("host").alias("part"), "tie", F.lit(True).alias("guest"))
               .dropDuplicates(["part"]))
-    return placed.unionByName(guests).repartition(parts, "part").sortWithinPartitions("part", "guest", "doc_id", "tie")
+    return placed.unionByName(guests).repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part", "guest", "doc_id", "tie")
 
 
 def compare_with_edits(docs: DataFrame, band: np.ndarray) -> DataFrame:
