@@ -28,7 +28,7 @@ from ledgerlift.sources.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space on both sides of a space: the run is split by what follows it.
 SPACE_RUN = regex.compile(r"\s \s")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_ARCS = 1_000_000
 
 
@@ -174,10 +174,14 @@ class TokenAutomaton:
             if len(known) >= CACHED_WORDS:
                 known.clear()
             for k, piece in enumerate(pieces):
-                if ids[k] is None:
-                    ids[k] = self._encode_words(" " + piece)
+                if ids[k] is not None:
+                    continue
+                if (found := known.get(piece)) is None:
+                    # Letters after a space are one word; anything else is split further.
+                    found = self.encode_word(" " + piece) if piece.isalpha() else self._encode_words(" " + piece)
                     if len(piece) < 64:
-                        known[piece] = ids[k]
+                        known[piece] = found
+                ids[k] = found
         return np.frombuffer(b"".join([self._encode_words(first), *ids]), "<u4")
 
     def _encode_words(self, text: str) -> bytes:
