@@ -65,7 +65,7 @@ def host_verdicts(measured: DataFrame, host: str = "source", failed: str = "base
 
     The rate is the mean of the host's beta posterior. The prior's mean is the
     corpus failure rate; its weight follows from how much host rates vary beyond
-    chance (moments of the beta-binomial). Without such variation, or with a single
+    chance (moments of the beta-binomial), and is at least one document. Without such variation, or with a single
     host, every host gets the corpus rate.
     """
     hosts = measured.filter(F.col(host).isNotNull()).groupBy(host).agg(
@@ -80,7 +80,7 @@ def host_verdicts(measured: DataFrame, host: str = "source", failed: str = "base
     room = (total["n"] - total["nn"] / total["n"] - freedom) * chance if total["n"] else 0.0
     share = min(1.0, (spread - chance * freedom) / room) if room > 0 else 0.0
     if share > 0:
-        weight = (1 - share) / share
+        weight = max(1.0, (1 - share) / share)
         rate = (k + F.lit(weight * mean)) / (n + F.lit(weight))
     else:
         rate = F.lit(mean)

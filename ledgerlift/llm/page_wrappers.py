@@ -164,7 +164,12 @@ def align(wrapper: list[tuple], page: list[tuple]) -> list[tuple]:
 
 def infer_wrapper(pages: list[str]) -> list[tuple]:
     """The union-free expression that describes all the given pages of one host."""
-    streams = [fold_repeats([("text", b.path, b.text) for b in read_blocks(p)]) for p in pages]
+    read = [blocks for blocks in map(read_blocks, pages) if blocks]
+    # Text that every page has in the same place anchors the alignment: it is never
+    # folded into a repeated group with its neighbours.
+    anchors = set.intersection(*[{(b.path, b.text) for b in blocks} for blocks in read]) if read else set()
+    streams = [fold_repeats([("text", (*b.path, b.text) if (b.path, b.text) in anchors else b.path, b.text)
+                             for b in blocks]) for blocks in read]
     wrapper = streams[0] if streams else []
     for stream in streams[1:]:
         wrapper = align(wrapper, stream)
