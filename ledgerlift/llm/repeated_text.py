@@ -312,8 +312,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     again = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     segments.join(again, "anchor").write.option("compression", "zstd").parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    kinds = shared.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE, "first", "last")).alias("one")).checkpoint(eager=True)
+    shared.groupBy("anchor", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE, "first", "last")).alias("one")).write.option(
+        "compression", "zstd").parquet(f"{folder}/kinds")
+    kinds = spark.read.parquet(f"{folder}/kinds")
     throughout = shared.join(kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select(
         *PLACE, "first", "last")
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select(
