@@ -223,16 +223,24 @@ def account_tree_problems(spark: SparkSession, root: str) -> DataFrame:
 
 def new_chart_accounts(companies: DataFrame, accounts: DataFrame, templates: DataFrame
                        ) -> DataFrame:
-    """New accounts for templates a company's chart lacks, with fresh account ids."""
+    """New accounts for templates a company's chart lacks, with fresh account ids.
+
+    The parent is the company's account of the parent template: the lowest existing
+    one, else the one that is created along with this account.
+    """
     missing = missing_templates(companies, accounts, templates.select(
         "template_id", "code", "name", "kind", "account_type",
         F.col("parent").alias("parent_template")))
     parent_accounts = (accounts.filter(F.col("template").isNotNull())
                        .groupBy("company", F.col("template").alias("parent_template"))
-                       .agg(F.min("account_id").alias("parent")))
+                       .agg(F.min("account_id").alias("existing_parent")))
     rows = missing.join(parent_accounts, ["company", "parent_template"], "left")
     start = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0))).first()[0] + 1
     rows = sequential_ids(rows, ["company", "template_id"], start=start, id_col="account_id")
+    new_parents = rows.select("company", F.col("template_id").alias("parent_template"),
+                              F.col("account_id").alias("new_parent"))
+    rows = (rows.join(new_parents, ["company", "parent_template"], "left")
+            .withColumn("parent", F.coalesce("existing_parent", "new_parent")))
     return rows.select("account_id", "company", "code", "name", "parent", "account_type",
                        "kind", F.col("template_id").alias("template"),
                        F.lit(True).alias("active"), "parent_template")
@@ -242,8 +250,9 @@ def insert_missing_chart_accounts(spark: SparkSession, root: str) -> DataFrame:
     companies = read_table(spark, root, "companies", ["company_id"])
     accounts = read_table(spark, root, "ledger_accounts")
     templates = read_table(spark, root, "account_templates")
-    return new_chart_accounts(companies, accounts, templates).select(
-        "company", "template", "code", "name", "kind", "account_type", "parent_template")
+    return missing_templates(companies, accounts, templates).select(
+        "company", F.col("template_id").alias("template"), "code", "name", "kind", "account_type",
+        F.col("parent").alias("parent_template"))
 
 
 def sync_from_template(companies: DataFrame, accounts: DataFrame, templates: DataFrame

@@ -342,13 +342,27 @@ CATEGORY_FIELDS = ["account_expense", "account_revenue"]
 TEMPLATE = "product.template"
 
 
-def template_accounting(props: DataFrame, tenants: DataFrame) -> DataFrame:
+def tenants_without_defaults(props: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Tenants that lack a default, own or shared, for some accounting field."""
+    defaults = props.filter(F.col("res").isNull() & F.col("field_name").isin(CATEGORY_FIELDS)
+                            & value_record(F.col("value_text"), ACCOUNT).isNotNull())
+    shared = defaults.filter(F.col("company").isNull()).select("field_name").distinct()
+    covered = (defaults.filter(F.col("company").isNotNull()).select("company", "field_name")
+               .unionByName(expand_per_tenant(shared, tenants.select("company"))))
+    complete = (covered.groupBy("company").agg(F.count_distinct("field_name").alias("_n"))
+                .filter(F.col("_n") == len(CATEGORY_FIELDS)))
+    return tenants.join(complete, "company", "left_anti")
+
+
+def template_accounting(props: DataFrame, tenants: DataFrame,
+                        templates: DataFrame | None = None) -> DataFrame:
     """``(template, company, account_expense, account_revenue)`` per template and tenant.
 
     A field takes, in order: the template's row for the company, the
     template's shared row (NULL company), the company's default (NULL ``res``),
     the shared default. Within a level the highest ``prop_id`` wins and a blank
-    value falls through to the next level.
+    value falls through to the next level. ``templates`` (column ``template``) are by
+    default those that have a row of their own.
     """
     rows = props.filter(F.col("field_name").isin(CATEGORY_FIELDS)).select(
         "prop_id", "company", "field_name",
@@ -360,7 +374,8 @@ def template_accounting(props: DataFrame, tenants: DataFrame) -> DataFrame:
     level = usable.groupBy("template", "company").agg(*[
         F.max(F.when(F.col("field_name") == f, F.struct("prop_id", F.col("value").alias("v"))))
         ["v"].alias(f) for f in CATEGORY_FIELDS])
-    templates = (rows.filter(F.col("template").isNotNull()).select("template").distinct())
+    if templates is None:
+        templates = rows.filter(F.col("template").isNotNull()).select("template").distinct()
     pairs = expand_per_tenant(templates, tenants.select("company"))
 
     def side(df: DataFrame, prefix: str) -> DataFrame:
@@ -375,7 +390,7 @@ def template_accounting(props: DataFrame, tenants: DataFrame) -> DataFrame:
                  & (F.col("company") == F.col("o_company")), "left")
            .join(shared, F.col("template") == F.col("s_template"), "left")
            .join(default, F.col("company") == F.col("d_company"), "left")
-           .join(base, how="left"))
+           .join(F.broadcast(base), how="left"))  # one row at most
     return out.select("template", "company", *[
         F.coalesce(F.col(f"o_{f}"), F.col(f"s_{f}"), F.col(f"d_{f}"), F.col(f"b_{f}")).alias(f)
         for f in CATEGORY_FIELDS])
@@ -433,11 +448,17 @@ def without_moved_fields(props: DataFrame) -> DataFrame:
 
 
 def products_missing_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Product templates that, in some company, have no effective expense or revenue
-    account: neither their own property nor the company's or the shared default."""
+    """Products that, in some company, have no effective expense or revenue account:
+    neither their own property nor the company's or the shared default.
+
+    All products and companies are checked. Only companies that lack a default can have
+    such products, so products are paired with those alone.
+    """
     props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
-    tenants = props.filter(F.col("company").isNotNull()).select("company").distinct()
-    accounting = template_accounting(props, tenants)
+    companies = read_table(spark, root, "companies").select(F.col("company_id").alias("company"))
+    products = (read_table(spark, root, "product_history").select(F.col("product").alias("template"))
+                .filter(F.col("template").isNotNull()).distinct())
+    accounting = template_accounting(props, tenants_without_defaults(props, companies), products)
     missing = (F.when(F.col("account_expense").isNull() & F.col("account_revenue").isNull(),
                       F.lit("both"))
                .when(F.col("account_expense").isNull(), F.lit("expense"))
@@ -466,8 +487,8 @@ lvl AS (
   SELECT template, company, field_name, arg_max(value, prop_id) AS value FROM r
   WHERE value IS NOT NULL AND (template IS NOT NULL OR is_default)
   GROUP BY template, company, field_name),
-templates AS (SELECT DISTINCT template FROM r WHERE template IS NOT NULL),
-tenants AS (SELECT DISTINCT company FROM properties WHERE company IS NOT NULL),
+templates AS ({templates}),
+tenants AS ({tenants}),
 pairs AS (SELECT template, company FROM templates, tenants),
 acc AS (
   SELECT p.template, p.company,
@@ -490,14 +511,18 @@ acc AS (
   FROM pairs p)
 """
 
-PRODUCTS_MISSING_ACCOUNTS_SQL = _TEMPLATE_ACCOUNTING_SQL + """
+PRODUCTS_MISSING_ACCOUNTS_SQL = _TEMPLATE_ACCOUNTING_SQL.format(
+    templates="SELECT DISTINCT product AS template FROM product_history WHERE product IS NOT NULL",
+    tenants="SELECT company_id AS company FROM companies") + """
 SELECT template, company,
   CASE WHEN account_expense IS NULL AND account_revenue IS NULL THEN 'both'
        WHEN account_expense IS NULL THEN 'expense' ELSE 'revenue' END AS missing
 FROM acc WHERE account_expense IS NULL OR account_revenue IS NULL
 """
 
-FACTOR_PRODUCT_CATEGORIES_SQL = _TEMPLATE_ACCOUNTING_SQL + """
+FACTOR_PRODUCT_CATEGORIES_SQL = _TEMPLATE_ACCOUNTING_SQL.format(
+    templates="SELECT DISTINCT template FROM r WHERE template IS NOT NULL",
+    tenants="SELECT DISTINCT company FROM properties WHERE company IS NOT NULL") + """
 , cats AS (
   SELECT company, account_expense, account_revenue,
     row_number() OVER (ORDER BY company NULLS FIRST, account_expense NULLS FIRST,

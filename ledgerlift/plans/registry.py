@@ -34,37 +34,42 @@ def registry_identifier_rewrite(spark: SparkSession, root: str,
                            (new != F.col("fs_id")).alias("changed"))
 
 
+# A quoted JSON text, and white space outside of quoted texts.
+JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_BLANKS = rf'({JSON_TEXT})|\s+'
+
+
 def patch_pairs(value: Column, drop: Iterable[str], set_values: Mapping[str, str]
                 ) -> tuple[Column, Column]:
     """(patched text, changed) for a JSON list of ``[key, value]`` pairs.
 
     Values that are not such a list, or where no key matches, are returned
-    byte for byte; a patched list is written as compact JSON.
+    byte for byte. A patched list loses the white space between its parts; the
+    values that stay keep their own text, so ``10.0`` does not become ``10``.
     """
     drop = list(drop)
-    set_keys = list(set_values)
-    arr = F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
-
-    def key(e: Column) -> Column:
-        return F.try_variant_get(e, "$[0]", "string")
-
-    well_formed = arr.isNotNull() & F.forall(arr, lambda e: key(e).isNotNull())
-    touched = drop + set_keys
-    matched = well_formed & F.exists(arr, lambda e: key(e).isin(touched)) if touched else F.lit(False)
-    new_value = F.create_map(*[F.lit(x) for kv in set_values.items() for x in kv]) \
-        if set_values else None
-
-    def render(e: Column) -> Column:
-        if new_value is None:
-            return F.to_json(e)
-        return F.when(key(e).isin(set_keys),
-                      F.concat(F.lit("["), F.to_json(F.variant_get(e, "$[0]", "variant")),
-                               F.lit(","), F.element_at(new_value, key(e)), F.lit("]"))
-                      ).otherwise(F.to_json(e))
-
-    kept = F.filter(arr, lambda e: ~key(e).isin(drop)) if drop else arr
+    touched = drop + list(set_values)
+    if not touched:
+        return value, F.lit(False)
+    # The same list twice: parsed, to read keys, and as the text of each pair.
+    parsed = F.try_variant_get(F.try_parse_json(value), "$", "array<array<variant>>")
+    texts = F.from_json(F.regexp_replace(value, JSON_BLANKS, "$1"), "array<string>")
+    pairs = F.arrays_zip(
+        F.transform(parsed, lambda e: F.try_variant_get(F.get(e, F.lit(0)), "$", "string")).alias("key"),
+        texts.alias("text"))
+    well_formed = F.forall(parsed, lambda e: (F.size(e) == 2)
+                           & (F.schema_of_variant(F.get(e, F.lit(0))) == "STRING"))
+    changed = F.coalesce(well_formed & F.exists(pairs, lambda p: p["key"].isin(touched)), F.lit(False))
+
+    def render(p: Column) -> Column:
+        text = p["text"]
+        for key, new in set_values.items():
+            text = F.when(p["key"] == key, F.concat(
+                F.regexp_extract(p["text"], rf"^\[{JSON_TEXT},", 0), F.lit(f"{new}]"))).otherwise(text)
+        return text
+
+    kept = F.filter(pairs, lambda p: ~p["key"].isin(drop)) if drop else pairs
     text = F.concat(F.lit("["), F.array_join(F.transform(kept, render), ","), F.lit("]"))
-    changed = F.coalesce(matched, F.lit(False))
     return F.when(changed, text).otherwise(value), changed
 
 

@@ -42,9 +42,9 @@ from ledgerlift.plans.products import missing_creation_versions
 from ledgerlift.plans.properties import PROPERTY_COLUMNS, dead_property_rules
 from ledgerlift.plans.registry import (DEFAULT_DROP_KEYS, DEFAULT_RULES, DEFAULT_SET_VALUES,
                                        patch_pairs)
-from ledgerlift.session import fingerprint, scratch_dir
-from ledgerlift.sources.tables import (finished_copy, hadoop_fs, read_table, read_tables,
-                                       write_once)
+from ledgerlift.session import fingerprint, output_dir
+from ledgerlift.sources.tables import (append_rows, finished_copy, hadoop_fs, read_table,
+                                       read_tables, write_once)
 
 # Tables copied to the backup location before any step changes them.
 SNAPSHOT_TABLES = ("invoices", "invoice_lines", "move_lines", "properties", "ledger_accounts")
@@ -91,8 +91,8 @@ def snapshot_tables(spark: SparkSession, root: str, backup_root: str,
 
 
 def upgrade_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Backups of the extract's changing tables, kept under the shared checkpoint folder."""
-    return snapshot_tables(spark, root, scratch_dir(spark, f"snapshots/{fingerprint(root)}"))
+    """Backups of the extract's changing tables, kept in the session's output location."""
+    return snapshot_tables(spark, root, output_dir(spark, f"snapshots/{fingerprint(root)}"))
 
 
 # ---------------------------------------------------------------- steps
@@ -105,7 +105,6 @@ class Step:
     tables: tuple[str, ...]
     change: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
     phase: str = "after"
-    repeat_safe: bool = True
 
 
 def run_steps(spark: SparkSession, tables: Mapping[str, DataFrame], steps: Sequence[Step],
@@ -144,8 +143,8 @@ def run_steps(spark: SparkSession, tables: Mapping[str, DataFrame], steps: Seque
 
 
 def one_table(name: str, table: str, fn: Callable[[Mapping[str, DataFrame]], DataFrame],
-              phase: str = "after", repeat_safe: bool = True) -> Step:
-    return Step(name, (table,), lambda t: {table: fn(t)}, phase, repeat_safe)
+              phase: str = "after") -> Step:
+    return Step(name, (table,), lambda t: {table: fn(t)}, phase)
 
 
 # ---------------------------------------------------------------- the upgrade's steps
@@ -154,6 +153,19 @@ def _strip(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.translate(F.col(c), FORBIDDEN_CHARS, "") for c in cols})
 
 
+def _add_placeholder_party(placeholder_party: int):
+    """Register the party that stands in where an account requires one."""
+    def change(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        parties = t["parties"]
+        spark = parties.sparkSession
+        row = spark.range(placeholder_party, placeholder_party + 1, 1, 1).select(
+            F.col("id").alias("party_id"), F.concat(F.lit("PLACEHOLDER-"), "id").alias("code"),
+            F.lit("Unknown party").alias("name"), F.lit(True).alias("active"))
+        new = row.join(parties.select("party_id"), "party_id", "left_anti")
+        return {"parties": append_rows(parties, new)}
+    return change
+
+
 def _clean_parties(t: Mapping[str, DataFrame]) -> DataFrame:
     parties = _strip(t["parties"], PARTY_TEXT_COLUMNS)
     parties = recode_values(parties, "lang", DEFAULT_LANG_MAPPING)
@@ -173,7 +185,14 @@ def _patch_registry(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _renumber_chart(t: Mapping[str, DataFrame]) -> DataFrame:
-    accounts = code_width(t["ledger_accounts"]).drop("old_code")
+    accounts = code_width(t["ledger_accounts"])
+    # An account keeps its old code where another one of its company has the new code.
+    taken = (accounts.groupBy("company", "code").agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > 1))
+    accounts = (accounts.join(taken, ["company", "code"], "left")
+                .withColumn("code", F.when(F.col("_n").isNotNull(), F.col("old_code"))
+                            .otherwise(F.col("code")))
+                .drop("_n", "old_code").checkpoint(eager=True))
     positions = nested_set(accounts.select("account_id", "parent"), "account_id", "parent")
     return (accounts.drop("nleft", "nright")
             .join(positions.select("account_id", "nleft", "nright"), "account_id", "left")
@@ -294,10 +313,9 @@ def sign_steps() -> list[Step]:
                   "before"),
         one_table("flip_supplier_quantities", "invoice_lines",
                   lambda t: flip_supplier_quantities(t["invoice_lines"], t["invoices"])
-                  .drop("flipped"), "before", repeat_safe=False),
+                  .drop("flipped"), "before"),
         one_table("second_currency_sign", "move_lines",
-                  lambda t: fix_second_currency(t["move_lines"]).drop("flipped"), "before",
-                  repeat_safe=False),
+                  lambda t: fix_second_currency(t["move_lines"]).drop("flipped"), "before"),
         one_table("nullify_origin_sentinels", "invoice_lines",
                   lambda t: nullify_values(t["invoice_lines"], ["origin"], ORIGIN_SENTINELS,
                                            ORIGIN_SENTINEL_SUFFIXES), "before"),
@@ -306,7 +324,7 @@ def sign_steps() -> list[Step]:
 
 def fused(name: str, tables: tuple[str, ...],
           *changes: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]],
-          phase: str = "after", repeat_safe: bool = True) -> Step:
+          phase: str = "after") -> Step:
     """One step made of several changes applied in order, each seeing the previous ones.
 
     Fusing changes of the same tables writes each table once instead of once per
@@ -320,7 +338,7 @@ def fused(name: str, tables: tuple[str, ...],
             current.update(result)
             out.update(result)
         return out
-    return Step(name, tables, change, phase, repeat_safe)
+    return Step(name, tables, change, phase)
 
 
 def _only(table: str, fn: Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -333,8 +351,7 @@ def _second_currency(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _invoice_line_cleanup(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    lines = flip_supplier_quantities(t["invoice_lines"], t["invoices"]).drop("flipped")
-    lines = nullify_values(lines, ["origin"], ORIGIN_SENTINELS, ORIGIN_SENTINEL_SUFFIXES)
+    lines = nullify_values(t["invoice_lines"], ["origin"], ORIGIN_SENTINELS, ORIGIN_SENTINEL_SUFFIXES)
     return {"invoice_lines": lines.withColumn(
         "discount_formula", discount_formula(["discount1", "discount2", "discount3"]))}
 
@@ -343,8 +360,9 @@ def _remove_cancelled_and_dangling(placeholder_party: int):
     def change(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         out = _cascade_cancelled(t)
         current = {**t, **out}
-        out["invoice_lines"] = purge_orphans(out["invoice_lines"], out["invoices"],
-                                             {"invoice": "invoice_id"})
+        lines = purge_orphans(out["invoice_lines"], out["invoices"], {"invoice": "invoice_id"})
+        # The totals were filled from the unflipped quantities, as the stored ones were.
+        out["invoice_lines"] = flip_supplier_quantities(lines, out["invoices"]).drop("flipped")
         current.update(out)
         out.update(_clear_dead_parties(current))
         out["move_lines"] = fill_party(out["move_lines"], t["ledger_accounts"],
@@ -363,11 +381,12 @@ def upgrade_steps(placeholder_party: int = DEFAULT_PLACEHOLDER_PARTY) -> list[St
     return [
         fused("move_lines_cleanup", ("move_lines", "report_move_line_conflicts",
                                      "report_move_line_copies"),
-              _dedup_moves, _second_currency, phase="before", repeat_safe=False),
+              _dedup_moves, _second_currency, phase="before"),
         fused("invoice_lines_cleanup", ("invoice_lines",), _invoice_line_cleanup,
-              phase="before", repeat_safe=False),
+              phase="before"),
         fused("parties_cleanup", ("parties",), _only("parties", _clean_parties),
-              _only("parties", _convert_party_extra), phase="before"),
+              _only("parties", _convert_party_extra),
+              _add_placeholder_party(placeholder_party), phase="before"),
         one_table("repair_product_history", "product_history", _repair_history, "before"),
         one_table("patch_registry", "model_data", _patch_registry, "before"),
         Step("merge_bank_accounts", ("bank_numbers", "bank_owners", "report_bank_survivors",
@@ -454,18 +473,32 @@ def check_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return fks.unionByName(rules)
 
 
+def compare_checks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The checks of ``after``, with status ``worse`` where ``before`` had fewer violations."""
+    old = before.select("step", "table_name", F.col("n_rows").alias("_before"))
+    return (after.join(old, ["step", "table_name"], "left")
+            .withColumn("status", F.when(F.col("n_rows") > F.col("_before"), F.lit("worse"))
+                        .otherwise(F.col("status")))
+            .select(*after.columns))
+
+
 def run_upgrade(spark: SparkSession, root: str, target: str,
                 steps: Sequence[Step] | None = None) -> DataFrame:
-    """Upgrade the extract at ``root`` into ``target``: steps, publish, checks; the report.
+    """Upgrade the extract at ``root`` into ``target``: steps, checks, publish; the report.
 
+    A check that finds more violations than in the extract has status ``worse``. The new
+    database is then not published, and the report has no ``publish`` rows.
     Calling again with the same ``target`` resumes: finished steps and
     published tables are read, not recomputed. The report of every call is
     also written under ``target/run_reports``.
     """
     tables = read_tables(spark, root, DATABASE_TABLES)
     current, step_report = run_steps(spark, tables, steps or upgrade_steps(), target)
-    published, publish_report = publish(spark, current, target)
-    report = _union([step_report, publish_report, check_report(published)])
+    checks = compare_checks(check_report(tables), check_report(current)).checkpoint(eager=True)
+    parts = [step_report, checks]
+    if checks.filter(F.col("status") == "worse").isEmpty():
+        parts.append(publish(spark, current, target)[1])
+    report = _union(parts)
     # Each call keeps its own report next to the database it describes.
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{target}/run_reports/{stamp}-{uuid.uuid4().hex[:8]}"
@@ -475,11 +508,11 @@ def run_upgrade(spark: SparkSession, root: str, target: str,
 
 def new_run_folder(spark: SparkSession, kind: str, root: str) -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return scratch_dir(spark, f"upgrades/{kind}-{fingerprint(root)}-{stamp}-{uuid.uuid4().hex[:8]}")
+    return output_dir(spark, f"upgrades/{kind}-{fingerprint(root)}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def full_upgrade_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole upgrade of the extract into a new folder under the shared checkpoint folder."""
+    """The whole upgrade of the extract into a new folder of the session's output location."""
     return run_upgrade(spark, root, new_run_folder(spark, "full", root))
 
 

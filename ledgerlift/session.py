@@ -71,6 +71,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def fingerprint(text: str) -> str:
-    """Short stable name for a path, used to keep per-input scratch folders apart."""
-    return hashlib.sha1(os.path.abspath(text).encode()).hexdigest()[:12]
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A folder for results that outlive the session, such as backups and upgraded databases.
+
+    ``spark.ledgerlift.output.dir`` names their shared location. Without it they lie
+    under the checkpoint folder and last only as long as that does.
+    """
+    base = spark.conf.get("spark.ledgerlift.output.dir", None)
+    return f"{base.rstrip('/')}/{name}" if base else scratch_dir(spark, name)
+
+
+def fingerprint(path: str) -> str:
+    """Short name of an input location, the same from every session and working folder."""
+    full = path if "://" in path else os.path.abspath(path.removeprefix("file:"))
+    return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:12]

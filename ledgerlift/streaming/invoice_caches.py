@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.plans.invoices import (CACHE_COLUMNS, INVOICE_AMOUNT_CACHE_SQL, MONEY, line_amount,
                                       tax_rates)
-from ledgerlift.session import fingerprint, scratch_dir
+from ledgerlift.session import fingerprint, output_dir
 from ledgerlift.sources.tables import read_table, read_table_stream, write_once
 
 # Invoice states whose empty caches are filled.
@@ -149,10 +149,10 @@ def snapshot_caches(spark: SparkSession, sink_path: str, folder: str) -> str:
 def invoice_cache_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the cache stream over the extract's invoice tables until no file is left.
 
-    Progress lives under the session's checkpoint folder, so a second run
+    Progress lives in the session's output location, so a second run
     resumes, finds nothing new and returns the same caches.
     """
-    base = scratch_dir(spark, f"invoice_cache_stream/v2-{fingerprint(root)}")
+    base = output_dir(spark, f"invoice_cache_stream/v2-{fingerprint(root)}")
     query = start_cache_stream(
         read_table_stream(spark, root, "invoices"),
         read_table_stream(spark, root, "invoice_lines"),
