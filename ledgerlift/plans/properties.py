@@ -134,16 +134,13 @@ def company_settings(props: DataFrame, companies: DataFrame, accounts: DataFrame
     """
     fields = setting_fields()
     defaults = props.filter(F.col("res").isNull())
-    live = accounts.select(F.col("account_id").alias("_acc")).withColumn("_live", F.lit(True))
+    live = accounts.select(F.col("account_id").alias("_account")).distinct().withColumn("_live", F.lit(True))
     parsed = defaults.select("prop_id", "company", "field_name",
                              *[F.when(F.col("field_name") == f, e).alias(f)
                                for f, e in fields.items()])
-    for f in ACCOUNT_FIELDS:
-        parsed = (parsed.join(live.withColumnRenamed("_acc", f"_a_{f}")
-                              .withColumnRenamed("_live", f"_l_{f}"),
-                              F.col(f) == F.col(f"_a_{f}"), "left")
-                  .withColumn(f, F.when(F.col(f"_l_{f}").isNotNull(), F.col(f)))
-                  .drop(f"_a_{f}", f"_l_{f}"))
+    # A row sets one field, so it names one account at most.
+    parsed = (parsed.withColumn("_account", F.coalesce(*ACCOUNT_FIELDS)).join(live, "_account", "left")
+              .withColumns({f: F.when(F.col("_live"), F.col(f)) for f in ACCOUNT_FIELDS}))
     any_value = F.lit(False)
     for f in fields:
         any_value = any_value | F.col(f).isNotNull()
