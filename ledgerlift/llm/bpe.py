@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.sources.tables import read_table
 
 # How byte-level vocabularies split text into words before merging.
@@ -220,7 +221,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.record_batch([
                 batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 pa.array([coder.decode(i) for i in ids], pa.string())], names=["doc_id", "ids", "decoded"])
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         run, "doc_id bigint, ids array<int>, decoded string")
 
 

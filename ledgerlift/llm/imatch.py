@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.sources.tables import read_table
 
 TERM_BITS = 24
@@ -51,7 +52,7 @@ def lexicon(docs: DataFrame, min_docs: int = MIN_DOCS, max_share: float = MAX_SH
         used = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(seen[used], rows).astype(np.int64))],
                               names=["term", "docs"])
-    counts = docs.select("text").mapInArrow(count, "term bigint, docs bigint").groupBy("term").agg(
+    counts = in_small_batches(docs).select("text").mapInArrow(count, "term bigint, docs bigint").groupBy("term").agg(
         F.sum("docs").alias("docs")).checkpoint(eager=True)
     n_docs = (counts.filter("term = -1").first() or {"docs": 0})["docs"]
     inside = counts.filter((F.col("term") >= 0) & F.col("docs").between(min_docs, max(min_docs, max_share * n_docs)))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.sources.tables import read_table
 
 MIN_CHARS = 100
@@ -90,7 +91,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else _without_lines(t, s, n) for t, s, n in zip(texts, starts, sizes)],
                          dtype=object)
-    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"),
+    kept = in_small_batches(docs).select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"),
                        F.xxhash64("text").alias("text_print"))
     edited = kept.join(runs, F.col("id").eqNullSafe(F.col("doc")) & (F.col("text_print") == F.col("print")), "left"
                        ).select("row", cut("row.text", "starts", "sizes").alias("edited"))

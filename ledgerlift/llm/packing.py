@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.llm.bpe import WORDS, default_vocabulary, read_vocabulary
 from ledgerlift.sources.tables import read_table
 
@@ -181,7 +182,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
                     found = []
             yield batch_of(found)
         yield batch_of(list(rows(packer.finish())))
-    return docs.select(F.col("doc_id").cast("bigint"), "text", start.cast("bigint")).mapInArrow(run, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text", start.cast("bigint")).mapInArrow(
+        run, PIECES)
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.session import ensure_checkpoint_dir
 from ledgerlift.sources.tables import read_table
 
@@ -229,7 +230,7 @@ def extract_pages(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Dat
             texts = [main_text(page.as_py(), frozenset(template.as_py() or ()))
                      for page, template in zip(batch.column(2), batch.column(3))]
             yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
-    return hosted.join(spark.read.parquet(folder), "host", "left").select(
+    return in_small_batches(hosted).join(spark.read.parquet(folder), "host", "left").select(
         F.col("page_id").cast("bigint"), "url", "html", "template").mapInArrow(
         run, "page_id bigint, url string, text string")
 

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.session import ensure_checkpoint_dir
 from ledgerlift.sources.tables import read_table
 
@@ -100,7 +101,7 @@ def _segments(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                     batch.column(0).take(pa.array(row)), pa.array(ids[1][row]), pa.array(first - ends[row]),
                     pa.array(last - ends[row]), pa.array(hashes.view(np.int64)), pa.array(whole.view(np.int64))],
                     names=["doc", "print", "first", "last", "anchor", "whole"])
-    return docs.select("doc", "print", "text").mapInArrow(run, SEGMENTS)
+    return in_small_batches(docs).select("doc", "print", "text").mapInArrow(run, SEGMENTS)
 
 
 def suffix_array(octets: np.ndarray) -> np.ndarray:

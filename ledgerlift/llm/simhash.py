@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.operators.components import component_labels
 from ledgerlift.sources.tables import read_table
 
@@ -53,7 +54,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                                  np.uint64, batch.num_rows)
             yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))],
                                   names=["doc_id", "fp"])
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, fp bigint")
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, fp bigint")
 
 
 def _grid_points(fp: str) -> tuple[Column, Column]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -87,7 +88,7 @@ def _features_of(texts: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(1), pa.array(
                 [sorted(text_features(t.as_py())) for t in batch.column(0)], pa.list_(pa.string()))],
                 names=["toxic", "features"])
-    return texts.select("text", "toxic").mapInArrow(run, "toxic boolean, features array<string>")
+    return in_small_batches(texts).select("text", "toxic").mapInArrow(run, "toxic boolean, features array<string>")
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
@@ -155,7 +156,7 @@ def rate_severity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
             yield pa.record_batch([
                 batch.column(0), pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1)),
                 pa.array(above[:, 0] > limit)], names=["doc_id", "severity", "grade", "toxic"])
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         run, "doc_id bigint, severity double, grade bigint, toxic boolean")
 
 

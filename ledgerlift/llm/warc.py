@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.session import ensure_checkpoint_dir
 from ledgerlift.sources.tables import read_table
 
@@ -91,7 +92,7 @@ def write_archives(marked: DataFrame, folder: str, date: str | None = None) -> D
                     out.write(packer.compress(b"\r\n\r\n") + packer.flush())
                     records += 1
         yield pa.record_batch([pa.array([path]), pa.array([records])], names=["path", "records"])
-    return marked.select("page_id", "url", "html", "payload_bytes", "payload_digest", "refers_to").mapInArrow(
+    return in_small_batches(marked).select("page_id", "url", "html", "payload_bytes", "payload_digest", "refers_to").mapInArrow(
         run, "path string, records bigint").checkpoint(eager=True)
 
 
