@@ -93,8 +93,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
                          dtype=object)
     kept = in_small_batches(docs).select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"),
                        F.xxhash64("text").alias("text_print"))
+    # Marked so that filters on the result do not make Spark cut every text a second time.
     edited = kept.join(runs, F.col("id").eqNullSafe(F.col("doc")) & (F.col("text_print") == F.col("print")), "left"
-                       ).select("row", cut("row.text", "starts", "sizes").alias("edited"))
+                       ).select("row", cut.asNondeterministic()("row.text", "starts", "sizes").alias("edited"))
     columns = {"text": F.col("edited"), "n_chars": F.length("edited").cast("bigint")}
     return edited.select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns],
                          (F.size(_lines("row.text")) - F.size(_lines("edited"))).cast("bigint").alias("n_removed"))

@@ -392,8 +392,9 @@ def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
         return pd.Series([t if f is None else _cut(t.encode(), f, e, length)[0].decode("utf-8", "ignore")
                           for t, f, e in zip(texts, firsts, lasts)], dtype=object)
+    # Marked so that the filter below does not make Spark cut every text a second time.
     edited = keyed.join(spans, _same_place(keyed, spans), "left").select(
-        "row", F.col("firsts").isNull().alias("whole"), cut("text", "firsts", "lasts").alias("edited")).filter(
+        "row", F.col("firsts").isNull().alias("whole"), cut.asNondeterministic()("text", "firsts", "lasts").alias("edited")).filter(
         F.col("whole") | F.col("edited").rlike(r"\S"))
     columns = {"text": F.col("edited"), "n_chars": F.length("edited").cast("bigint")}
     return edited.select(*[F.when(F.col("whole"), F.col("row")[c]).otherwise(columns[c]).alias(c) if c in columns
