@@ -32,7 +32,7 @@ from ledgerlift.sources.tables import read_table
 LENGTH = 200
 ANCHOR = 48
 BLOCK = 1 << 20
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 8192
 BASE = 0x9E3779B97F4A7C15
 
