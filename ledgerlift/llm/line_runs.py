@@ -1,18 +1,24 @@
 """Removal of repeated runs of lines by prefix doubling over line identifiers.
 
-Every line that is not blank starts a suffix of its document's line sequence. Suffixes that
-share their first h lines lie next to each other in the suffix array and form an interval
-with a longest common prefix of at least h lines. Doubling finds these intervals for h = 1,
-2, 4 and so on: suffixes agree in 2h lines if they agree in the first h and in the next h.
-Suffixes alone in their interval drop out, so a round only handles what is still repeated.
-In every interval the first suffix of the corpus keeps its lines; the others lose theirs.
+Every line that is not blank starts a suffix of its document's line sequence. Suffixes get a
+rank for their first h lines, with h = 1, 2, 4 and so on: the rank for 2h lines combines the
+one for the first h with the one for the next h. Two overlapping ranks name a run of any other
+size, so runs are compared at their exact size and not only at powers of two.
+
+A run that stands earlier in the corpus and is long enough is deleted whole. It need not be
+looked up at its full size: each of its lines lies in a shortest run that is long enough, seen
+from the run's start or from its end, and every part of a repeated run is repeated as well.
+Only these shortest runs, at most two a line, are looked up in the corpus.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,7 @@ from ledgerlift.sources.tables import read_table
 MIN_CHARS = 100
 BLANKS = " \t\n\x0b\f\r"
 KEY = ["doc", "print"]
+RANK = ["high", "low"]
 
 
 def _lines(text: str) -> F.Column:
@@ -29,38 +36,72 @@ def _lines(text: str) -> F.Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Ranks of pairs of ranks; 64-bit products that overflow are meant to."""
+    mixed = (first ^ (first >> 32)) * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ (mixed >> 29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> 32)
+
+
+def _ranks(lines: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ranks of the runs of ``sizes`` lines from ``starts``, given the ranks of all single lines."""
+    found, ranks, size = np.empty((len(starts), 2), np.uint64), lines, 1
+    while len(starts) and size <= sizes.max():
+        here = np.flatnonzero((sizes >= size) & (sizes < 2 * size))
+        ends = starts[here] + sizes[here] - size
+        found[here] = _joined(_joined(ranks[starts[here]], ranks[ends]), sizes[here, None].astype(np.uint64))
+        ranks = _joined(ranks[:-size], ranks[size:])
+        size *= 2
+    return found
+
+
+def _shortest_runs(chars: np.ndarray, doc: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(starts, sizes)`` of the shortest runs of ``min_chars`` characters that start or end
+    at each line, where ``doc`` numbers the document of every line in order."""
+    total = np.append(0, np.cumsum(chars))
+    at = np.arange(len(chars))
+    ends = np.searchsorted(total, total[:-1] + min_chars)             # first end that is far enough
+    starts = np.searchsorted(total, total[1:] - min_chars, "right") - 1  # last start that is
+    runs = np.concatenate([np.stack([at, ends], 1), np.stack([starts, at + 1], 1)])
+    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(chars))]
+    runs = np.unique(runs[doc[runs[:, 0]] == doc[runs[:, 1] - 1]], axis=0)
+    return runs[:, 0], runs[:, 1] - runs[:, 0]
+
+
+def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``(doc, print, at, size, high, low)``: the runs to look up, with their ranks in two parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [[x for x in (t.as_py() or "").split("\n") if x.strip(BLANKS)] for t in batch.column(2)]
+            counts = np.array([len(t) for t in texts], np.int64)
+            doc = np.repeat(np.arange(len(texts)), counts)
+            chars = np.array([len(x) for t in texts for x in t], np.int64)
+            lines = np.frombuffer(b"".join(xxhash.xxh3_128_digest(x.encode()) for t in texts for x in t), "<u8")
+            starts, sizes = _shortest_runs(chars, doc, min_chars)
+            ranks = _ranks(lines.reshape(-1, 2), starts, sizes).view(np.int64)
+            rows = pa.array(doc[starts])
+            yield pa.record_batch(
+                [batch.column(0).take(rows), batch.column(1).take(rows),
+                 pa.array((starts - (np.cumsum(counts) - counts)[doc[starts]]).astype(np.int32)),
+                 pa.array(sizes.astype(np.int32)), pa.array(ranks[:, 0]), pa.array(ranks[:, 1])],
+                names=[*KEY, "at", "size", *RANK])
+    return in_small_batches(docs).select(
+        F.col("doc_id").cast("bigint").alias("doc"), F.xxhash64("text").alias("print"), "text").mapInArrow(
+        run, "doc bigint, print bigint, at int, size int, high bigint, low bigint")
+
+
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc, print, at, size)``: runs of ``size`` lines, from line ``at`` (blank lines not
     counted), that stand earlier in the corpus too and have ``min_chars`` characters.
 
     ``doc`` and ``print`` are a row's ``doc_id`` and a hash of its text. Earlier means a
     lower id (NULL first), then a lower hash, then a lower line. Rows repeated in full are
-    one document. Sizes are powers of two; longer runs appear as overlapping ones.
+    one document. Longer runs appear as overlapping ones that cover the same lines.
     """
-    suffixes = (docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.xxhash64("text").alias("print"), "text")
-                .select(*KEY, F.posexplode(_lines("text")).alias("at", "line"))
-                .select(*KEY, "at", F.unhex(F.md5("line")).alias("rank"), F.length("line").alias("chars"))
-                .distinct())
-    found, size = [], 1
-    while True:
-        place = F.struct(*KEY, "at")
-        intervals = suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
-            ~F.col("first").eqNullSafe(F.col("last"))).select("rank", "first")
-        shared = suffixes.join(intervals, "rank").select(
-            *KEY, "at", "rank", "chars", (~place.eqNullSafe(F.col("first"))).alias("later")).checkpoint(eager=True)
-        found.append(shared.filter(F.col("later") & (F.col("chars") >= min_chars))
-                     .select(*KEY, "at", F.lit(size).alias("size")))
-        if shared.isEmpty():
-            return reduce(DataFrame.unionAll, found)
-        # Two halves that are long enough by themselves need no longer run to be found.
-        after = shared.select(*[F.col(c).alias(f"next_{c}") for c in (*KEY, "at", "rank", "chars")])
-        suffixes = shared.join(
-            after, F.col("doc").eqNullSafe(F.col("next_doc")) & (F.col("print") == F.col("next_print"))
-            & (F.col("at") + size == F.col("next_at"))).filter(
-            F.least("chars", "next_chars") < min_chars).select(
-            *KEY, "at", F.unhex(F.md5(F.concat("rank", "next_rank"))).alias("rank"),
-            (F.col("chars") + F.col("next_chars")).alias("chars"))
-        size *= 2
+    runs, place = ranked_runs(docs, min_chars), F.struct(*KEY, "at")
+    repeats = runs.groupBy(*RANK).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
+        ~F.col("first").eqNullSafe(F.col("last"))).select(*RANK, "first")
+    return runs.join(repeats, RANK).filter(~place.eqNullSafe(F.col("first"))).select(*KEY, "at", "size")
 
 
 def _without_lines(text: str, starts: list[int], sizes: list[int]) -> str:
@@ -85,7 +126,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     runs, NULL and empty ones included, stay as they are.
     """
     runs = repeated_runs(docs, min_chars).groupBy(*KEY).agg(
-        F.collect_list("at").alias("starts"), F.collect_list("size").alias("sizes"))
+        F.collect_set(F.struct("at", "size")).alias("runs")).select(
+        *KEY, F.col("runs.at").alias("starts"), F.col("runs.size").alias("sizes"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:

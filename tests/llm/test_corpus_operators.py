@@ -188,6 +188,34 @@ def test_later_copies_of_line_runs_go(spark, empty):
     assert line_runs.drop_repeated_lines(empty).count() == 0
 
 
+def _without_earlier_runs(texts, min_chars):
+    """Texts without every run of lines that stands earlier and is long enough, by trying all runs."""
+    seen = set()
+    for lines in texts:
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if run in seen and sum(map(len, run)) >= min_chars:
+                    gone.update(range(a, b))
+                seen.add(run)
+        yield "\n".join(x for k, x in enumerate(lines) if k not in gone)
+
+
+def test_whole_repeated_line_runs_go(spark):
+    rng = random.Random(5)
+    pool = [c * n for c in "abc" for n in (1, 10, 24, 45, 150)]
+    three, seven = [c * 45 for c in "xyz"], [c * 24 for c in "hijklmn"]
+    mixed = ["r" * 150, "s" * 150, "t" * 10, "u" * 10]
+    texts = [[*three, "1"], ["2", *three], [*seven, "3"], ["4", *seven], [*mixed, "5"], ["6", *mixed]]
+    texts += [rng.choices(pool, k=rng.randint(1, 12)) for _ in range(60)] + [["a"] * 130, ["b", *["a"] * 120]]
+    rows = [(k, "\n".join(t)) for k, t in enumerate(texts)]
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = dict(enumerate(_without_earlier_runs(texts, line_runs.MIN_CHARS)))
+    assert [want[k] for k in (1, 3, 5)] == ["2", "4", "6"]
+    assert {r["doc_id"]: r["text"] for r in got} == want
+
+
 def test_fingerprints_bear_edits(docs, rows, empty):
     band = imatch.lexicon(docs, max_share=1.0)
     got = imatch.compare_with_edits(docs, band).collect()
