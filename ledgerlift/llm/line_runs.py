@@ -9,6 +9,10 @@ A run that stands earlier in the corpus and is long enough is deleted whole. It
 looked up at its full size: each of its lines lies in a shortest run that is long enough, seen
 from the run's start or from its end, and every part of a repeated run is repeated as well.
 Only these shortest runs, at most two a line, are looked up in the corpus.
+
+Shorter runs are often repeated by chance, but not in many documents. A run that stands in
+many is boilerplate whatever its length. Each of its lines stands in as many documents, so
+lines are counted one by one.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from ledgerlift.llm.batches import in_small_batches
 from ledgerlift.sources.tables import read_table
 
 MIN_CHARS = 100
+MIN_DOCS = 20
 BLANKS = " \t\n\x0b\f\r"
 KEY = ["doc", "print"]
 RANK = ["high", "low"]
@@ -57,19 +62,20 @@ def _ranks(lines: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _shortest_runs(chars: np.ndarray, doc: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
     """``(starts, sizes)`` of the shortest runs of ``min_chars`` characters that start or end
-    at each line, where ``doc`` numbers the document of every line in order."""
+    at each line, and of all single lines. ``doc`` numbers the document of every line in order."""
     total = np.append(0, np.cumsum(chars))
     at = np.arange(len(chars))
     ends = np.searchsorted(total, total[:-1] + min_chars)             # first end that is far enough
     starts = np.searchsorted(total, total[1:] - min_chars, "right") - 1  # last start that is
-    runs = np.concatenate([np.stack([at, ends], 1), np.stack([starts, at + 1], 1)])
+    runs = np.concatenate([np.stack([at, ends], 1), np.stack([starts, at + 1], 1), np.stack([at, at + 1], 1)])
     runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(chars))]
     runs = np.unique(runs[doc[runs[:, 0]] == doc[runs[:, 1] - 1]], axis=0)
     return runs[:, 0], runs[:, 1] - runs[:, 0]
 
 
 def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc, print, at, size, high, low)``: the runs to look up, with their ranks in two parts."""
+    """``(doc, print, at, size, long, high, low)``: the runs to look up, whether they have
+    ``min_chars`` characters, and their ranks in two parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [[x for x in (t.as_py() or "").split("\n") if x.strip(BLANKS)] for t in batch.column(2)]
@@ -80,28 +86,39 @@ def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             starts, sizes = _shortest_runs(chars, doc, min_chars)
             ranks = _ranks(lines.reshape(-1, 2), starts, sizes).view(np.int64)
             rows = pa.array(doc[starts])
+            total = np.append(0, np.cumsum(chars))
             yield pa.record_batch(
                 [batch.column(0).take(rows), batch.column(1).take(rows),
                  pa.array((starts - (np.cumsum(counts) - counts)[doc[starts]]).astype(np.int32)),
-                 pa.array(sizes.astype(np.int32)), pa.array(ranks[:, 0]), pa.array(ranks[:, 1])],
-                names=[*KEY, "at", "size", *RANK])
+                 pa.array(sizes.astype(np.int32)), pa.array(total[starts + sizes] - total[starts] >= min_chars),
+                 pa.array(ranks[:, 0]), pa.array(ranks[:, 1])],
+                names=[*KEY, "at", "size", "long", *RANK])
     return in_small_batches(docs).select(
         F.col("doc_id").cast("bigint").alias("doc"), F.xxhash64("text").alias("print"), "text").mapInArrow(
-        run, "doc bigint, print bigint, at int, size int, high bigint, low bigint")
+        run, "doc bigint, print bigint, at int, size int, long boolean, high bigint, low bigint")
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``(doc, print, at, size)``: runs of ``size`` lines, from line ``at`` (blank lines not
-    counted), that stand earlier in the corpus too and have ``min_chars`` characters.
+    counted), that stand earlier in the corpus too and have ``min_chars`` characters or
+    stand in ``min_docs`` documents.
 
     ``doc`` and ``print`` are a row's ``doc_id`` and a hash of its text. Earlier means a
     lower id (NULL first), then a lower hash, then a lower line. Rows repeated in full are
     one document. Longer runs appear as overlapping ones that cover the same lines.
     """
     runs, place = ranked_runs(docs, min_chars), F.struct(*KEY, "at")
-    repeats = runs.groupBy(*RANK).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
-        ~F.col("first").eqNullSafe(F.col("last"))).select(*RANK, "first")
-    return runs.join(repeats, RANK).filter(~place.eqNullSafe(F.col("first"))).select(*KEY, "at", "size")
+    repeats = runs.groupBy(*RANK).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("copies")).filter(
+        ~F.col("first").eqNullSafe(F.col("last"))).select(*RANK, "first", "copies")
+    # Copies within a document count here, so this only leaves out what is surely too rare.
+    found = runs.join(repeats, RANK).filter(F.col("long") | (F.col("copies") >= min_docs)).select(
+        *KEY, "at", "size", "long", *RANK, (~place.eqNullSafe(F.col("first"))).alias("later")).checkpoint(eager=True)
+    common = found.filter(~F.col("long")).groupBy(*RANK).agg(F.count_distinct(F.struct(*KEY)).alias("docs")).filter(
+        F.col("docs") >= min_docs).select(*RANK)
+    later = found.filter("later")
+    return later.filter("long").unionAll(later.filter(~F.col("long")).join(common, RANK, "left_semi").select(
+        later.columns)).select(*KEY, "at", "size")
 
 
 def _without_lines(text: str, starts: list[int], sizes: list[int]) -> str:
@@ -119,13 +136,13 @@ def _without_lines(text: str, starts: list[int], sizes: list[int]) -> str:
     return "\n".join(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted, and ``n_removed`` lines each.
 
     ``n_chars`` is brought up to date where the table has it. Texts without repeated
     runs, NULL and empty ones included, stay as they are.
     """
-    runs = repeated_runs(docs, min_chars).groupBy(*KEY).agg(
+    runs = repeated_runs(docs, min_chars, min_docs).groupBy(*KEY).agg(
         F.collect_set(F.struct("at", "size")).alias("runs")).select(
         *KEY, F.col("runs.at").alias("starts"), F.col("runs.size").alias("sizes"))
 

@@ -210,12 +210,21 @@ def test_whole_repeated_line_runs_go(spark):
     texts = [[*three, "1"], ["2", *three], [*seven, "3"], ["4", *seven], [*mixed, "5"], ["6", *mixed]]
     texts += [rng.choices(pool, k=rng.randint(1, 12)) for _ in range(60)] + [["a"] * 130, ["b", *["a"] * 120]]
     rows = [(k, "\n".join(t)) for k, t in enumerate(texts)]
-    got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), min_docs=1000).collect()
     want = dict(enumerate(_without_earlier_runs(texts, line_runs.MIN_CHARS)))
     assert [want[k] for k in (1, 3, 5)] == ["2", "4", "6"]
     assert {r["doc_id"]: r["text"] for r in got} == want
 
 
+def test_short_lines_of_many_documents_go(spark):
+    often, rare = "All rights reserved.", "See you soon."
+    rows = [(k, f"{often}\ntext {k}" + f"\n{rare}" * (k < 19)) for k in range(20)]
+    rows += [(30, "\n".join(["so"] * 25)), *[(31, "one row\nmany times")] * 25, (32, "one row")]
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(k, t if k in (0, 30, 31, 32) else t.removeprefix(f"{often}\n")) for k, t in rows]
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(want)
+
+
 def test_fingerprints_bear_edits(docs, rows, empty):
     band = imatch.lexicon(docs, max_share=1.0)
     got = imatch.compare_with_edits(docs, band).collect()
