@@ -30,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the lowest id, of every group of near copies."""
+    """One row, one with the lowest id, of every group of near copies."""
     return simhash.keep_one_per_group(docs)
 
 

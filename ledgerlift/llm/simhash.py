@@ -46,16 +46,19 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` per row of ``docs``; ``fp`` is the fingerprint as a signed bigint."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, with_print: bool = False) -> DataFrame:
+    """``(doc_id, fp)`` per row of ``docs``; ``fp`` is the fingerprint as a signed bigint.
+    A hash of the exact text can be added as ``print``."""
+    names = ["doc_id", "fp", "print"][:3 if with_print else 2]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
                                  np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))],
-                                  names=["doc_id", "fp"])
-    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, fp bigint")
+            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]],
+                                  names=names)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text", *[F.xxhash64("text")] * with_print).mapInArrow(
+        run, ", ".join(f"{name} bigint" for name in names))
 
 
 def _grid_points(fp: str) -> tuple[Column, Column]:
@@ -117,6 +120,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return cells.mapInArrow(verify, "a bigint, b bigint").distinct()
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, first, component)`` per fingerprint: its lowest ``place`` and its group."""
+    groups = component_labels(near_links(prints, max_bits), "a", "b")
+    return prints.groupBy("fp").agg(F.min("place").alias("first")).join(
+        groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row of ``docs``.
@@ -128,10 +138,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ``doc_id`` gets a component but never names one unless it is alone.
     """
     prints = fingerprints(docs, shingle_words).checkpoint(eager=True)
-    groups = component_labels(near_links(prints, max_bits), "a", "b")
-    named = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).join(
-        groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp"))
+    named = _components(prints.withColumn("place", F.col("doc_id")), max_bits)
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_print = named.select("fp", "component").join(lowest, "component").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
@@ -140,13 +147,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the lowest id stays.
+    """``docs`` without near copies: of each group exactly one row stays.
 
-    Documents without an id cannot be named by a group and stay.
+    It is the one with the lowest id, or one without an id if the group has no other. Of
+    rows that share that id the one with the lowest hash of its text stays, and of rows
+    that share both the lowest in its other columns.
     """
-    copies = near_duplicate_groups(docs, shingle_words, max_bits).filter(
-        "doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = ["doc_id", "print"]
+    prints = fingerprints(docs, shingle_words, with_print=True).withColumn(
+        "place", F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)).checkpoint(eager=True)
+    stay = _components(prints, max_bits).groupBy("component").agg(F.min("first").alias("place")).select(
+        "place", F.lit(True).alias("stays"))
+    surplus = prints.groupBy("place").agg(F.count(F.lit(1)).alias("rows")).join(stay, "place", "left").filter(
+        F.col("stays").isNull() | (F.col("rows") > 1)).select(
+        F.col("place.doc_id").alias("id"), F.col("place.print").alias("print"), "stays").checkpoint(eager=True)
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("print"))
+    repeated = docs.join(surplus.filter("stays"), same).groupBy("id", "print").agg(
+        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(surplus, same, "left_anti").select(docs.columns).unionAll(repeated)
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

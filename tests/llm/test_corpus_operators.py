@@ -69,6 +69,15 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_every_group_of_copies_stays(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve", "red green blue grey"]
+    rows = [(1, texts[0], "a"), (1, texts[0], "a"), (1, texts[0], "b"), (2, texts[0], "a"), (None, texts[0], "a"),
+            (None, texts[1], "a"), (None, texts[1], "a"), (3, texts[2], "a"), (3, texts[2].upper(), "a"), (3, texts[3], "a")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower(), r["source"]) for r in kept) == [
+        (0, texts[1], "a"), (1, texts[0], "a"), (3, texts[2], "a"), (3, texts[3], "a")]
+
+
 def _without_repeats(texts, length):
     times = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
     for text in texts:
