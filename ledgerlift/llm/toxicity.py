@@ -9,10 +9,11 @@ is the sum of these probabilities.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +134,18 @@ def train_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return SeverityModel(dict(zip(names, weights.tolist())), tuple(cuts.tolist()))
 
 
+def _chances(texts: Iterable[str | None], model: SeverityModel) -> np.ndarray:
+    """Probability that the grade of each text is above each threshold, a row per text."""
+    starts, above = {f[:-1] for f in model.weights if f[-1] == "*"}, []
+    for text in texts:
+        words = set(WORD.findall((text or "").lower()))
+        found = words & model.weights.keys()
+        for size in PREFIXES:
+            found |= {s + "*" for s in {w[:size] for w in words if len(w) > size} & starts}
+        above.append(model.above(found))
+    return np.array(above).reshape(len(above), len(model.thresholds))
+
+
 def rate_severity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
     """``(doc_id, severity, grade, toxic)`` per row of ``docs``.
 
@@ -140,19 +153,9 @@ def rate_severity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
     thresholds it is more likely than not to exceed, and ``toxic`` whether the chance of
     a grade above 0 is over ``limit``. A NULL or empty text has no evidence against it.
     """
-    starts = {f[:-1] for f in model.weights if f[-1] == "*"}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.weights
         for batch in batches:
-            above = []
-            for text in batch.column(1):
-                words = set(WORD.findall((text.as_py() or "").lower()))
-                found = words & weights.keys()
-                for size in PREFIXES:
-                    found |= {s + "*" for s in {w[:size] for w in words if len(w) > size} & starts}
-                above.append(model.above(found))
-            above = np.array(above).reshape(batch.num_rows, -1)
+            above = _chances((text.as_py() for text in batch.column(1)), model)
             yield pa.record_batch([
                 batch.column(0), pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1)),
                 pa.array(above[:, 0] > limit)], names=["doc_id", "severity", "grade", "toxic"])
@@ -166,7 +169,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return rate_severity(docs, train_severity(docs, read_table(spark, root, "labels", ["doc_id", "toxic"])))
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``docs`` without the rows whose text the model rates toxic."""
-    rated = rate_severity(docs, model)
-    return docs.join(rated.filter("toxic").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def drop_toxic(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text the model rates toxic, whatever their ids."""
+    @F.pandas_udf("boolean")
+    def toxic(texts: pd.Series) -> pd.Series:
+        return pd.Series(_chances(texts, model)[:, 0] > limit)
+    return in_small_batches(docs).filter(~toxic("text"))

@@ -256,5 +256,8 @@ def test_toxic_texts_are_found_on_held_out_labels(spark):
     model = toxicity.train_severity(docs, labels)
     rated = {r["doc_id"]: r["toxic"] for r in toxicity.rate_severity(docs, model).collect()}
     assert rated == {**{k: k % 5 == 0 for k in range(600)}, 900: False}
+    odd = [(None, texts[5][1]), (None, texts[6][1]), (7, texts[5][1]), (7, texts[7][1]), (None, None)]
+    kept = toxicity.drop_toxic(spark.createDataFrame(odd, docs.schema), model).collect()
+    assert Counter(map(tuple, kept)) == Counter([odd[1], odd[3], odd[4]])
     none = toxicity.train_severity(docs, labels.filter(F.lit(False)))
     assert toxicity.rate_severity(docs, none).filter("toxic").count() == 0
