@@ -4,8 +4,8 @@ A page is read as a stream of container tags and text blocks. The streams of som
 a host are aligned one after the other into a union-free regular expression: neighbours of
 the same structure fold into a repeated group, parts that only some pages have become
 optional groups, and text that differs becomes a slot. Text that stays the same on all of
-them belongs to the host's template. What a page says outside its template, menus, adverts
-and the like is its main text.
+them belongs to the host's template, inside an article as well. What a page says outside its
+template is its main text, less what tags and class names mark as menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -185,12 +185,14 @@ def template_texts(wrapper: list[tuple]) -> set[str]:
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """Main text of a page: its blocks in order, separated by an empty line.
 
-    The blocks of its article or main element count if it has one, else all blocks that
-    are not text of the host's template. Furniture never counts.
+    These are the blocks that are not text of the host's template. As a further check,
+    furniture never counts, nor does text beside an article or main element. An article of
+    which nothing would be left is the same on all pages of the host; it stays whole.
     """
     blocks = [b for b in read_blocks(page) if not b.furniture]
-    inside = [b.text for b in blocks if b.in_content]
-    return "\n\n".join(inside or [b.text for b in blocks if b.text not in template])
+    inside = [b for b in blocks if b.in_content]
+    own = [b.text for b in inside or blocks if b.text not in template]
+    return "\n\n".join(own or [b.text for b in inside])
 
 
 def host_templates(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:

@@ -188,6 +188,14 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"Text {k}" for k in range(6)}, 9: "", 10: ""}
 
 
+def test_template_text_inside_articles_goes(spark):
+    pages = [(k, "http://h/x", f"<article><p>Text {k}</p><p>Tell your friends</p></article>") for k in range(6)]
+    pages += [(10 + k, "http://same/x", f"<p>{k}</p><article><p>Only text</p></article>") for k in range(4)]
+    got = page_wrappers.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        **{k: f"Text {k}" for k in range(6)}, **{10 + k: "Only text" for k in range(4)}}
+
+
 def test_later_copies_of_line_runs_go(spark, empty):
     long = "a line that is long enough to be removed by itself " * 3
     texts = [(2, f"x\n{long}\ny"), (1, f"{long}\nfirst"), (3, "p" * 60 + "\n\n" + "q" * 60 + "\nnew"),
