@@ -47,6 +47,12 @@ FURNITURE = frozenset(
     "contentinfo cookie cookies dialog disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Whole names that mark furniture inside an article, besides the single words above. Names that
+# only contain such a word, like share-price, can belong to the article's own text.
+FURNITURE_NAMES = FURNITURE | frozenset(
+    "ad-container ad-slot ad-unit ad-wrapper comment-list comments-area cookie-banner cookie-notice newsletter-signup "
+    "related-articles related-content related-links related-posts related-stories share-bar share-buttons share-links "
+    "sharing-buttons social-buttons social-icons social-links social-share".split())
 
 
 @dataclass
@@ -68,11 +74,14 @@ class _Open:
 
 def _entered(name: str, attributes: str, outer: _Open | None) -> _Open:
     """State inside a newly opened element. An article or main element is content even in
-    an element whose class only mentions a sidebar or the like."""
-    words = {w for _, value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()) if w}
+    an element whose class only mentions a sidebar or the like. Within it only whole names
+    mark furniture; the host's template tells the rest."""
+    names = {n for _, value in NAMES.findall(attributes) for n in value.strip("\"'").lower().split()}
+    words = {w for n in names for w in re.split(r"[^a-z]+", n) if w}
     content, furniture = (outer.content, outer.furniture) if outer else (False, False)
+    listed = names & FURNITURE_NAMES if content or name in CONTENT else words & FURNITURE
     marked = name in OUTSIDE_TEXT or (name == "header" or "header" in words) and not content
-    if name not in ("html", "body") and (marked or words & FURNITURE):
+    if name not in ("html", "body") and (marked or listed):
         furniture = True
     elif name in CONTENT:
         content, furniture = True, furniture and (content or outer.name in OUTSIDE_TEXT)

@@ -188,6 +188,13 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"Text {k}" for k in range(6)}, 9: "", 10: ""}
 
 
+def test_article_text_with_telling_class_names_stays():
+    page = ('<div class="site-menu">Menu</div><main class="with-sidebar"><p class="share-price">Up 3 %</p>'
+            '<section class="related-work"><p>Earlier studies</p></section><div id=social-history>Lives alone</div>'
+            '<div class="box share-buttons">Share</div><div class="ad">Buy</div></main>')
+    assert page_wrappers.main_text(page) == "Up 3 %\n\nEarlier studies\n\nLives alone"
+
+
 def test_template_text_inside_articles_goes(spark):
     pages = [(k, "http://h/x", f"<article><p>Text {k}</p><p>Tell your friends</p></article>") for k in range(6)]
     pages += [(10 + k, "http://same/x", f"<p>{k}</p><article><p>Only text</p></article>") for k in range(4)]
