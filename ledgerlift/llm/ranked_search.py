@@ -123,7 +123,7 @@ class Shard:
 
     def __init__(self, ends: np.ndarray, terms: np.ndarray, adds: np.ndarray, n_terms: int):
         self.ends, self.starts = ends, np.concatenate(([0], ends[:-1]))
-        self.terms, self.adds = terms, adds
+        self.terms, self.adds = terms.astype(np.min_scalar_type(n_terms)), adds
         owner = np.repeat(np.arange(len(ends)), ends - self.starts)
         order = np.argsort(terms, kind="stable")
         self.postings, self.first = owner[order], np.searchsorted(terms[order], np.arange(n_terms + 1))
@@ -149,15 +149,16 @@ class Shard:
                 label = np.argmax(self.sketches[docs] @ self.sketches[pivots].T, axis=1)
                 order = np.argsort(label, kind="stable")
                 docs, label = docs[order], label[order]
+            # Sorted by term, then by block: short integers are sorted in linear time.
             entries = _spans(self.starts[docs], self.ends[docs])
-            key = np.repeat(label, self.ends[docs] - self.starts[docs]) * len(self.peaks) + self.terms[entries]
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-            new = np.flatnonzero(np.diff(key, prepend=-1))
-            highest, key = np.maximum.reduceat(self.adds[entries[order]], new), key[new]
-            block, coordinate = np.divmod(key, len(self.peaks))
-            self.lists[term] = (docs, np.flatnonzero(np.diff(label, prepend=-1)), np.flatnonzero(np.diff(block, prepend=-1)),
-                                coordinate, highest)
+            block = np.repeat(label.astype(np.min_scalar_type(label[-1])), self.ends[docs] - self.starts[docs])
+            order = np.argsort(self.terms[entries], kind="stable")
+            order = order[np.argsort(block[order], kind="stable")]
+            entries, block = entries[order], block[order]
+            coordinate = self.terms[entries]
+            new = np.flatnonzero(np.concatenate(([True], (coordinate[1:] != coordinate[:-1]) | (block[1:] != block[:-1]))))
+            self.lists[term] = (docs, np.flatnonzero(np.diff(label, prepend=-1)), np.flatnonzero(np.diff(block[new].astype(np.int64), prepend=-1)),
+                                coordinate[new], np.maximum.reduceat(self.adds[entries], new))
         return self.lists[term]
 
     def scores(self, docs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
