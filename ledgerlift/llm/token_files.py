@@ -16,7 +16,8 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -53,35 +54,43 @@ PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z
 PLAIN_WORD = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
 
 
-class _Words(dict):
-    """Serialized ids by word, encoded when a word is first asked for; at most
-    ``CACHED_WORDS`` words and pieces of words are remembered."""
+class _Remembered(dict):
+    """Results of ``make`` by key. Holds two generations of up to ``CACHED_WORDS`` keys: what is
+    used again while the younger one fills stays, the rest is forgotten."""
 
-    def __init__(self, tokenizer: Tokenizer, kind: str):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, kind
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces: dict[str, bytes] = {}
+        self.make, self.older = make, {}
 
-    def _piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            letters = piece if piece.isascii() else self.letters.pre_tokenize_str(piece)[0][0]
-            known = np.array([t.id for t in self.model.tokenize(letters)], self.kind).tobytes()
-            self.pieces[piece] = known
-        return known
-
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+
+class _Words:
+    """Serialized ids of single words, for vocabularies that split texts by ``WORD_PATTERN``."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: str):
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, "H" if kind == "<u2" else "I"
+        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pieces = _Remembered(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else self.letters.pre_tokenize_str(piece)[0][0]
+        return array(self.code, [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.pieces[word.lower()]
         if PLAIN_WORD.fullmatch(word):
-            ids = b"".join(map(self._piece, PLAIN_PIECES.findall(word.lower())))
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        self[word] = ids
-        return ids
+            return b"".join(map(self.pieces.__getitem__, PLAIN_PIECES.findall(word.lower())))
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
 class TokenEncoder:
@@ -102,7 +111,7 @@ class TokenEncoder:
         split = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
         by_word = (steps == ["NFC", "Replace", "Lowercase"] and split.get("behavior") == "Removed"
                    and split.get("pattern") == {"Regex": WORD_PATTERN})
-        self.words = _Words(self.tokenizer, self.kind) if by_word else None
+        self.words = _Remembered(_Words(self.tokenizer, self.kind).word) if by_word else None
 
     def encode(self, text: str) -> bytes:
         if self.words is None:
@@ -122,8 +131,10 @@ def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
     The sample (see ``SAMPLE_DOCUMENTS``) only bears on file sizes. Too few or too small
     documents give an empty dictionary.
     """
-    sample = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("at")).orderBy(
-        "at", "text").limit(SAMPLE_DOCUMENTS)
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+    highest = min(2**63 - 1, int((2 * share - 1) * 2**63))
+    sample = docs.filter(F.xxhash64("doc_id") <= highest).select(
+        F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(2 * SAMPLE_DOCUMENTS)
     coder = TokenEncoder(vocabulary)
     ids = [coder.encode(row["text"] or "") for row in sample.collect()]
     size = min(DICTIONARY_BYTES, sum(map(len, ids)) // 10)
@@ -189,7 +200,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         store, root = open_store(folder)
         coder = _encoder(vocabulary)
         end = np.array([end_id], coder.kind).tobytes()
-        packer = zstandard.ZstdCompressor(level=3, **_compression(dictionary))
+        shared = _compression(dictionary)
+        if shared:
+            shared["dict_data"].precompute_compress(level=3)
+        packer = zstandard.ZstdCompressor(level=3, **shared)
         number, file = TaskContext.get().partitionId() << 32, None
 
         def finished() -> pa.RecordBatch:
@@ -293,7 +307,7 @@ def read_token_files(files: DataFrame, folder: str, doc_ids: Sequence[int] | Non
                 if rows:
                     yield batch_of(file, rows, ids, before)
     # The running sum has gathered the list in one task; each file is read by a task of its own.
-    return listed.select("path", "before").repartition(F.col("path")).mapInArrow(
+    return listed.select("path", "before").repartition(max(1, files.count())).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
