@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.plans import bank, invoices
 from ledgerlift.sources.tables import read_table, read_tables
 
 # Tables counted per company value, and tables counted as a whole.
@@ -179,3 +180,64 @@ UNION ALL SELECT 'invoices.company,invoice_type,number unique', coalesce(sum(n),
   (SELECT count(*) n FROM invoices WHERE number IS NOT NULL AND company IS NOT NULL
    AND invoice_type IS NOT NULL GROUP BY company, invoice_type, number HAVING count(*) > 1)
 """
+
+
+def change_report(old: DataFrame, new: DataFrame, key: str, name: str) -> DataFrame:
+    """What changed from ``old`` to ``new``, one row per column other than ``key``.
+
+    Rows are paired by ``key``. Per column: pairs with different values, of these the cleared
+    (new value NULL) and the filled ones (old value NULL); and the rows on one side only.
+    A column that one side lacks counts as NULL there. One join and one aggregate do it all.
+    """
+    columns = [c for c in dict.fromkeys([*old.columns, *new.columns]) if c != key]
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        values = [(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in columns]
+        return df.select(F.col(key).alias(f"{prefix}_key"), F.struct(F.lit(True).alias("there"), *values).alias(prefix))
+    pairs = side(old, "old").join(side(new, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    counts = []
+    for c in columns:
+        a, b = F.col("old")[c], F.col("new")[c]
+        counts.append(F.struct(
+            F.lit(c).alias("column_name"), F.count_if(both & ~a.eqNullSafe(b)).alias("n_changed"),
+            F.count_if(both & a.isNotNull() & b.isNull()).alias("n_cleared"),
+            F.count_if(both & a.isNull() & b.isNotNull()).alias("n_filled")))
+    totals = pairs.agg(F.array(*counts).alias("columns"), F.count_if(F.col("new").isNull()).alias("n_removed"),
+                       F.count_if(F.col("old").isNull()).alias("n_added"))
+    return totals.select(F.explode("columns").alias("c"), "n_removed", "n_added").select(
+        F.lit(name).alias("table_name"), "c.*", "n_removed", "n_added")
+
+
+def upgrade_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the bank repair and the filled invoice caches change, per table and column."""
+    numbers, owners, headers = (read_table(spark, root, t) for t in ("bank_numbers", "bank_owners", "invoices"))
+    survivors = bank.account_survivors(numbers).checkpoint(eager=True)
+    filled = invoices.fill_caches(headers, read_table(spark, root, "invoice_lines"), read_table(spark, root, "model_data"))
+    return (change_report(numbers, bank.repair_numbers(numbers, survivors), "number_id", "bank_numbers")
+            .union(change_report(owners, bank.repoint_owners(owners, survivors), "link_id", "bank_owners"))
+            .union(change_report(headers, filled.drop("filled"), "invoice_id", "invoices")))
+
+
+def _change_report_sql(name: str, key: str, columns: list[str], repaired: str) -> str:
+    """One part of the report: ``repaired`` selects the key and the columns after the repair."""
+    counts = [f"""SELECT '{name}' AS table_name, '{c}' AS column_name,
+      count(*) FILTER (WHERE o.{key} IS NOT NULL AND n.{key} IS NOT NULL AND o.{c} IS DISTINCT FROM n.{c}) AS n_changed,
+      count(*) FILTER (WHERE n.{key} IS NOT NULL AND o.{c} IS NOT NULL AND n.{c} IS NULL) AS n_cleared,
+      count(*) FILTER (WHERE o.{key} IS NOT NULL AND o.{c} IS NULL AND n.{c} IS NOT NULL) AS n_filled,
+      count(*) FILTER (WHERE n.{key} IS NULL) AS n_removed, count(*) FILTER (WHERE o.{key} IS NULL) AS n_added
+      FROM {name} o FULL JOIN ({repaired}) n ON o.{key} = n.{key}""" for c in columns]
+    return " UNION ALL ".join(counts)
+
+
+UPGRADE_CHANGE_REPORT_SQL = " UNION ALL ".join([
+    _change_report_sql("bank_numbers", "number_id", ["account", "number_type", "number", "number_compact", "create_date"],
+                       bank.BANK_NUMBERS_AFTER_MERGE_SQL),
+    _change_report_sql("bank_owners", "link_id", ["account", "owner", "company", "payable", "receivable"],
+                       bank.BANK_OWNERS_AFTER_MERGE_SQL),
+    _change_report_sql("invoices", "invoice_id", [
+        "company", "party", "invoice_type", "state", "number", "currency_code", "invoice_date", *invoices.CACHE_COLUMNS,
+        "create_date", "write_date"], f"""SELECT i.* REPLACE (c.untaxed_amount_cache AS untaxed_amount_cache,
+          c.tax_amount_cache AS tax_amount_cache, c.total_amount_cache AS total_amount_cache)
+          FROM invoices i JOIN ({invoices.INVOICE_AMOUNT_CACHE_SQL}) c USING (invoice_id)"""),
+])
