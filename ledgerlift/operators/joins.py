@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.hierarchy import rows_below
 from ledgerlift.operators.rows import is_true
 
 
@@ -206,37 +207,43 @@ def copy_attributes(df: DataFrame, pairs: DataFrame, id_col: str, cols: Sequence
 
 
 def cascade_delete(tables: Mapping[str, DataFrame], keys: Mapping[str, str], root: str,
-                   where: Column, edges: Sequence[tuple[str, str, str]],
+                   where: Column, edges: Sequence[tuple[str, ...]],
                    protected: DataFrame | None = None
                    ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``root`` rows matching ``where`` and, along ``edges``, every row that
-    depends on a deleted row; ``protected`` root ids (one column) are spared.
+    depends on a deleted row; ``protected`` root ids (one column) are spared as starting points.
 
     ``keys`` names each table's key column; an edge ``(child, column, parent)``
-    says ``child.column`` holds a key of ``parent``. Deletions spread until a
-    pass over the edges finds nothing new, so chains of any depth are covered.
+    says ``child.column`` holds a key of ``parent``, an edge ``(child, column, parent, model)``
+    that it holds the text ``'model,key'``. Each round looks only for rows that name a row
+    deleted in the round before. A table that refers to itself is a tree, whose rows below a
+    deleted one are found in few rounds whatever its depth.
     Returns ``(remaining tables, deleted rows as (source, row_id))``.
     """
     start = tables[root].filter(is_true(where)).select(F.col(keys[root]).alias("row_id"))
     if protected is not None:
         start = start.join(protected.toDF("row_id"), "row_id", "left_anti")
-    dead = {root: start.distinct().checkpoint(eager=True)}
-    sizes = {root: dead[root].count()}
-    grew = True
-    while grew:
-        grew = False
-        for child, column, parent in edges:
-            if parent not in dead:
-                continue
-            hit = (tables[child].join(dead[parent].withColumnRenamed("row_id", column), column,
-                                      "left_semi")
-                   .select(F.col(keys[child]).alias("row_id")))
-            merged = hit if child not in dead else dead[child].unionByName(hit)
-            merged = merged.distinct().checkpoint(eager=True)
-            n = merged.count()
-            if child not in dead or n > sizes[child]:
-                grew = True
-            dead[child], sizes[child] = merged, n
+    trees = {child: column for child, column, parent, *text in edges if child == parent and not text}
+    dead: dict[str, DataFrame] = {}
+    fresh = {root: start.distinct()}
+    while fresh:
+        for name, ids in fresh.items():
+            if name in trees:
+                ids = rows_below(tables[name], keys[name], trees[name], ids)
+            if name in dead:
+                ids = ids.join(dead[name], "row_id", "left_anti")
+            fresh[name] = ids.checkpoint(eager=True)
+        fresh = {name: ids for name, ids in fresh.items() if name not in dead or not ids.isEmpty()}
+        for name, ids in fresh.items():
+            dead[name] = dead[name].unionByName(ids) if name in dead else ids
+        found: dict[str, DataFrame] = {}
+        for child, column, parent, *model in edges:
+            if parent in fresh and not (child == parent and trees.get(child) == column):
+                named = F.concat(F.lit(f"{model[0]},"), F.col("row_id").cast("string")) if model else F.col("row_id")
+                hit = tables[child].join(fresh[parent].select(named.alias("_named")), F.col(column) == F.col("_named"),
+                                         "left_semi").select(F.col(keys[child]).alias("row_id"))
+                found[child] = found[child].unionByName(hit) if child in found else hit
+        fresh = {child: ids.distinct() for child, ids in found.items()}
     remaining = {name: (df.join(dead[name].withColumnRenamed("row_id", keys[name]), keys[name],
                                 "left_anti") if name in dead else df)
                  for name, df in tables.items()}

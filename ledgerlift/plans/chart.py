@@ -7,14 +7,16 @@ jobs here renumber and relink that chart and report where it is broken.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
-from ledgerlift.operators.hierarchy import cycle_members, leaves, nested_set
-from ledgerlift.operators.joins import expand_per_tenant
+from ledgerlift.operators.hierarchy import cycle_members, leaves, nested_set, rows_above
+from ledgerlift.operators.joins import cascade_delete, expand_per_tenant
 from ledgerlift.operators.rows import normalize_code
+from ledgerlift.session import fingerprint, output_dir
 from ledgerlift.sources.tables import read_table
 
 DEFAULT_WIDTH = 8
@@ -439,3 +441,45 @@ SELECT company,
   template, 'insert' AS action, code, name, kind, account_type
 FROM missing
 """
+
+
+def delete_closed_accounts(accounts: DataFrame, moves: DataFrame, properties: DataFrame
+                           ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete closed accounts with all accounts below them, the move lines on these accounts and
+    the properties that name them.
+
+    An account is closed when ``active`` is FALSE. One that comes from the template, or has
+    such an account below it, is no starting point. Returns the remaining tables by name and
+    the deleted rows.
+    """
+    from_template = accounts.filter(F.col("template").isNotNull()).select(F.col("account_id").alias("row_id"))
+    return cascade_delete(
+        {"ledger_accounts": accounts, "move_lines": moves, "properties": properties},
+        {"ledger_accounts": "account_id", "move_lines": "line_id", "properties": "prop_id"},
+        "ledger_accounts", ~F.col("active"),
+        [("ledger_accounts", "parent", "ledger_accounts"), ("move_lines", "account", "ledger_accounts"),
+         ("properties", "value_text", "ledger_accounts", "account.account")],
+        protected=rows_above(accounts, "account_id", "parent", from_template))
+
+
+def closed_account_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that go with the closed accounts. The three tables without them are written to a
+    new folder of the session's output location."""
+    remaining, deleted = delete_closed_accounts(*(read_table(spark, root, t) for t in ("ledger_accounts", "move_lines", "properties")))
+    folder = output_dir(spark, f"closed-accounts/{fingerprint(root)}-{uuid.uuid4().hex}")
+    for name, table in remaining.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return deleted
+
+
+CLOSED_ACCOUNT_CASCADE_SQL = """
+WITH RECURSIVE above AS (
+  SELECT account_id, parent FROM ledger_accounts WHERE template IS NOT NULL
+  UNION SELECT a.account_id, a.parent FROM ledger_accounts a JOIN above b ON a.account_id = b.parent),
+below AS (
+  SELECT account_id FROM ledger_accounts WHERE NOT active AND account_id NOT IN (SELECT account_id FROM above)
+  UNION SELECT a.account_id FROM ledger_accounts a JOIN below b ON a.parent = b.account_id)
+SELECT 'ledger_accounts' AS source, account_id AS row_id FROM below
+UNION SELECT 'move_lines', line_id FROM move_lines WHERE account IN (SELECT account_id FROM below)
+UNION SELECT 'properties', prop_id FROM properties WHERE value_text IN (SELECT 'account.account,' || account_id FROM below)
+"""
