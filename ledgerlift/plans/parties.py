@@ -3,15 +3,17 @@ names, language codes and tax identifiers."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.casefold import casefold
-from ledgerlift.functions.json_text import compact_json, is_valid_json
+from ledgerlift.functions.json_text import FIELDS, compact_json, is_valid_json, object_fields
 from ledgerlift.functions.text import FORBIDDEN_CHARS, compact_code
 from ledgerlift.operators.rows import recode_values
+from ledgerlift.session import fingerprint, output_dir
 from ledgerlift.sources.tables import read_table, reload_table
 
 BLANK = r"(?U)\A\s*\z"
@@ -61,6 +63,58 @@ def party_extra_to_json(spark: SparkSession, root: str) -> DataFrame:
                           F.lit(False).alias("converted"))
 
 
+def extra_fields(parties: DataFrame) -> DataFrame:
+    """``party_id, fields``: the top-level fields of every party's ``extra``; NULL where the
+    value is invalid or no object, an empty list where it is blank."""
+    blank = F.col("extra").isNull() | F.col("extra").rlike(BLANK)
+    fields = object_fields(F.when(~blank, F.col("extra")))
+    return parties.select("party_id", F.when(blank, F.array().cast(FIELDS)).otherwise(fields).alias("fields"))
+
+
+def field_types(fields: DataFrame) -> DataFrame:
+    """``(field, column_type, n_parties)``: the narrowest type that holds all values of a field,
+    and how many parties have a value. A field that has only nulls is a ``string``."""
+    kinds = F.collect_set("kind")
+    one = F.size(kinds) == 1
+    numbers = F.forall(kinds, lambda k: k.isin("bigint", "double")) & (F.size(kinds) > 0)
+    return fields.select(F.explode("fields").alias("f")).select("f.*").groupBy("field").agg(
+        F.when(one | ~numbers, F.when(one, kinds[0]).otherwise("string")).otherwise("double").alias("column_type"),
+        F.count("kind").alias("n_parties"))
+
+
+def with_typed_fields(parties: DataFrame, fields: DataFrame, types: DataFrame) -> DataFrame:
+    """``parties`` with a column per field instead of ``extra``.
+
+    A field whose name is taken, whatever its case, gets ``_2``, ``_3`` and so on after it.
+    """
+    columns, taken = {}, {c.lower() for c in parties.columns}
+    for row in types.orderBy("field").collect():
+        name, number = row["field"], 2
+        while name.lower() in taken:
+            name, number = f"{row['field']}_{number}", number + 1
+        taken.add(name.lower())
+        values = F.col("_fields")[row["field"]]
+        columns[name] = values.cast(row["column_type"])
+    entries = F.map_from_entries(F.transform("fields", lambda f: F.struct(f["field"], f["value"])))
+    typed = parties.join(fields.select("party_id", entries.alias("_fields")), "party_id", "left")
+    return typed.select(*[F.col(c) for c in parties.columns if c != "extra"], *[v.alias(name) for name, v in columns.items()])
+
+
+def party_extra_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of the parties' ``extra`` objects with type and count.
+
+    Parties with a typed column per field, and the list of parties whose value is invalid or no
+    object, are written to a new folder of the session's output location.
+    """
+    parties = read_table(spark, root, "parties")
+    fields = extra_fields(parties).checkpoint(eager=True)
+    types = field_types(fields).checkpoint(eager=True)
+    folder = output_dir(spark, f"party-fields/{fingerprint(root)}-{uuid.uuid4().hex}")
+    with_typed_fields(parties, fields, types).write.parquet(f"{folder}/parties.parquet")
+    fields.filter("fields IS NULL").select("party_id").write.parquet(f"{folder}/unread_parties.parquet")
+    return types
+
+
 PARTY_TEXT_COLUMNS = ["code", "name", "lang", "email", "tax_identifier"]
 PRODUCT_TEXT_COLUMNS = ["name", "code"]
 
