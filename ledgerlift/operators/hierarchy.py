@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.ids import sequential_ids
 
+# Forests of up to this many levels are numbered level by level.
+SHALLOW = 12
+
 
 def _jumps(df: DataFrame, id_col: str, parent_col: str, marked: DataFrame) -> DataFrame:
     """``(id, up, marked)``: every row with its parent and whether ``marked`` (column ``row_id``) lists it."""
@@ -70,14 +75,14 @@ def _tour(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     return rows.select("id", F.explode(F.array(entering, leaving)).alias("step")).select("id", "step.*")
 
 
-def nested_set(df: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
-    """Depth-first ``nleft``/``nright`` numbering of a forest, roots and siblings by id.
+def _toured(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """``(id, nleft, nright)`` of a forest of any depth.
 
     The two positions of a row are the places where the walk around the forest enters and
     leaves it. Each step finds its distance from the end by pointer jumping: every round
     doubles how far it sees, so a chain of 10,000 rows takes 15 rounds, and one in which no
     step newly sees the end is the last. Steps that do not lead there belong to rows on or
-    under a cycle or a missing parent; these get NULL positions and ``reachable`` FALSE.
+    under a cycle or a missing parent.
     """
     steps = _tour(df, id_col, parent_col).withColumn("left", F.when(F.col("next_id").isNull(), 0).otherwise(1).cast("bigint"))
     steps = steps.checkpoint(eager=True)
@@ -93,10 +98,42 @@ def nested_set(df: DataFrame, id_col: str = "id", parent_col: str = "parent") ->
         before, unfinished = unfinished, steps.filter("next_id IS NOT NULL").count()
     done = steps.filter(F.col("next_id").isNull())
     length = done.count()
-    places = done.groupBy("id").agg(*[
-        F.max(F.when(F.col("out") == out, length - 1 - F.col("left"))).alias(name) for name, out in (("nleft", False), ("nright", True))])
+    return done.groupBy("id").agg(*[F.max(F.when(F.col("out") == out, length - 1 - F.col("left"))).alias(name)
+                                    for name, out in (("nleft", False), ("nright", True))])
+
+
+def _walked(df: DataFrame, id_col: str, parent_col: str) -> DataFrame | None:
+    """``(id, nleft, nright)`` of a forest of at most ``SHALLOW`` levels, else None.
+
+    The forest is walked one level per round, each kept as soon as it is computed. A row's path
+    from its root gives its rank and its depth, all paths together the number of rows below it.
+    """
+    nodes = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")).checkpoint(eager=True)
+    levels = [nodes.filter("parent IS NULL").select("id", F.array("id").alias("path")).checkpoint(eager=True)]
+    while not levels[-1].isEmpty():
+        if len(levels) > SHALLOW:
+            return None
+        above = levels[-1].select(F.col("id").alias("parent"), "path")
+        levels.append(nodes.join(above, "parent").select("id", F.concat("path", F.array("id")).alias("path")).checkpoint(eager=True))
+    paths = reduce(DataFrame.union, levels)
+    sizes = paths.select(F.explode("path").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("size"))
+    left = 2 * F.col("pre") - F.size("path") + 1
+    return sequential_ids(paths, ["path"], start=0, id_col="pre").join(sizes, "id").select(
+        "id", left.alias("nleft"), (left + 2 * F.col("size") - 1).alias("nright"))
+
+
+def nested_set(df: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
+    """Depth-first ``nleft``/``nright`` numbering of a forest, roots and siblings by id.
+
+    Rows on or under a parent cycle or a missing parent get NULL positions and ``reachable``
+    FALSE. Forests of few levels, as charts of accounts are, take a round per level; deeper
+    ones take a number of rounds that grows with the logarithm of their size.
+    """
+    places = _walked(df, id_col, parent_col)
+    if places is None:
+        places = _toured(df, id_col, parent_col)
     return df.select(F.col(id_col).alias("id")).join(places, "id", "left").select(
-        F.col("id").alias(id_col), "nleft", "nright", F.col("nleft").isNotNull().alias("reachable"))
+        F.col("id").alias(id_col), F.col("nleft").cast("bigint"), F.col("nright").cast("bigint"), F.col("nleft").isNotNull().alias("reachable"))
 
 
 def cycle_members(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:

@@ -211,3 +211,24 @@ def split_links(links: DataFrame, owner_col: str, target_col: str, mapping: Data
              .select(owner_col, F.col("_new").alias(target_col)))
     kept = pairs.join(m.select("_old").distinct(), F.col(target_col) == F.col("_old"), "left_anti")
     return kept.unionByName(moved).distinct()
+
+
+def longest_prefix_match(df: DataFrame, key: str, code: str, index: DataFrame, index_code: str, value: str,
+                         max_strip: int | None = None) -> DataFrame:
+    """``(key, matched code, value)``: for every row the entry of ``index`` with the longest code
+    that the row's code starts with, having at most ``max_strip`` characters less.
+
+    Rows are joined by equality with their prefixes, and only with those of a length that the
+    index has. Rows without a match are left out; entries that share a code count as the lowest ``value``.
+    """
+    entries = index.filter(F.col(index_code) != "").groupBy(F.col(index_code).alias("_prefix")).agg(F.min(value).alias("_value"))
+    lengths = entries.select(F.char_length("_prefix").alias("n")).distinct()
+    lengths = sorted(row["n"] for row in lengths.collect())
+    if not lengths:
+        return df.select(key, F.col(code).alias(index_code), F.lit(None).cast(index.schema[value].dataType).alias(value)).limit(0)
+    size = F.char_length(code)
+    fits = F.filter(F.lit(lengths), lambda n: (n <= size) & (n >= size - (F.lit(max_strip) if max_strip is not None else size)))
+    prefixes = df.select(key, F.explode(F.transform(fits, lambda n: F.substring(F.col(code), F.lit(1), n))).alias("_prefix"))
+    best = prefixes.join(entries, "_prefix").groupBy(key).agg(
+        F.max(F.struct(F.char_length("_prefix").alias("n"), "_prefix", "_value")).alias("best"))
+    return best.select(key, F.col("best._prefix").alias(index_code), F.col("best._value").alias(value))

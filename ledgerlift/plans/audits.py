@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,28 +57,40 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def dangling_keys(tables: Mapping[str, DataFrame], child: str, col: str, parent: str, key: str
-                  ) -> DataFrame:
-    if child in COPIED_TABLES:
-        # Copies share their line id, so one row per (id, column value) counts each once.
-        ident = COPIED_TABLES[child]
-        rows = tables[child].select(ident, col).distinct().select(col)
-    else:
-        rows = tables[child].select(col)
-    keys = tables[parent].select(F.col(key).alias(col)).distinct()
-    dangling = rows.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return dangling.agg(F.count(F.lit(1)).alias("n_dangling"),
-                        F.count_distinct(col).alias("n_distinct_values")).select(
-        F.lit(f"{child}.{col}").alias("edge"), "n_dangling", "n_distinct_values")
+def _key_roles(df: DataFrame, table: str) -> DataFrame:
+    """``(edge, value, given)`` for every foreign key that the table holds or that names it, from
+    one scan; ``given`` tells keys of its own rows from references."""
+    roles = []
+    for number, (child, col, parent, key) in enumerate(FOREIGN_KEYS):
+        roles += [F.struct(F.lit(number).alias("edge"), F.col(c).cast("bigint").alias("value"), F.lit(given).alias("given"))
+                  for owner, c, given in ((child, col, False), (parent, key, True)) if owner == table]
+    return df.select(F.explode(F.array(*roles)).alias("role")).select("role.*").filter("value IS NOT NULL")
 
 
 def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Dangling references per known edge, over tables given by name."""
-    parts = [dangling_keys(tables, *edge) for edge in FOREIGN_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Dangling references per known edge, over tables given by name.
+
+    References and keys of all edges are one table, grouped once by edge and value. Counts are
+    combined map-side, so a value on a third of the rows is no hot group. Only where a table has
+    copies of rows are the few rows with dangling values looked up again, to count each once.
+    """
+    names = sorted({n for edge in FOREIGN_KEYS for n in (edge[0], edge[2])})
+    roles = reduce(DataFrame.union, [_key_roles(tables[name], name) for name in names])
+    dangling = roles.groupBy("edge", "value").agg(F.max("given").alias("given"), F.count(F.lit(1)).alias("n")).filter(
+        "NOT given").checkpoint(eager=True)
+    counts = dangling.groupBy("edge").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_values"))
+    edges = dangling.sparkSession.createDataFrame(
+        [(k, f"{child}.{col}", child in COPIED_TABLES) for k, (child, col, _, _) in enumerate(FOREIGN_KEYS)],
+        "edge int, name string, copied boolean")
+    once = reduce(DataFrame.union, [
+        tables[name].select(F.col(ident).alias("row"), F.explode(F.array(*[
+            F.struct(F.lit(k).alias("edge"), F.col(edge[1]).cast("bigint").alias("value"))
+            for k, edge in enumerate(FOREIGN_KEYS) if edge[0] == name])).alias("role")).select("row", "role.*")
+        for name, ident in COPIED_TABLES.items()]).join(dangling.select("edge", "value"), ["edge", "value"], "left_semi")
+    once = once.distinct().groupBy("edge").agg(F.count(F.lit(1)).alias("n_once"))
+    return edges.join(counts, "edge", "left").join(once, "edge", "left").select(
+        F.col("name").alias("edge"), F.coalesce(F.when(F.col("copied"), F.col("n_once")).otherwise(F.col("n")), F.lit(0)).alias("n_dangling"),
+        F.coalesce("n_values", F.lit(0)).alias("n_distinct_values"))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.ids import sequential_ids
 from ledgerlift.operators.hierarchy import cycle_members, leaves, nested_set, rows_above
 from ledgerlift.operators.joins import cascade_delete, expand_per_tenant
+from ledgerlift.operators.lookups import longest_prefix_match
 from ledgerlift.operators.rows import normalize_code
 from ledgerlift.session import fingerprint, output_dir
 from ledgerlift.sources.tables import read_table
@@ -483,3 +484,19 @@ SELECT 'ledger_accounts' AS source, account_id AS row_id FROM below
 UNION SELECT 'move_lines', line_id FROM move_lines WHERE account IN (SELECT account_id FROM below)
 UNION SELECT 'properties', prop_id FROM properties WHERE value_text IN (SELECT 'account.account,' || account_id FROM below)
 """
+
+
+def nearest_templates(spark: SparkSession, root: str, max_strip: int | None = None) -> DataFrame:
+    """Every account with a code, and the template whose code is its longest prefix, at most
+    ``max_strip`` characters shorter: where a custom account belongs in the template's chart."""
+    accounts = read_table(spark, root, "ledger_accounts", ["account_id", "code"])
+    templates = read_table(spark, root, "account_templates", ["template_id", F.col("code").alias("template_code")])
+    return longest_prefix_match(accounts, "account_id", "code", templates, "template_code", "template_id", max_strip)
+
+
+NEAREST_TEMPLATES_SQL = """
+SELECT account_id, t.code AS template_code, min(template_id) AS template_id
+FROM ledger_accounts a JOIN account_templates t ON t.code <> '' AND starts_with(a.code, t.code)
+GROUP BY account_id, t.code
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY length(t.code) DESC) = 1
+"""

@@ -422,22 +422,6 @@ def factor_categories(assignments: DataFrame, keys: list[str],
     return assigned, categories
 
 
-def factor_product_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Each product template's accounting category per company, created where missing.
-
-    The template-level expense and revenue account properties move to the
-    category; the remaining property rows are :func:`without_moved_fields`.
-    """
-    props = read_table(spark, root, "properties", PROPERTY_COLUMNS)
-    tenants = props.filter(F.col("company").isNotNull()).select("company").distinct()
-    assigned, _ = factor_categories(template_accounting(props, tenants),
-                                    ["company", *CATEGORY_FIELDS])
-    name = F.concat_ws(" | ", *[F.coalesce(F.col(f).cast("string"), F.lit("-"))
-                               for f in CATEGORY_FIELDS])
-    return assigned.select("template", "company", "category_id", name.alias("category_name"),
-                           *CATEGORY_FIELDS, "created")
-
-
 def without_moved_fields(props: DataFrame) -> DataFrame:
     """Property rows left once template-level category fields moved to categories."""
     moved = F.col("field_name").isin(CATEGORY_FIELDS) & record_of(F.col("res"), TEMPLATE).isNotNull()
@@ -517,24 +501,6 @@ SELECT template, company,
 FROM acc WHERE account_expense IS NULL OR account_revenue IS NULL
 """
 
-FACTOR_PRODUCT_CATEGORIES_SQL = _TEMPLATE_ACCOUNTING_SQL.format(
-    templates="SELECT DISTINCT template FROM r WHERE template IS NOT NULL",
-    tenants="SELECT DISTINCT company FROM properties WHERE company IS NOT NULL") + """
-, cats AS (
-  SELECT company, account_expense, account_revenue,
-    row_number() OVER (ORDER BY company NULLS FIRST, account_expense NULLS FIRST,
-                       account_revenue NULLS FIRST) AS category_id
-  FROM (SELECT DISTINCT company, account_expense, account_revenue FROM acc))
-SELECT a.template, a.company, c.category_id,
-  coalesce(CAST(a.account_expense AS VARCHAR), '-') || ' | '
-    || coalesce(CAST(a.account_revenue AS VARCHAR), '-') AS category_name,
-  a.account_expense, a.account_revenue, true AS created
-FROM acc a JOIN cats c ON c.company = a.company
-  AND c.account_expense IS NOT DISTINCT FROM a.account_expense
-  AND c.account_revenue IS NOT DISTINCT FROM a.account_revenue
-"""
-
-
 _COMPANY_SETTINGS_SQL = """
 WITH p AS (
   SELECT prop_id, company, field_name, value_text,

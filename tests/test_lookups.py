@@ -1,8 +1,12 @@
 """Link-moving operators on small made-up tables, checked against plain Python."""
 
+import random
+
+import pytest
+
 from ledgerlift.operators.lookups import (add_default_links, ensure_last_child,
-                                          link_with_fallback, migrate_lookup, relink_to_variant,
-                                          remap_by_name, two_level_tree)
+                                          link_with_fallback, longest_prefix_match, migrate_lookup,
+                                          relink_to_variant, remap_by_name, two_level_tree)
 from ledgerlift.plans.catalog import DEFAULT_GROUP_PREFIXES, migrate_statuses
 from pyspark.sql import functions as F
 
@@ -120,3 +124,20 @@ def test_replace_members_by_join_matches_literal_map(spark):
                     .collect())
     assert joined == literal
     assert literal[1] == (2, [9, 8], True)
+
+
+@pytest.mark.parametrize("max_strip", [None, 0, 1, 3])
+def test_longest_prefix_equals_a_search(spark, max_strip):
+    rng = random.Random(5)
+    codes = [None, "", "4", "43", "430", "4301"] + ["".join(rng.choices("43ñ%", k=rng.randint(1, 7))) for _ in range(60)]
+    index = [(i, "".join(rng.choices("43ñ%", k=rng.randint(0, 4)))) for i in range(25)] + [(99, None)]
+    want = {}
+    for key, code in enumerate(codes):
+        fits = [(len(c), c, -i) for i, c in index if c and code and code.startswith(c)
+                and (max_strip is None or len(code) - len(c) <= max_strip)]
+        if fits:
+            _, best, low = max(fits)
+            want[key] = (best, -low)
+    got = longest_prefix_match(spark.createDataFrame(list(enumerate(codes)), "key long, code string"), "key", "code",
+                               spark.createDataFrame(index, "id long, prefix string"), "prefix", "id", max_strip)
+    assert {r["key"]: (r["prefix"], r["id"]) for r in got.collect()} == want
