@@ -6,6 +6,7 @@ All texts here, insults included, are made up for the tests.
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -178,21 +179,28 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert sum(r["page_id"] == 6 for r in chunks) == 3
 
 
+def _main_texts(spark, pages):
+    """Main text by page id; ``pages`` are (id, URL, HTML)."""
+    got = page_wrappers.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert len(got) == len(pages)
+    return {r["page_id"]: r["text"] for r in got}
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = ('<html><head><title>t</title><script>var a="</p>"</script></head><body><nav>Home</nav><div class="ad">Buy</div>'
             "<article><h1>Head</h1><p>One &amp;  <b>two</b><p>Three<br>four</article><div id=comments>me</div></body>")
-    assert page_wrappers.main_text(page) == "Head\n\nOne & two\n\nThree four"
+    assert _main_texts(spark, [(1, None, page)]) == {1: "Head\n\nOne & two\n\nThree four"}
     pages = [(k, "http://h/x", f"<body><div>Same notice</div><div>Text {k}</div></body>") for k in range(6)]
     pages += [(9, None, None), (10, "http://h/x", "")]
     got = page_wrappers.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"Text {k}" for k in range(6)}, 9: "", 10: ""}
 
 
-def test_article_text_with_telling_class_names_stays():
+def test_article_text_with_telling_class_names_stays(spark):
     page = ('<div class="site-menu">Menu</div><main class="with-sidebar"><p class="share-price">Up 3 %</p>'
             '<section class="related-work"><p>Earlier studies</p></section><div id=social-history>Lives alone</div>'
             '<div class="box share-buttons">Share</div><div class="ad">Buy</div></main>')
-    assert page_wrappers.main_text(page) == "Up 3 %\n\nEarlier studies\n\nLives alone"
+    assert _main_texts(spark, [(1, None, page)]) == {1: "Up 3 %\n\nEarlier studies\n\nLives alone"}
 
 
 def test_template_text_inside_articles_goes(spark):
@@ -203,6 +211,28 @@ def test_template_text_inside_articles_goes(spark):
         **{k: f"Text {k}" for k in range(6)}, **{10 + k: "Only text" for k in range(4)}}
 
 
+def test_wrappers_tell_template_from_repeated_article_text(spark):
+    """Two layouts on one host, menus without telling names, and subheadings that all articles share."""
+    one = "<div class=q1><ul><li>Start</li><li>Shop</li></ul></div><div class=q2><h1>T{0}</h1><h2>Summary</h2><p>A{0}</p><p>Note</p><p>B{0}</p></div>"
+    two = "<section class=k><p>Start</p><p>Contact</p></section><section class=z><p>C{0}</p><p>D{0}</p></section><div>Bye</div>"
+    pages = [(k, "http://h/x", (one if k < 7 else two).format(k)) for k in range(11)]
+    pages += [(20, "http://h/x", pages[0][2])] + [(30 + k, "http://copies/x", "<div>Same</div><p>text</p>") for k in range(5)]
+    want = {k: f"T{k}\n\nSummary\n\nA{k}\n\nNote\n\nB{k}" if k < 7 else f"C{k}\n\nD{k}" for k in range(11)}
+    assert _main_texts(spark, pages) == {**want, 20: want[0], **{30 + k: "Same\n\ntext" for k in range(5)}}
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!x ", "<script ", '<p "', "<div>x", "</p><div>"])
+def test_broken_markup_is_read_in_linear_time(broken):
+    began = time.perf_counter()
+    page_wrappers.read_blocks(broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - began < 20
+
+
+def test_no_pages_give_no_texts(spark):
+    nothing = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert page_wrappers.extract_pages(nothing).count() == 0
+
+
 def test_later_copies_of_line_runs_go(spark, empty):
     long = "a line that is long enough to be removed by itself " * 3
     texts = [(2, f"x\n{long}\ny"), (1, f"{long}\nfirst"), (3, "p" * 60 + "\n\n" + "q" * 60 + "\nnew"),
