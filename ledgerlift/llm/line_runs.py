@@ -10,20 +10,22 @@ looked up at its full size: each of its lines lies in a shortest run that is lon
 from the run's start or from its end, and every part of a repeated run is repeated as well.
 Only these shortest runs, at most two a line, are looked up in the corpus.
 
-Shorter runs are often repeated by chance, but not in many documents. A run that stands in
-many is boilerplate whatever its length. Each of its lines stands in as many documents, so
-lines are counted one by one.
+Shorter runs are often repeated by chance, but not in a notable share of all documents. A run
+that does stand in so many is boilerplate. Each of its lines stands in as many documents, so
+lines are counted one by one. Lines of one or two words, like a lone "The.", say too little
+to be boilerplate and only go with a longer run.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.batches import in_small_batches
@@ -31,6 +33,8 @@ from ledgerlift.sources.tables import read_table
 
 MIN_CHARS = 100
 MIN_DOCS = 20
+MIN_SHARE = 0.002
+MIN_WORDS = 3
 BLANKS = " \t\n\x0b\f\r"
 KEY = ["doc", "print"]
 RANK = ["high", "low"]
@@ -75,7 +79,8 @@ def _shortest_runs(chars: np.ndarray, doc: np.ndarray, min_chars: int) -> tuple[
 
 def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc, print, at, size, long, high, low)``: the runs to look up, whether they have
-    ``min_chars`` characters, and their ranks in two parts."""
+    ``min_chars`` characters, and their ranks in two parts. Shorter runs are single lines of
+    at least ``MIN_WORDS`` words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [[x for x in (t.as_py() or "").split("\n") if x.strip(BLANKS)] for t in batch.column(2)]
@@ -84,9 +89,12 @@ def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             chars = np.array([len(x) for t in texts for x in t], np.int64)
             lines = np.frombuffer(b"".join(xxhash.xxh3_128_digest(x.encode()) for t in texts for x in t), "<u8")
             starts, sizes = _shortest_runs(chars, doc, min_chars)
+            total = np.append(0, np.cumsum(chars))
+            telling = np.array([len(x.split(None, MIN_WORDS - 1)) >= MIN_WORDS for t in texts for x in t], bool)
+            looked_up = (total[starts + sizes] - total[starts] >= min_chars) | telling[starts]
+            starts, sizes = starts[looked_up], sizes[looked_up]
             ranks = _ranks(lines.reshape(-1, 2), starts, sizes).view(np.int64)
             rows = pa.array(doc[starts])
-            total = np.append(0, np.cumsum(chars))
             yield pa.record_batch(
                 [batch.column(0).take(rows), batch.column(1).take(rows),
                  pa.array((starts - (np.cumsum(counts) - counts)[doc[starts]]).astype(np.int32)),
@@ -98,16 +106,18 @@ def ranked_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         run, "doc bigint, print bigint, at int, size int, long boolean, high bigint, low bigint")
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                  min_share: float = MIN_SHARE) -> DataFrame:
     """``(doc, print, at, size)``: runs of ``size`` lines, from line ``at`` (blank lines not
     counted), that stand earlier in the corpus too and have ``min_chars`` characters or
-    stand in ``min_docs`` documents.
+    stand in a share of ``min_share`` of all documents, ``min_docs`` at least.
 
     ``doc`` and ``print`` are a row's ``doc_id`` and a hash of its text. Earlier means a
     lower id (NULL first), then a lower hash, then a lower line. Rows repeated in full are
     one document. Longer runs appear as overlapping ones that cover the same lines.
     """
     runs, place = ranked_runs(docs, min_chars), F.struct(*KEY, "at")
+    min_docs = max(min_docs, math.ceil(min_share * docs.count()))
     repeats = runs.groupBy(*RANK).agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("copies")).filter(
         ~F.col("first").eqNullSafe(F.col("last"))).select(*RANK, "first", "copies")
@@ -136,13 +146,9 @@ def _without_lines(text: str, starts: list[int], sizes: list[int]) -> str:
     return "\n".join(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted, and ``n_removed`` lines each.
-
-    ``n_chars`` is brought up to date where the table has it. Texts without repeated
-    runs, NULL and empty ones included, stay as they are.
-    """
-    runs = repeated_runs(docs, min_chars, min_docs).groupBy(*KEY).agg(
+def _edited_rows(docs: DataFrame, min_chars: int, min_docs: int, min_share: float) -> tuple[DataFrame, list[Column]]:
+    """Rows of ``docs`` as ``row`` with their ``edited`` text, and the columns to make of them."""
+    runs = repeated_runs(docs, min_chars, min_docs, min_share).groupBy(*KEY).agg(
         F.collect_set(F.struct("at", "size")).alias("runs")).select(
         *KEY, F.col("runs.at").alias("starts"), F.col("runs.size").alias("sizes"))
 
@@ -156,10 +162,30 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     edited = kept.join(runs, F.col("id").eqNullSafe(F.col("doc")) & (F.col("text_print") == F.col("print")), "left"
                        ).select("row", cut.asNondeterministic()("row.text", "starts", "sizes").alias("edited"))
     columns = {"text": F.col("edited"), "n_chars": F.length("edited").cast("bigint")}
-    return edited.select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns],
+    return edited, [columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                        min_share: float = MIN_SHARE) -> DataFrame:
+    """``docs`` with later copies of repeated line runs deleted, and ``n_removed`` lines each.
+
+    ``n_chars`` is brought up to date where the table has it, and a column ``n_removed``
+    that it has already is replaced. Texts without repeated runs, NULL and empty ones
+    included, stay as they are.
+    """
+    edited, columns = _edited_rows(docs, min_chars, min_docs, min_share)
+    return edited.select(*[c for c, name in zip(columns, docs.columns) if name != "n_removed"],
                          (F.size(_lines("row.text")) - F.size(_lines("edited"))).cast("bigint").alias("n_removed"))
 
 
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                           min_share: float = MIN_SHARE) -> DataFrame:
+    """``docs`` with the same columns and without later copies of repeated line runs; documents
+    that lose all their text by it go."""
+    edited, columns = _edited_rows(docs, min_chars, min_docs, min_share)
+    return edited.filter(F.col("edited").eqNullSafe(F.col("row.text")) | F.col("edited").rlike(r"\S")).select(*columns)
+
+
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The text of every row of ``documents`` without later copies of repeated line runs."""
     return drop_repeated_lines(read_table(spark, root, "documents", ["doc_id", "text"]))

@@ -161,10 +161,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     surplus = prints.groupBy("place").agg(F.count(F.lit(1)).alias("rows")).join(stay, "place", "left").filter(
         F.col("stays").isNull() | (F.col("rows") > 1)).select(
         F.col("place.doc_id").alias("id"), F.col("place.print").alias("print"), "stays").checkpoint(eager=True)
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("print"))
-    repeated = docs.join(surplus.filter("stays"), same).groupBy("id", "print").agg(
-        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return docs.join(surplus, same, "left_anti").select(docs.columns).unionAll(repeated)
+    # Input rows travel as one struct, so their columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("print"))
+    repeated = rows.join(surplus.filter("stays"), same).groupBy("id", "print").agg(F.min("row").alias("row"))
+    return rows.join(surplus, same, "left_anti").unionAll(repeated.select("row")).select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

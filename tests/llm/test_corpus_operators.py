@@ -279,6 +279,29 @@ def test_short_lines_of_many_documents_go(spark):
     assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(want)
 
 
+def test_a_common_line_is_a_share_of_all_documents(spark):
+    often, word = "All rights reserved.", "The."
+    rows = [(k, f"{often}\n{word}\ntext {k}" if k < 25 else f"text {k}") for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    cut = {r["doc_id"]: r["text"] for r in line_runs.drop_repeated_lines(docs).collect()}
+    assert cut == {k: t.removeprefix(f"{often}\n") if k else t for k, t in rows}
+    assert {tuple(r[:2]) for r in line_runs.drop_repeated_lines(docs, min_share=0.3).collect()} == set(rows)
+
+
+def test_documents_may_have_columns_of_any_name(spark):
+    line = "a line that is long enough to go where it stands again " * 3
+    names = ["id", "print", "stays", "n_removed", "row", "edited", "runs", "doc", "place", "high", "text_print", "starts"]
+    rows = [(k, text, *[f"{n}{k}" for n in names])
+            for k, text in enumerate([f"{line}\none two three", f"{line}\nfour five six", line, None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, " + ", ".join(f"`{n}` string" for n in names))
+    cut = line_runs.without_repeated_lines(docs)
+    assert cut.columns == docs.columns
+    want = {rows[0], (1, "four five six", *rows[1][2:]), rows[3], rows[4]}
+    assert set(map(tuple, cut.collect())) == want
+    kept = simhash.keep_one_per_group(cut)
+    assert kept.columns == docs.columns and set(map(tuple, kept.collect())) == want - {rows[4]}
+
+
 def test_fingerprints_bear_edits(docs, rows, empty):
     band = imatch.lexicon(docs, max_share=1.0)
     got = imatch.compare_with_edits(docs, band).collect()
