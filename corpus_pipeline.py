@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlift.llm import line_runs, packing, repeated_text, simhash, toxicity
 from ledgerlift.session import ensure_checkpoint_dir
@@ -25,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated line runs; those left without text go."""
-    edited = line_runs.drop_repeated_lines(docs)
-    return edited.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
+    return line_runs.without_repeated_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
