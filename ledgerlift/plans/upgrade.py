@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.text import FORBIDDEN_CHARS, compact_code
+from ledgerlift.operators.digests import compare_groups
 from ledgerlift.operators.hierarchy import nested_set
 from ledgerlift.operators.joins import nullify_dangling, purge_orphans
 from ledgerlift.functions.json_text import compact_json
@@ -46,8 +47,10 @@ from ledgerlift.session import fingerprint, output_dir
 from ledgerlift.sources.tables import (append_rows, finished_copy, hadoop_fs, read_table,
                                        read_tables, write_once)
 
-# Tables copied to the backup location before any step changes them.
-SNAPSHOT_TABLES = ("invoices", "invoice_lines", "move_lines", "properties", "ledger_accounts")
+# Tables copied to the backup location before any step changes them, with their keys.
+SNAPSHOT_KEYS = {"invoices": "invoice_id", "invoice_lines": "line_id", "move_lines": "line_id",
+                 "properties": "prop_id", "ledger_accounts": "account_id"}
+SNAPSHOT_TABLES = tuple(SNAPSHOT_KEYS)
 
 # Every table of the database extract.
 DATABASE_TABLES = ("companies", "parties", "bank_numbers", "bank_owners", "ledger_accounts",
@@ -95,6 +98,36 @@ def upgrade_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, root, output_dir(spark, f"snapshots/{fingerprint(root)}"))
 
 
+def verify_backups(spark: SparkSession, root: str, backup_root: str) -> DataFrame:
+    """Compare each table with its backup by digests of row groups; one report row per table.
+
+    Columns: ``table_name``, ``rows_in_source``, ``rows_in_backup`` and ``different_groups``,
+    the sorted numbers of the row groups that differ. It is empty if the backup equals the
+    source; :func:`ledgerlift.operators.digests.different_rows` names the rows behind it.
+    A table without a backup has NULL there and in ``rows_in_backup``.
+    """
+    parts = []
+    for name, key in SNAPSHOT_KEYS.items():
+        source, path = read_table(spark, root, name), finished_copy(spark, f"{backup_root}/{name}")
+        groups = compare_groups(source, spark.read.parquet(path) if path else source.limit(0), [key])
+        backed_up = F.lit(path is not None)
+        parts.append(groups.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("rows_left"), F.lit(0)).alias("rows_in_source"),
+            F.when(backed_up, F.coalesce(F.sum("rows_right"), F.lit(0))).alias("rows_in_backup"),
+            F.when(backed_up, F.sort_array(F.collect_list(F.when(~F.col("equal"), F.col("row_group"))))
+                   ).alias("different_groups")))
+    return _union(parts)
+
+
+def backup_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Back up the changing tables where no backup exists, then compare all with their source."""
+    folder = output_dir(spark, f"snapshots/{fingerprint(root)}")
+    for name in SNAPSHOT_TABLES:
+        write_once(spark, read_table(spark, root, name), f"{folder}/{name}")
+    return verify_backups(spark, root, folder)
+
+
 # ---------------------------------------------------------------- steps
 
 @dataclass(frozen=True)

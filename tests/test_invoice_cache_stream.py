@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from compare import normalize
 from conftest import data_root
 from ledgerlift.plans.invoices import CACHE_COLUMNS, fill_caches
-from ledgerlift.sources.tables import read_table
-from ledgerlift.streaming.invoice_caches import (current_caches, snapshot_caches,
+from ledgerlift.sources.tables import read_table, write_once
+from ledgerlift.streaming.invoice_caches import (current_caches, latest_sums, snapshot_caches,
                                                  start_cache_stream)
 
 
@@ -120,6 +120,38 @@ def test_replayed_batch_counts_once(spark):
                            registry, sink, ckpt)
     q.awaitTermination()
     once = _rows(current_caches(spark, sink))
-    spark.read.parquet(sink).write.mode("append").parquet(sink)
+    changes = os.path.join(sink, "changes", "0")
+    assert spark.read.parquet(changes).count() > 0
+    spark.read.parquet(changes).write.mode("append").parquet(changes)
     assert _rows(current_caches(spark, sink)) == once
     assert once == _rows(fill_caches(invoices, lines, registry))
+
+
+def test_reads_stay_small_and_stops_lose_nothing(spark):
+    """Twelve batches with a new base every third; one base is left unfinished, as by a stop."""
+    root = data_root("odd")
+    invoices = read_table(spark, root, "invoices")
+    lines = read_table(spark, root, "invoice_lines")
+    registry = read_table(spark, root, "model_data")
+    work = tempfile.mkdtemp(prefix="cache-stream-bases-")
+    inv_in, lines_in = os.path.join(work, "invoices"), os.path.join(work, "lines")
+    os.makedirs(inv_in)
+    os.makedirs(lines_in)
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    _drop_file(invoices, inv_in, "i.parquet")
+    files = []
+    for i in range(12):
+        _drop_file(lines.filter(F.abs(F.hash("line_id")) % 12 == i), lines_in, f"l{i}.parquet")
+        if i == 6:
+            os.makedirs(os.path.join(sink, "base", "6", "attempt-0"))
+        start_cache_stream(spark.readStream.schema(invoices.schema).parquet(inv_in),
+                           spark.readStream.schema(lines.schema).parquet(lines_in),
+                           registry, sink, ckpt, batches_per_base=3).awaitTermination()
+        files.append(len(latest_sums(spark, sink).inputFiles()))
+    assert sorted(os.listdir(os.path.join(sink, "base")), key=int) == ["3", "6", "9"]
+    assert max(files[3:]) <= 4 * max(files[:3])
+    expected = _rows(fill_caches(invoices, lines, registry))
+    assert _rows(current_caches(spark, sink)) == expected
+    # A stop right after a new base: it has no changes yet.
+    write_once(spark, latest_sums(spark, sink), os.path.join(sink, "base", "12"))
+    assert _rows(current_caches(spark, sink)) == expected
