@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.ids import sequential_ids
 from ledgerlift.session import ensure_checkpoint_dir
 
 
@@ -117,8 +118,18 @@ def reload_table(df: DataFrame, target_columns: Iterable[str],
     return df.select(*cols)
 
 
-def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
-    """Union rows into a table; columns the new rows lack are NULL."""
+def append_rows(df: DataFrame, rows: DataFrame, id_col: str | None = None,
+                order: Sequence[Column | str] = ()) -> DataFrame:
+    """Union rows into a table; columns the new rows lack are NULL.
+
+    With ``id_col`` the new rows get ids that continue after the table's highest, in the given
+    ``order`` or else in that of all their columns. An id they bring along is replaced.
+    """
+    if id_col is not None:
+        highest = df.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+        rows = rows.drop(id_col)
+        rows = sequential_ids(rows, order or rows.columns, highest + 1, id_col).withColumn(
+            id_col, F.col(id_col).cast(df.schema[id_col].dataType))
     return df.unionByName(rows.select(*[c for c in rows.columns if c in df.columns]),
                           allowMissingColumns=True)
 

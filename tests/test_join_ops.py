@@ -42,6 +42,9 @@ def test_insert_missing_and_sources(spark):
     assert _t(insert_missing(df, rows, ["id"])) == [(3, "c"), (3, "c")]
     appended = append_rows(df, spark.createDataFrame([(5,)], "id bigint"))
     assert _t(appended) == [(1, "a"), (2, None), (5, None)]
+    new = spark.createDataFrame([("z", 1), ("x", 1), (None, 9)], "code string, id bigint")
+    assert _t(append_rows(df, new, "id")) == [(1, "a"), (2, None), (3, None), (4, "x"), (5, "z")]
+    assert _t(append_rows(df.limit(0), new, "id", [F.desc("code")])) == [(1, "z"), (2, "x"), (3, None)]
     links = spark.createDataFrame([(7, 8)], "party bigint, agent bigint")
     reloaded = reload_table(links, ["party", "agent", "company", "note"], {"company": 1})
     assert reloaded.columns == ["party", "agent", "company", "note"]

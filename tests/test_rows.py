@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.rows import (fill_nulls, filter_rows, flip_sign, merge_text_columns,
+from ledgerlift.operators.rows import (add_discount_formula, fill_nulls, filter_rows, flip_sign, merge_text_columns,
                                        normalize_code, normalize_identifiers, retire_rows,
                                        rewrite_text)
 from ledgerlift.operators.schema import add_columns, cast_columns, rename_columns, text_to_json
@@ -106,3 +106,16 @@ def test_import_legacy_users(spark):
     existing = spark.createDataFrame([("BOB@mail.com",)], "email string")
     got = sorted(tuple(r) for r in import_legacy_users(legacy, existing).collect())
     assert got == [("ann@mail.com", 3, "sha1$h2$s2"), ("eve@mail.com", 8, "sha1$h6")]
+
+
+def test_the_header_rate_is_the_last_term_of_the_formula(spark):
+    lines = spark.createDataFrame(
+        [(1, 10, 0.1, 0.05), (2, 10, None, 0.0), (3, 11, 0.1, None), (4, None, 0.2, None), (5, 12, None, None), (6, 99, 0.3, None)],
+        "id bigint, sale bigint, d1 double, d2 double").selectExpr(
+        "id", "sale", "cast(d1 as decimal(9,4)) d1", "cast(d2 as decimal(9,4)) d2")
+    sales = spark.createDataFrame([(10, 0.025), (11, 0.0), (12, None)], "sale_id bigint, rate double").selectExpr(
+        "sale_id", "cast(rate as decimal(9,4)) rate")
+    got = add_discount_formula(lines, ["d1", "d2"], sales, "sale", "sale_id", "rate")
+    assert got.columns == [*lines.columns, "discount_formula"]
+    assert {r["id"]: r["discount_formula"] for r in got.collect()} == {
+        1: "10+5+2.5", 2: "2.5", 3: "10", 4: "20", 5: None, 6: "30"}
