@@ -3,6 +3,7 @@ and merging records together with everything that names them."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -123,11 +124,14 @@ def follow_references(df: DataFrame, column: str, index: DataFrame) -> DataFrame
     one = index.groupBy(F.col("model").alias("_model"), F.col("id").alias("_id")).agg(
         F.min(F.struct(F.lit(True).alias("there"), *attributes)).alias("_record"))
     known = [row["model"] for row in index.select("model").distinct().collect()]
-    # Only references that can be found take part in the join; all others stay where they are.
+    # References that cannot be found match no entry. Dealt by model and id they would meet in one
+    # task per model, so a hash of the whole row spreads them (maps and variants have no hash).
+    hashed = F.hash(*[name for name, kind in df.dtypes if not re.search("map<|variant", kind)])
     parsed = df.withColumns({"model": reference_model(column), "record_id": reference_id(column)}).withColumn(
-        "_at", F.when(F.col("model").isin(known), F.col("record_id")))
-    joined = parsed.join(one, (F.col("model") == F.col("_model")) & (F.col("_at") == F.col("_id")), "left")
+        "_at", F.coalesce(F.when(F.col("model").isin(known), F.col("record_id")), hashed))
+    joined = parsed.join(one, (F.col("model") == F.col("_model")) & (F.col("_at") == F.col("_id"))
+                         & F.col("record_id").isNotNull(), "left")
     status = (F.when(F.col("model").isNull(), "none").when(F.col("record_id").isNull(), "junk")
-              .when(F.col("_at").isNull(), "unknown").when(F.col("_record").isNull(), "missing").otherwise("found"))
+              .when(~F.col("model").isin(known), "unknown").when(F.col("_record").isNull(), "missing").otherwise("found"))
     return joined.select(*df.columns, "model", "record_id", status.alias("status"),
                          *[F.col("_record")[a].alias(f"found_{a}") for a in attributes])

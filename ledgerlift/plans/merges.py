@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.references import reference_id, reference_model
 from ledgerlift.functions.text import compact_code
 from ledgerlift.operators.entities import Entity, Link, follow_references, merge_entities, record_index
 from ledgerlift.plans.parties import name_key
@@ -68,17 +69,24 @@ def resolve_references(spark: SparkSession, root: str) -> DataFrame:
     index = record_index(records, ENTITIES, {"parties": {"party": F.col("party_id")}, "invoices": {"party": F.col("party")}})
     sources = [("move_lines", "line_id", "origin", F.col("party")), ("invoice_lines", "line_id", "origin", None),
                ("properties", "prop_id", "res", None), ("properties", "prop_id", "value_text", None)]
+    # Copies of a row name the same record, so they go before the references are followed. Rows stay
+    # narrow until then: a number for table and column, one spelling for all references to a record.
     references = reduce(DataFrame.union, [
         read_table(spark, root, table).filter(F.instr(column, ",") > 0).select(
-            F.lit(table).alias("source"), F.col(key).alias("row_id"), F.lit(column).alias("column_name"),
-            F.col(column).alias("reference"), (F.lit(None).cast("bigint") if party is None else party).alias("party"),
-            F.lit(party is not None).alias("has_party"))
-        for table, key, column, party in sources])
+            F.lit(place).alias("place"), F.col(key).alias("row_id"),
+            F.concat(reference_model(column), F.lit(","),
+                     F.coalesce(reference_id(column).cast("string"), F.lit(""))).alias("reference"),
+            (F.lit(None).cast("bigint") if party is None else party).alias("party"))
+        for place, (table, key, column, party) in enumerate(sources)]).distinct()
     found = follow_references(references, "reference", index)
-    filled = F.col("has_party") & F.col("party").isNull() & F.col("found_party").isNotNull()
-    return found.select("source", "row_id", "column_name", "model", "record_id", "status",
-                        F.when(F.col("has_party"), F.coalesce("party", "found_party")).alias("party"),
-                        filled.alias("filled")).distinct()
+    places = F.array(*[F.struct(F.lit(table).alias("source"), F.lit(column).alias("column_name"),
+                                F.lit(party is not None).alias("has_party")) for table, _, column, party in sources])
+    place = places[F.col("place")]
+    filled = place["has_party"] & F.col("party").isNull() & F.col("found_party").isNotNull()
+    return found.select(place["source"].alias("source"), "row_id", place["column_name"].alias("column_name"),
+                        "model", "record_id", "status",
+                        F.when(place["has_party"], F.coalesce("party", "found_party")).alias("party"),
+                        filled.alias("filled"))
 
 
 MERGE_DUPLICATE_PARTIES_SQL = r"""

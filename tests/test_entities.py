@@ -67,3 +67,42 @@ def test_one_index_follows_references_to_three_models(spark):
         "bank,1": ("found", 1), "bank.account,2": ("found", 8), "payment,5": ("found", None), "payment,6": ("missing", None),
         "sale,1": ("unknown", None), "bank,None": ("junk", None), "bank,-1": ("junk", None), "bank": ("none", None),
         "": ("none", None), None: ("none", None)}
+
+
+def test_references_that_cannot_be_found_are_spread_over_the_tasks(spark):
+    index = record_index({"banks": spark.createDataFrame([(1,), (2,)], "id long")}, ENTITIES, {"banks": {"bank": F.col("id")}})
+    refs = spark.range(6000).select("id", F.expr("CASE id % 3 WHEN 0 THEN 'sale,7' WHEN 1 THEN 'bank,None' END").alias("ref"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        tasks = follow_references(refs, "ref", index).groupBy("status", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for status in ("unknown", "junk", "none"):
+        counts = [r["count"] for r in tasks if r["status"] == status]
+        assert sum(counts) == 2000 and max(counts) < 500
+
+
+def test_copies_of_a_row_are_listed_once_however_they_spell_a_reference(spark, tmp_path):
+    tables = {
+        "parties": ([(5,)], "party_id long"), "invoices": ([(7, 5)], "invoice_id long, party long"),
+        "ledger_accounts": ([(1,)], "account_id long"), "product_history": ([(1,)], "product long"),
+        "move_lines": ([(1, "account.invoice,7", None), (1, "account.invoice,+07", None), (1, "account.invoice,7", 6),
+                        (2, "party.party,x", None), (2, "party.party,-1", None), (3, "sale,1", None)],
+                       "line_id long, origin string, party long"),
+        "invoice_lines": ([(1, "account.invoice,8"), (2, "None")], "line_id long, origin string"),
+        "properties": ([(1, "party.party,5", "account.account,1")], "prop_id long, res string, value_text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(map(str, map(tuple, merges.resolve_references(spark, str(tmp_path)).collect()))) == sorted(map(str, [
+        ("move_lines", 1, "origin", "account.invoice", 7, "found", 5, True),
+        ("move_lines", 1, "origin", "account.invoice", 7, "found", 6, False),
+        ("move_lines", 2, "origin", "party.party", None, "junk", None, False),
+        ("move_lines", 3, "origin", "sale", 1, "unknown", None, False),
+        ("invoice_lines", 1, "origin", "account.invoice", 8, "missing", None, False),
+        ("properties", 1, "res", "party.party", 5, "found", None, False),
+        ("properties", 1, "value_text", "account.account", 1, "found", None, False)]))
