invoice_cache_mismatch: shuffle line sums as whole cents

Symptom: invoice_cache_mismatch wrote and read 48 MB of shuffle for 0.06 GB of input.
Evidence: 30 MB of it were the sums per invoice and tax. Each row carried a 34-digit decimal, its empty flag and a flag for the untaxed part.
Fix: The sums are whole cents in a bigint, and the row without a tax is the untaxed part. A line's amount is computed once, before the line is repeated per tax. Sums up to 92 quadrillion fit, more than a cached total can hold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 321 -> 296 s, shuffle 0.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1062 -> 871 s, shuffle 3.54 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 299 -> 274 s, shuffle 0.50 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +37,36 @@ def line_amount(quantity: Column, unit_price: Column) -> Column:
     return F.coalesce(F.round(q * unit_price, 2), F.lit(0)).cast("decimal(24,2)")
 
 
+def in_cents(amount: Column) -> Column:
+    """A money amount in whole cents. As a bigint it takes half the room of a wide decimal
+    in a shuffle; it holds sums up to 92 quadrillion, more than a cached total can."""
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast("decimal(34,2)")
+
+
 def computed_totals(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """``(invoice, untaxed, tax, total)`` computed from the lines and tax rates.
 
     The line table is read once: every line contributes its amount to an
-    untaxed row and to one row per distinct tax it lists, and one grouped sum
-    (combined map-side) gives both the untaxed totals and the tax bases.
+    untaxed row, the one without a tax, and to one row per distinct tax it lists,
+    and one grouped sum (combined map-side) gives both the untaxed totals and the
+    tax bases.
     """
-    amount = line_amount(F.col("quantity"), F.col("unit_price"))
-    parts = F.concat(
-        F.array(F.struct(F.lit(True).alias("untaxed"), F.lit(None).cast("bigint").alias("tax"))),
-        F.transform(F.array_distinct("taxes"),
-                    lambda t: F.struct(F.lit(False).alias("untaxed"), t.alias("tax"))))
-    sums = (lines.select("invoice", amount.alias("amount"), F.explode(parts).alias("p"))
-            .groupBy("invoice", F.col("p.untaxed").alias("untaxed_part"),
-                     F.col("p.tax").alias("tax"))
-            .agg(F.sum("amount").alias("amount")))
-    rated = sums.join(tax_rates(registry), "tax", "left")
+    cents = in_cents(line_amount(F.col("quantity"), F.col("unit_price")))
+    parts = F.concat(F.array(F.lit(None).cast("bigint")), F.array_compact(F.array_distinct("taxes")))
+    # The amount is computed before the line is repeated per tax.
+    sums = (lines.select("invoice", "taxes", cents.alias("cents"))
+            .select("invoice", "cents", F.explode(parts).alias("tax"))
+            .groupBy("invoice", "tax").agg(F.sum("cents").alias("cents")))
+    rated = sums.join(tax_rates(registry), "tax", "left").withColumn("amount", from_cents(F.col("cents")))
+    untaxed_part = F.col("tax").isNull()
     # One chain from the scan to the totals (no branches), so the lines are read once.
     totals = rated.groupBy("invoice").agg(
-        F.sum(F.when(F.col("untaxed_part"), F.col("amount"))).alias("untaxed"),
-        F.sum(F.when(~F.col("untaxed_part"),
+        F.sum(F.when(untaxed_part, F.col("amount"))).alias("untaxed"),
+        F.sum(F.when(~untaxed_part,
                      F.round(F.col("amount") * F.coalesce("rate", F.lit(0)), 2))).alias("tax"))
     return totals.select(
         "invoice", F.col("untaxed").cast(MONEY).alias("untaxed"),
