invoice_amount_cache: shuffle invoice totals as whole cents

Symptom: invoice_amount_cache wrote and read 38 MB of shuffle for 0.06 GB of input (49 MB before its line sums became whole cents).
Evidence: 14 MB of it were the partial totals per invoice: two 38-digit decimals, each with an empty flag.
Fix: Each tax is rounded as before and then added in whole cents, like the untaxed amounts, so both partial totals are bigints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 307 -> 283 s, shuffle 0.56 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1102 -> 868 s, shuffle 3.61 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 311 -> 274 s, shuffle 0.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -61,17 +61,17 @@ def computed_totals(lines: DataFrame, registry: DataFrame) -> DataFrame:
     sums = (lines.select("invoice", "taxes", cents.alias("cents"))
             .select("invoice", "cents", F.explode(parts).alias("tax"))
             .groupBy("invoice", "tax").agg(F.sum("cents").alias("cents")))
-    rated = sums.join(tax_rates(registry), "tax", "left").withColumn("amount", from_cents(F.col("cents")))
+    rated = sums.join(tax_rates(registry), "tax", "left")
+    tax = F.round(from_cents(F.col("cents")) * F.coalesce("rate", F.lit(0)), 2)
     untaxed_part = F.col("tax").isNull()
     # One chain from the scan to the totals (no branches), so the lines are read once.
     totals = rated.groupBy("invoice").agg(
-        F.sum(F.when(untaxed_part, F.col("amount"))).alias("untaxed"),
-        F.sum(F.when(~untaxed_part,
-                     F.round(F.col("amount") * F.coalesce("rate", F.lit(0)), 2))).alias("tax"))
+        F.sum(F.when(untaxed_part, F.col("cents"))).alias("untaxed"),
+        F.coalesce(F.sum(F.when(~untaxed_part, in_cents(tax))), F.lit(0)).alias("tax"))
     return totals.select(
-        "invoice", F.col("untaxed").cast(MONEY).alias("untaxed"),
-        F.coalesce("tax", F.lit(0)).cast(MONEY).alias("tax"),
-        (F.col("untaxed") + F.coalesce("tax", F.lit(0))).cast(MONEY).alias("total"))
+        "invoice", from_cents(F.col("untaxed")).cast(MONEY).alias("untaxed"),
+        from_cents(F.col("tax")).cast(MONEY).alias("tax"),
+        from_cents(F.col("untaxed") + F.col("tax")).cast(MONEY).alias("total"))
 
 
 def fill_caches(invoices: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:

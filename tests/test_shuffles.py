@@ -37,6 +37,12 @@ def test_line_sums_are_shuffled_as_whole_cents(spark):
     assert per_tax == [["bigint", "bigint", "bigint"]]
 
 
+def test_invoice_sums_are_shuffled_as_whole_cents(spark):
+    plan = shuffles(totals(spark, [(1, 1.0, Decimal("10.0050"), [1])]))
+    per_invoice = [types for dealt, types in plan if dealt.startswith("hashpartitioning(invoice") and dealt.count("#") == 1]
+    assert per_invoice == [["bigint", "bigint", "bigint"]]
+
+
 def test_totals_of_odd_lines(spark):
     price = Decimal("10.0050")
     lines = [
