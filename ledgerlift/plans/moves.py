unbalanced_moves: deal move lines out by move before summing them

Symptom: unbalanced_moves wrote and read 56 MB of shuffle for 0.03 GB of input.
Evidence: Copies were removed with the lines of a move spread over all tasks. The sums per move could then hardly be combined, and 1.02 million partial rows (32 MB) were shuffled for 0.47 million moves.
Fix: The lines are dealt out in sorted ranges of move and line, and one sort serves both removing copies and summing. A move with very many lines is split over several ranges. Choosing the ranges reads the five columns a second time.
Effect: at 1 GB of input CPU 205 -> 214 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 610 -> 535 s, shuffle 3.57 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.56 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 220 -> 238 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -7,7 +7,7 @@ shape until the deduplication step removes them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.references import reference_id, reference_model
@@ -33,9 +33,20 @@ def second_currency_sign_fix(spark: SparkSession, root: str) -> DataFrame:
     return fix_second_currency(lines)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct row; partial aggregation removes copies before the shuffle."""
-    return lines.dropDuplicates()
+def distinct_lines(lines: DataFrame, near: str | None = None) -> DataFrame:
+    """One row per distinct row; partial aggregation removes copies before the shuffle.
+
+    ``near`` names a column to group by next. Rows are then dealt out in sorted ranges that
+    begin with it, so most groups lie whole in one task and the grouping shuffles about one
+    row per group. A group with very many lines is split over several ranges.
+    """
+    if near is None:
+        return lines.dropDuplicates()
+    columns = [near, *(c for c in lines.columns if c != near)]
+    # Copies are neighbours once sorted; the same sort serves the grouping.
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(near))
+    return (lines.repartitionByRange(*columns).withColumn("_copy", copy)
+            .filter(F.col("_copy") == 1).drop("_copy"))
 
 
 def move_lines_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +68,8 @@ def unbalanced_moves(spark: SparkSession, root: str) -> DataFrame:
     # Copies are equal in every column, so deduplicating the needed columns with
     # the line id removes the same rows while shuffling only those columns.
     lines = distinct_lines(read_table(spark, root, "move_lines",
-                                      ["line_id", "move", "company", "debit", "credit"]))
+                                      ["line_id", "move", "company", "debit", "credit"]),
+                           near="move")
     per_move = lines.groupBy("move").agg(
         F.min(F.struct("line_id", "company"))["company"].alias("company"),
         F.count(F.lit(1)).alias("n_lines"),
